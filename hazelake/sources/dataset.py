@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazelake import schemas
 from hazelake.session import configure
+from hazelake.sources import files
 
 TABLES = {
     "measurements": schemas.MEASUREMENTS,
@@ -15,6 +16,14 @@ TABLES = {
     "watchlists": schemas.WATCHLISTS,
 }
 
+# The tables that hold JSON text, with their id columns.
+_JSON_TABLES = {
+    "topic_messages": "message_id",
+    "latest_pages": "page_id",
+    "history_pages": "page_id",
+}
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the dataset keeps the table `name`."""
@@ -22,8 +31,18 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of the dataset, read with its declared schema."""
-    return configure(spark).read.schema(TABLES[name]).parquet(input_path(data_dir, name))
+    """One input table of the dataset, read with its declared schema.
+
+    JSON compresses so well that a single file may have too few row groups to occupy the cores
+    while it is parsed. Its rows are then spread first; filters and pruning still reach the scan.
+    """
+    path = input_path(data_dir, name)
+    rows = configure(spark).read.schema(TABLES[name]).parquet(path)
+    if name in _JSON_TABLES:
+        cores, size = spark.sparkContext.defaultParallelism, files.file_size(spark, path)
+        if size is not None and size < cores * _ROW_GROUP_BYTES:
+            return rows.repartition(cores, _JSON_TABLES[name])
+    return rows
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of the file at `path`; none if it is a folder or missing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+
+
 def child_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in `folder` that start with `prefix`; none if the folder is missing."""
     file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")

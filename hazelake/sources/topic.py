@@ -49,7 +49,8 @@ class KafkaTopic:
         writer.option("kafka.acks", "all").options(topic=self.name, **self._connection()).save()
 
     def stream(self, checkpoint: str, from_beginning: bool = True) -> DataFrame:
-        reader = configure(self.spark).readStream.format("kafka")
+        cores = configure(self.spark).sparkContext.defaultParallelism
+        reader = self.spark.readStream.format("kafka").option("minPartitions", cores)
         start = "earliest" if from_beginning else "latest"
         records = reader.load(subscribe=self.name, startingOffsets=start, **self._connection())
         return kafka_records_to_messages(records)

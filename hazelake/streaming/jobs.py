@@ -56,6 +56,7 @@ class UpsertJob(StreamJob):
         super().__init__(topic, f"{folder}/checkpoint")
         self.folder = folder
         self.fold_every = fold_every
+        self._cached: list[DataFrame] = []
 
     def writer(self, bronze: DataFrame) -> DataStreamWriter:
         return self.transform(bronze).writeStream.outputMode("update").foreachBatch(self.process)
@@ -64,7 +65,16 @@ class UpsertJob(StreamJob):
         """Handle one micro-batch. Handling it again leaves the same tables."""
         for table in self.tables():
             table.begin_batch(batch_id)
-        self.apply(rows, batch_id)
+        try:
+            self.apply(rows, batch_id)
+        finally:
+            while self._cached:
+                self._cached.pop().unpersist()
+
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that a batch uses more than once, until that batch is done."""
+        self._cached.append(rows.persist())
+        return rows
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -66,12 +66,9 @@ class SensorSessions(UpsertJob):
         return self.live_table("sessions", SESSIONS, by_month_of("session_start"), key)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        spells = _spells(rows).persist()
-        try:
-            stored = self.table.lookup_before(batch_id, among(spells, "sensor_id"))
-            self.table.write_batch(batch_id, _session_changes(stored, spells))
-        finally:
-            spells.unpersist()
+        spells = self.cached(_spells(rows))
+        stored = self.table.lookup_before(batch_id, among(spells, "sensor_id"))
+        self.table.write_batch(batch_id, _session_changes(stored, spells))
 
 
 def _spells(bronze: DataFrame) -> DataFrame:

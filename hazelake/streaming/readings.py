@@ -132,7 +132,7 @@ class LiveMap(DerivedFromSilver):
 
     def revise(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         touched = located(arrived).select(*READING_KEY)
-        stored = self.table.lookup_before(batch_id, among(touched, "location_id"))
+        stored = self.cached(self.table.lookup_before(batch_id, among(touched, "location_id")))
         shown = F.explode(F.array_compact(F.array("last_seen", "pm25_at"))).alias("ts_ts")
         candidates = touched.unionByName(stored.select("location_id", shown))
         readings = self.silver.lookup(
@@ -142,7 +142,7 @@ class LiveMap(DerivedFromSilver):
         def from_history(locations: DataFrame) -> DataFrame:
             return _map_rows(self.silver.lookup(among(locations, "location_id")))
 
-        revised = _map_rows(readings)
+        revised = self.cached(_map_rows(readings))
         return with_fallback_to_history(stored, revised, "location_id", "pm25_at", from_history)
 
 
@@ -162,9 +162,9 @@ class CountryMeans(DerivedFromSilver):
     def revise(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """Readings are summed per quarter-hour before they are copied into four sliding hours."""
         reach = SLIDING_MINUTES - WINDOW_MINUTES
-        touched_quarters = self._by_country_quarter(arrived).select(*_COUNTRY_KEY).distinct()
-        touched_hours = _shifted(touched_quarters, -reach, 0)
-        needed_quarters = _shifted(touched_quarters, -reach, reach)
+        touched = self.cached(self._by_country_quarter(arrived).select(*_COUNTRY_KEY).distinct())
+        touched_hours = _shifted(touched, -reach, 0)
+        needed_quarters = _shifted(touched, -reach, reach)
         in_needed = among(needed_quarters, *_COUNTRY_KEY)
         readings = self.silver.lookup(
             lambda rows: in_needed(self._by_country_quarter(rows)),
