@@ -45,15 +45,15 @@ def history_readings(
     """The fetched readings of the selected sensors from `start` through `end`.
 
     The range is given in ISO-8601. By default it ends now and starts 365 days before its end. A
-    page that was fetched twice counts once. The listings are joined to pages, before these are
-    expanded into far more records.
+    page that was fetched twice counts once. Pages of other sensors are not parsed, and the
+    listings are joined to pages before these are expanded into far more records.
     """
     last = F.lit(end or datetime.now(UTC).isoformat()).cast("timestamp")
     first = F.lit(start).cast("timestamp") if start else last - timedelta(days=BACKFILL_DAYS)
     context = select_sensors(sensors, locations, selection).select(
         "sensor_id", F.col("stated_location_id").alias("location_id"), "lat", "lon"
     )
-    pages = last_fetched(history_pages.join(context, "sensor_id"))
+    pages = last_fetched(_of_sensors(history_pages, context)).join(context, "sensor_id", "left")
     fields = {
         "source": F.lit(source),
         "parameter_id": F.col("record.parameters_id"),
@@ -74,13 +74,19 @@ def backfill_progress(
     selection: Selection = Selection(),
 ) -> DataFrame:
     """The sensors and fetched records of each selected location, with a running grand total."""
-    fetched = last_fetched(history_pages).groupBy("sensor_id").agg(F.sum("records").alias("records"))
+    chosen = select_sensors(sensors, locations, selection)
+    pages = last_fetched(_of_sensors(history_pages, chosen))
+    fetched = pages.groupBy("sensor_id").agg(F.sum("records").alias("records"))
     per_location = (
-        select_sensors(sensors, locations, selection)
-        .join(fetched, "sensor_id", "left")
+        chosen.join(fetched, "sensor_id", "left")
         .groupBy("location_id")
         .agg(F.count("*").alias("sensors"), F.sum("records").alias("records"))
     )
     listed = select_locations(locations, selection).select("location_id")
     progress = listed.join(per_location, "location_id", "left").fillna(0, ["sensors", "records"])
     return running_total(progress, [], ["location_id"], "records", "cumulative_records")
+
+
+def _of_sensors(pages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Unlike an inner join, this can never broadcast the pages, which look small on disk."""
+    return pages.join(sensors, "sensor_id", "left_semi")

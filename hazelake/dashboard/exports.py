@@ -1,4 +1,4 @@
-"""Writing the dashboard's CSV files and reading them back.
+"""Writing the dashboard's CSV files.
 
 Each export replaces its own subfolder of the export folder and returns the rows read from it.
 """
@@ -7,31 +7,17 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.dashboard import assets
 from hazelake.dashboard.scope import Scope, dashboard_scope
 from hazelake.lake.gold import WINDOW_KEY
-from hazelake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct_of
-from hazelake.sources.csv_files import read_csv, write_csv
+from hazelake.sources.csv_files import write_csv
 from hazelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The columns of time-series files from before the category and calendar columns were added.
-OLD_TIMESERIES_LAYOUT = ["event_date", "location_id", "window_start", "pm25_avg", "samples"]
-
-_TIMESERIES_OF_ANY_LAYOUT = struct_of(
-    location_id=LONG,
-    window_start=TIMESTAMP,
-    pm25_avg=DOUBLE,
-    samples=LONG,
-    category=STRING,
-    date=DATE,
-    event_date=DATE,
-)
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -84,12 +70,6 @@ def export_snapshot(gold: DataFrame, folder: str, rows: int = assets.SNAPSHOT_RO
     return snapshot
 
 
-def read_timeseries(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Time-series files of the old and the current layout as one typed table."""
-    rows = read_csv(spark, paths, _TIMESERIES_OF_ANY_LAYOUT)
-    return rows.withColumn("date", F.coalesce("date", "event_date")).drop("event_date")
-
-
 def inventory(tables: dict[str, DataFrame], label: str = "asset") -> DataFrame:
     """One row for each named table with its number of `records` and distinct `locations`."""
     counts = [

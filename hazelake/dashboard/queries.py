@@ -1,21 +1,16 @@
 """The dashboard's exports and sheets, run on a dataset folder with files in scratch space."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazelake.dashboard import assets, exports, sheets
+from hazelake.dashboard.layouts import read_export
 from hazelake.dashboard.scope import archive_scope, dashboard_scope
 from hazelake.dashboard.sheets import ROLLING_POINTS
 from hazelake.lake.gold import WINDOW_KEY, located, pm25_windows
 from hazelake.lake.inputs import archive_gold, shared_silver
-from hazelake.sources.csv_files import write_csv
 from hazelake.sources.dataset import read_input
 from hazelake.sources.scratch import materialize, scratch_path
 
-CURRENT_LAYOUT_SINCE = datetime.date(2025, 8, 1)
-
 
 def dashboard_assets_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's four files and list what each holds."""
@@ -53,22 +48,19 @@ def export_newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_snapshot(gold, scratch_path(spark, "exports")).windows
 
 
-def export_csv_readback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all windows in the layout that was in use at their time, and read them back."""
-    windows = materialize(located(archive_gold(spark, data_dir)))
-    is_old = F.col("event_date") < CURRENT_LAYOUT_SINCE
-    old, current = scratch_path(spark, "old-layout"), scratch_path(spark, "current-layout")
-    write_csv(windows.filter(is_old).select(exports.OLD_TIMESERIES_LAYOUT), old)
-    write_csv(assets.timeseries(windows.filter(~is_old)), current)
-    return exports.read_timeseries(spark, [old, current])
-
-
 def kpi_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: active locations, 24-hour median, exceedance days, last ingest."""
     silver = shared_silver(spark, data_dir)
     return sheets.kpis(dashboard_scope(pm25_windows(silver)), silver)
 
 
+def map_category_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map sheet's marks, coloured by category, as drawn from the exported map file."""
+    silver, folder = shared_silver(spark, data_dir), scratch_path(spark, "exports")
+    exports.export_map(dashboard_scope(pm25_windows(silver)), silver, folder)
+    return sheets.category_marks(read_export(spark, folder, "latest_map"))
+
+
 def map_threshold_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map location as above or within the WHO and the EPA limit."""
     silver = shared_silver(spark, data_dir)

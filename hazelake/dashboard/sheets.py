@@ -15,7 +15,7 @@ from hazelake.functions.air_quality import DAILY_LIMITS, each_threshold, exceed_
 from hazelake.functions.time import week_start, weekday_name
 from hazelake.operators.joins import salted_join
 from hazelake.operators.ordered import quantile, rank_values
-from hazelake.operators.ranking import top_per_key, top_rows
+from hazelake.operators.ranking import Order, top_per_key, top_rows
 
 ROLLING_POINTS = 8
 MAX_ROLLING_POINTS = 32
@@ -78,6 +78,13 @@ def calendar(daily: DataFrame, first_day: str = "sunday", by: Sequence[str] = ()
     return cells.withColumn("weekday_sort_key", F.col("weekday_index") * weekday_total)
 
 
+def category_marks(latest_map: DataFrame) -> DataFrame:
+    """One mark for each location and category, placed at its position and sized by its level."""
+    return latest_map.groupBy("location_id", "category").agg(
+        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.sum("pm25_avg").alias("pm25_avg")
+    )
+
+
 def threshold_marks(latest_map: DataFrame, thresholds: Iterable[str] = DAILY_LIMITS) -> DataFrame:
     """Each map location as above or within each chosen limit; null without a recent level."""
     return latest_map.select("*", each_threshold(thresholds)).select(
@@ -130,5 +137,5 @@ def _polluted(board: DataFrame) -> DataFrame:
     return board.filter("avg_pm25 > 0")
 
 
-def _highest_first() -> list:
+def _highest_first() -> Order:
     return [F.desc("avg_pm25"), "location_id"]

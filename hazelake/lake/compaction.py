@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazelake.operators.joins import join_on
 from hazelake.operators.keys import IntegrityError
 from hazelake.sources import files
 from hazelake.sources.scratch import materialize
@@ -15,17 +16,8 @@ log = logging.getLogger(__name__)
 SMALL_FILE_BYTES = 8 * 2**20
 
 
-def file_statistics(bronze: Table) -> DataFrame:
-    """The number of `rows`, data `files` and `bytes` that each `event_date` holds."""
-    rows = bronze.read().select("event_date", "_metadata.file_name", "_metadata.file_size")
-    per_file = rows.groupBy(rows.columns).agg(F.count("*").alias("rows"))
-    return per_file.groupBy("event_date").agg(
-        F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
-    )
-
-
 def compact_bronze(bronze: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Rewrite the dates whose files are small on average; returns `file_statistics` as found.
+    """Rewrite the dates whose files are small on average, and report what each date then holds.
 
     The old files give way only after the new copy is shown to hold as many rows for every date.
     After a stop, the next run first finishes what the last one had begun.
@@ -33,8 +25,8 @@ def compact_bronze(bronze: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> D
     if files.exists(bronze.spark, f"{bronze.path}/_spark_metadata"):
         raise ValueError(f"{bronze.path} belongs to a stream, whose file log must stay valid")
     bronze.recover()
-    found = materialize(file_statistics(bronze))
-    fragmented = found.filter(F.col("files") > F.ceil(F.col("bytes") / small_file_bytes))
+    before = materialize(_file_statistics(bronze))
+    fragmented = before.filter(F.col("files_before") > F.ceil(F.col("bytes") / small_file_bytes))
     rows_by_date = dict(fragmented.select("event_date", "rows").collect())
 
     def check_row_counts(staged: DataFrame) -> None:
@@ -44,4 +36,33 @@ def compact_bronze(bronze: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> D
     if dates := list(rows_by_date):
         bronze.replace(bronze.read(dates), dates, check_row_counts)
     log.info("compacted %d dates of %s", len(dates), bronze.path)
-    return found
+    return join_on(_contents(bronze), before, ["event_date"]).select(
+        "event_date",
+        "row_count",
+        "messages",
+        "first_message_id",
+        "last_message_id",
+        "files_before",
+        "files_after",
+    )
+
+
+def _file_statistics(bronze: Table) -> DataFrame:
+    rows = bronze.read().select("event_date", "_metadata.file_name", "_metadata.file_size")
+    per_file = rows.groupBy(rows.columns).agg(F.count("*").alias("rows"))
+    return per_file.groupBy("event_date").agg(
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("files_before"),
+        F.sum("file_size").alias("bytes"),
+    )
+
+
+def _contents(bronze: Table) -> DataFrame:
+    rows = bronze.read().select("event_date", "message_id", "_metadata.file_name")
+    return rows.groupBy("event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("message_id").alias("messages"),
+        F.min("message_id").alias("first_message_id"),
+        F.max("message_id").alias("last_message_id"),
+        F.count_distinct("file_name").alias("files_after"),
+    )

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.functions.air_quality import is_pm25
-from hazelake.functions.time import WINDOW_MINUTES, floor_time, minutes
+from hazelake.functions.time import DAY_SECONDS, WINDOW_MINUTES, floor_time, minutes
 from hazelake.lake.bronze import as_bronze
 from hazelake.lake.silver import usable_readings
 from hazelake.schemas import DATE, DOUBLE, LONG, TIMESTAMP, struct_of
-from hazelake.sources.table import Table
+from hazelake.session import configure
+from hazelake.sources import files
+from hazelake.sources.table import Table, partition_values
 
 GOLD = struct_of(
     event_date=DATE,
@@ -28,6 +30,15 @@ def gold_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, GOLD)
 
 
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    """An existing gold folder. Windows that were stored without an end last 15 minutes."""
+    stored = configure(spark).read.schema(GOLD).parquet(path)
+    if not files.any_match(spark, f"{path}/event_date=*"):
+        stored = stored.withColumn("event_date", F.to_date("window_start"))
+    default_end = F.col("window_start") + minutes(WINDOW_MINUTES)
+    return stored.withColumn("window_end", F.coalesce("window_end", default_end)).select(GOLD.names)
+
+
 def with_window_start(readings: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Add `window_start`, the start of the window that each reading falls into."""
     _check_length(window_minutes)
@@ -94,6 +105,19 @@ def build_gold(
     return gold
 
 
+def update_gold(
+    gold: Table, silver: Table, merged: DataFrame, window_minutes: int = WINDOW_MINUTES
+) -> None:
+    """Recompute the dates of gold that a batch touches, after it was `merged` into silver.
+
+    Dates count whether or not the batch won them, so a rerun repairs a stop after the merge.
+    """
+    if DAY_SECONDS % (window_minutes * 60):
+        raise ValueError(f"windows of {window_minutes} minutes cross midnight; rebuild gold")
+    if dates := partition_values(merged):
+        gold.replace(pm25_windows(silver.read(dates), window_minutes), dates)
+
+
 def _check_length(window_minutes: int) -> None:
     if window_minutes < 1:
         raise ValueError(f"a window lasts at least one minute, not {window_minutes}")

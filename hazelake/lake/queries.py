@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.lake import bronze, gold, silver
-from hazelake.lake.compaction import compact_bronze, file_statistics
 from hazelake.lake.inputs import archive_bronze, archive_silver, stored_silver, topic_bronze
-from hazelake.operators.batches import consecutive_parts
 from hazelake.operators.joins import join_on
-from hazelake.sources.dataset import read_input
 from hazelake.sources.scratch import scratch_path
 
 
@@ -65,22 +62,10 @@ def gold_multi_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.multi_resolution_windows(archive_silver(spark, data_dir), [5, 60, 1440])
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """What each date of bronze holds after the archive is appended in parts and compacted."""
-    table = bronze.bronze_table(spark, scratch_path(spark, "bronze"))
-    archive = read_input(spark, data_dir, "measurements")
-    for part in consecutive_parts(archive, F.col("message_id"), appends):
-        table.append(bronze.as_bronze(part))
-    before = compact_bronze(table).select("event_date", F.col("files").alias("files_before"))
-    after = file_statistics(table).select("event_date", F.col("files").alias("files_after"))
-    contents = (
-        table.read()
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("message_id").alias("messages"),
-            F.min("message_id").alias("first_message_id"),
-            F.max("message_id").alias("last_message_id"),
-        )
-    )
-    return join_on(join_on(contents, before, ["event_date"]), after, ["event_date"])
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's gold table after the topic refreshed the dates that it touches."""
+    readings = stored_silver(spark, data_dir)
+    table = gold.build_gold(readings.read(), scratch_path(spark, "gold"))
+    merged = silver.merge_into_silver(readings, topic_bronze(spark, data_dir))
+    gold.update_gold(table, readings, merged)
+    return table.read()

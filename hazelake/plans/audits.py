@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.functions.air_quality import exceeds
-from hazelake.plans.runs import Lakehouse, Published
+from hazelake.plans.lakehouse import Lakehouse
+from hazelake.plans.runs import Published
 
 
 def layer_counts(lake: Lakehouse) -> DataFrame:

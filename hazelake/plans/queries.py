@@ -11,6 +11,7 @@ from hazelake.dashboard.exports import inventory
 from hazelake.lake.gold import pm25_windows
 from hazelake.lake.inputs import shared_silver
 from hazelake.plans import audits, runs
+from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving.queries import AS_OF
 from hazelake.sources.dataset import input_path, read_input, read_inputs
 from hazelake.sources.scratch import materialize, scratch_path
@@ -21,7 +22,7 @@ FETCH_DAY = datetime.date(2025, 9, 5)
 
 def lakehouse_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run bronze to silver to gold, and reconcile the stored tables' row counts by date."""
-    lake = runs.Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
     runs.run_batch(lake, read_input(spark, data_dir, "measurements"))
     return audits.layer_counts(lake)
 
@@ -38,7 +39,7 @@ def refresh_then_export(
 
 def topic_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the topic and the archive through every layer to the published leaderboard."""
-    lake = runs.Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
     topic = FolderTopic(spark, lake.path("topic"))
     topic.append(read_input(spark, data_dir, "topic_messages"))
     archive_path = input_path(data_dir, "measurements")
@@ -52,7 +53,7 @@ def api_to_dashboard_run(
 
     The backfill covers the year up to the end of the day `as_of`.
     """
-    lake = runs.Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
     history = read_inputs(spark, data_dir, "history_pages", "api_sensors", "api_locations")
     feeds = [
         live_readings(read_input(spark, data_dir, "latest_pages")),

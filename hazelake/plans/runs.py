@@ -6,59 +6,23 @@ repaired by starting it again. A stage that fails raises, and the later ones do
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hazelake.collectors.publishing import publish
 from hazelake.dashboard.exports import export_dashboard, export_leaderboard
 from hazelake.dashboard.scope import dashboard_scope
-from hazelake.lake.bronze import as_bronze, bronze_table
-from hazelake.lake.gold import build_gold, gold_table
-from hazelake.lake.silver import build_silver, silver_table
-from hazelake.serving.views import Views, refresh_views
-from hazelake.serving.windows import load_serving_table, serving_table
-from hazelake.sources.table import Table
+from hazelake.lake.bronze import BRONZE, as_bronze
+from hazelake.lake.gold import build_gold, update_gold
+from hazelake.lake.silver import build_silver, merge_into_silver
+from hazelake.plans.lakehouse import Lakehouse
+from hazelake.serving import incremental
+from hazelake.serving.views import Views, refresh_exceedances, refresh_views
+from hazelake.serving.windows import load_serving_table
 from hazelake.sources.topic import Topic
-from hazelake.streaming.appends import BronzeIngest
-
-
-@dataclass(frozen=True)
-class Lakehouse:
-    """Where a deployment keeps its tables and files, all below one `root` folder."""
-
-    spark: SparkSession
-    root: str
-
-    def path(self, name: str) -> str:
-        """The location of one table or folder."""
-        return f"{self.root}/{name}"
-
-    @property
-    def bronze(self) -> Table:
-        """The raw messages."""
-        return bronze_table(self.spark, self.path("bronze"))
-
-    @property
-    def silver(self) -> Table:
-        """The clean readings."""
-        return silver_table(self.spark, self.path("silver"))
-
-    @property
-    def gold(self) -> Table:
-        """The PM2.5 windows."""
-        return gold_table(self.spark, self.path("gold"))
-
-    @property
-    def serving(self) -> Table:
-        """The windows under their primary key."""
-        return serving_table(self.spark, self.path("serving"))
-
-    def ingest(self, topic: Topic) -> BronzeIngest:
-        """The job that lands the topic beside the batch-loaded bronze table."""
-        return BronzeIngest(topic, self.path("bronze_stream"), self.path("bronze_checkpoint"))
+from hazelake.streaming.jobs import start_stream
 
 
 class Published(NamedTuple):
@@ -68,31 +32,54 @@ class Published(NamedTuple):
     files: dict[str, DataFrame]
 
 
-def rebuild_layers(lake: Lakehouse, bronze_paths: Sequence[str]) -> None:
-    """Rebuild silver from the given bronze folders or archives, then gold from stored silver."""
-    silver = build_silver(lake.spark, bronze_paths, lake.silver.path)
+def rebuild_layers(lake: Lakehouse, archives: Sequence[str] = ()) -> None:
+    """Rebuild silver from all of bronze and any further `archives`, then gold from silver."""
+    bronze = [table.path for table in (lake.bronze, lake.streamed_bronze) if table.exists()]
+    silver = build_silver(lake.spark, [*archives, *bronze], lake.silver.path)
     build_gold(silver.read(), lake.gold.path)
 
 
 def run_batch(lake: Lakehouse, measurements: DataFrame) -> None:
-    """Store raw measurements as bronze and derive silver and gold from them."""
+    """Store raw measurements as bronze and derive silver and gold."""
     lake.bronze.overwrite(as_bronze(measurements))
-    rebuild_layers(lake, [lake.bronze.path])
+    rebuild_layers(lake)
 
 
 def refresh_and_export(
-    windows: DataFrame, silver: DataFrame, folder: str, as_of: datetime.date | None = None
+    gold: DataFrame, silver: DataFrame, folder: str, as_of: datetime.date | None = None
 ) -> Published:
     """Refresh the serving views from stored gold, then export the dashboard's files."""
-    views = refresh_views(windows, f"{folder}/views", as_of)
-    return Published(views, export_dashboard(windows, silver, f"{folder}/exports"))
+    views = refresh_views(gold, f"{folder}/views", as_of)
+    return Published(views, export_dashboard(gold, silver, f"{folder}/exports"))
+
+
+def run_serving(lake: Lakehouse, as_of: datetime.date | None = None) -> Published:
+    """Load the serving table from gold, refresh the views from it and export the dashboard."""
+    gold = lake.gold.read()
+    load_serving_table(gold, lake.serving, lake.path("serving_rejects"))
+    views = refresh_views(lake.serving.read(), lake.path("views"), as_of)
+    return Published(views, export_dashboard(gold, lake.silver.read(), lake.path("exports")))
+
+
+def run_update(lake: Lakehouse, topic: Topic, as_of: datetime.date | None = None) -> Published:
+    """Carry the messages since the last update through all tables, and export the dashboard.
+
+    The tables end up as after a rebuild, but only the partitions that the messages touch are
+    rewritten. A checkpoint remembers which bronze files are already merged.
+    """
+    lake.ingest(topic).catch_up()
+    landed = lake.spark.readStream.schema(BRONZE).parquet(lake.streamed_bronze.path)
+    writer = landed.writeStream.foreachBatch(lambda batch, _: _merge_batch(lake, batch))
+    start_stream(writer, lake.path("checkpoints/update")).awaitTermination()
+    refresh_exceedances(lake.views, as_of)
+    files = export_dashboard(lake.gold.read(), lake.silver.read(), lake.path("exports"))
+    return Published(lake.views, files)
 
 
 def run_topic_to_leaderboard(lake: Lakehouse, topic: Topic, archive_path: str) -> DataFrame:
     """Land new messages, rebuild the layers with the archive and export the leaderboard."""
-    ingest = lake.ingest(topic)
-    ingest.catch_up()
-    rebuild_layers(lake, [archive_path, ingest.table.path])
+    lake.ingest(topic).catch_up()
+    rebuild_layers(lake, [archive_path])
     return export_leaderboard(dashboard_scope(lake.gold.read()), lake.path("exports"))
 
 
@@ -104,20 +91,15 @@ def run_platform(
     A second run publishes the readings again. Bronze keeps those repeats and silver drops them.
     """
     sent = publish(reduce(DataFrame.unionByName, feeds), topic)
-    ingest = lake.ingest(topic)
-    ingest.catch_up()
-    rebuild_layers(lake, [ingest.table.path])
-    silver, gold = lake.silver.read(), lake.gold.read()
-    load_serving_table(gold, lake.serving, lake.path("serving_rejects"))
-    serving = lake.serving.read()
-    views = refresh_views(serving, lake.path("views"), as_of)
-    files = export_dashboard(gold, silver, lake.path("exports"))
-    return {
-        "topic": sent.readings,
-        "bronze": ingest.read(),
-        "silver": silver,
-        "gold": gold,
-        "serving": serving,
-        **{f"{name}_view": view.read() for name, view in views._asdict().items()},
-        **{f"{name}_file": rows for name, rows in files.items()},
-    }
+    lake.ingest(topic).catch_up()
+    rebuild_layers(lake)
+    files = {f"{name}_file": rows for name, rows in run_serving(lake, as_of).files.items()}
+    return {"topic": sent.readings, **lake.tables(), **files}
+
+
+def _merge_batch(lake: Lakehouse, bronze: DataFrame) -> None:
+    merged = merge_into_silver(lake.silver, bronze)
+    update_gold(lake.gold, lake.silver, merged)
+    incremental.upsert_serving_windows(lake.serving, lake.silver, merged)
+    incremental.update_daily_view(lake.views.daily, lake.silver, merged)
+    incremental.update_latest_view(lake.views.latest, lake.silver, merged)

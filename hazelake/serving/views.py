@@ -103,11 +103,16 @@ def refresh_views(windows: DataFrame, folder: str, as_of: datetime.date | None =
     """
     views = stored_views(windows.sparkSession, folder)
     views.daily.replace(daily_view(windows))
-    views.exceedance.replace(exceedance_view(views.daily.read(), as_of))
+    refresh_exceedances(views, as_of)
     views.latest.replace(latest_view(windows))
     return views
 
 
+def refresh_exceedances(views: Views, as_of: datetime.date | None = None) -> None:
+    """Rebuild the exceedance view from the stored daily view. It ages even without new data."""
+    views.exceedance.replace(exceedance_view(views.daily.read(), as_of))
+
+
 def views_side_by_side(views: Views) -> DataFrame:
     """One row for each location with its figures from all three views."""
     totals = (

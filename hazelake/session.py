@@ -2,6 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+# Settings that Spark reads only when the session starts.
+_AT_START = {
+    # A run of several stages generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a restarted stream reuse those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _DEFAULTS = {
     # Unlike the legacy INT96 encoding, this one has statistics for skipping row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -14,7 +24,7 @@ _DEFAULTS = {
 
 def build_session(app_name: str = "hazelake", settings: dict | None = None) -> SparkSession:
     """Get or create a session. Master and resources come from `settings` or spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map=settings or {})
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START | (settings or {}))
     return configure(builder.getOrCreate())
 
 
@@ -37,12 +47,13 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
-    """One task per core for shuffles and folder listings, even when the data is small."""
+    """Equal work for every core in scans, shuffles and listings, even when the data is small."""
     if not is_single_machine(spark):
         return {}
-    cores = str(spark.sparkContext.defaultParallelism)
+    tasks = str(max(spark.sparkContext.defaultParallelism, 8))
     return {
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.files.openCostInBytes": "128k",
     }

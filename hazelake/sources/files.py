@@ -1,8 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob `pattern`."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The size in bytes of the file at `path`; none if it is a folder or missing."""
     file_system, location = _resolve(spark, path)
@@ -31,28 +35,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder that is removed when the application ends."""
-    path = _create_unique_folder(spark, parent, prefix)
-    file_system, location = _resolve(spark, path)
-    file_system.deleteOnExit(location)
-    return path
-
+class OwnFolder:
+    """A new, uniquely named folder below `parent`. Only such a folder can be removed."""
 
-@contextmanager
-def folder_until_success(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Create a uniquely named folder and remove it after the block, unless the block fails."""
-    path = _create_unique_folder(spark, parent, prefix)
-    yield path
-    file_system, location = _resolve(spark, path)
-    file_system.delete(location, True)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
 
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._file_system.delete(self._location, True)
 
-def _create_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    return path
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -42,4 +42,6 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    return files.folder_until_exit(spark, shared_folder, "hazelake-")
+    folder = files.OwnFolder(spark, shared_folder, "hazelake-")
+    folder.remove_at_exit()
+    return folder.path

@@ -19,6 +19,9 @@ from hazelake.sources import files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGING_PREFIX = "_staged-"
 
+# Looks at the rows that are about to be stored, and raises if they must not be.
+Check = Callable[[DataFrame], None]
+
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer knows to be empty."""
@@ -74,13 +77,17 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. A table that was never written is empty."""
-        if not self.exists():
+        """The rows of the given partitions, or of all. A table that was never written is empty.
+
+        The files of other partitions are not even listed.
+        """
+        path = self.path
+        if partitions is not None:
+            path += "/{" + ",".join(sorted(self._folder_names(partitions))) + "}"
+        if not files.any_match(self.spark, path):
             return empty_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is not None and self.partitioning.column in rows.columns:
-            rows = rows.filter(self._is_in(partitions))
-        return rows.select(self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(path).select(self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions of this table that `rows` belong in."""
@@ -96,10 +103,7 @@ class Table:
         self._writer(rows).mode("append").save()
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, partitions: Collection | None = None, check: Check | None = None
     ) -> None:
         """Make `rows` the contents of the given partitions, or of the whole table.
 
@@ -108,17 +112,14 @@ class Table:
         in every partition, which lets `recover` finish a swap that was cut short.
         """
         self.recover()
-        with files.folder_until_success(self.spark, self.path, _STAGING_PREFIX) as stage:
-            rows.select(self.schema.names).write.parquet(f"{stage}/rows")
-            staged = self._staged_rows(stage)
-            if self.key:
-                check_key(staged, self.key, self.required)
-            if check:
-                check(staged)
-            for name in self._vacated_folders(staged, partitions):
-                files.touch(self.spark, f"{stage}/vacated/{name}")
-            files.touch(self.spark, f"{stage}/checked")
-            self._publish(stage)
+        stage = files.OwnFolder(self.spark, self.path, _STAGING_PREFIX)
+        try:
+            self._stage(stage.path, rows, partitions, check)
+        except Exception:
+            stage.remove()
+            raise
+        self._publish(stage.path)
+        stage.remove()
 
     def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows with the given `keys` and store `rows`, whose keys are among them.
@@ -139,6 +140,19 @@ class Table:
             if "checked" in markers and "published" not in markers:
                 self._publish(stage)
 
+    def _stage(
+        self, stage: str, rows: DataFrame, partitions: Collection | None, check: Check | None
+    ) -> None:
+        rows.select(self.schema.names).write.parquet(f"{stage}/rows")
+        staged = self._staged_rows(stage)
+        if self.key:
+            check_key(staged, self.key, self.required)
+        if check:
+            check(staged)
+        for name in self._vacated_folders(staged, partitions):
+            files.touch(self.spark, f"{stage}/vacated/{name}")
+        files.touch(self.spark, f"{stage}/checked")
+
     def _publish(self, stage: str) -> None:
         writer = self._writer(self._staged_rows(stage))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
@@ -163,12 +177,6 @@ class Table:
     def _staged_rows(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
-    def _is_in(self, partitions: Collection) -> Column:
-        column = self.partitioning.column
-        values = ", ".join(f"'{value}'" for value in partitions if value is not None) or "NULL"
-        listed = F.expr(f"CAST({column} AS STRING) IN ({values})")
-        return listed | F.isnull(column) if None in partitions else listed
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         column, sql = self.partitioning

@@ -3,17 +3,21 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hazelake.lake.bronze import parse_messages
-from hazelake.operators.batches import consecutive_parts
 from hazelake.sources.live_table import SLOTS, LiveTable
 from hazelake.sources.table import Partitioning, Table
-from hazelake.sources.topic import FolderTopic, Topic
+from hazelake.sources.topic import Topic
 
-REPLAY_BATCHES = 3
+
+def start_stream(
+    writer: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Run a batch `every` interval, like `1 minute`, or else just until caught up."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 class StreamJob(ABC):
@@ -26,11 +30,9 @@ class StreamJob(ABC):
         self.from_beginning = from_beginning
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch `every` interval, like `1 minute`, or else just until caught up."""
+        """Start the job; `every` is as for `start_stream`."""
         bronze = parse_messages(self.topic.stream(self.checkpoint, self.from_beginning))
-        writer = self.writer(bronze).option("checkpointLocation", self.checkpoint)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        return start_stream(self.writer(bronze), self.checkpoint, every)
 
     def catch_up(self) -> None:
         """Process what the topic holds now, then stop."""
@@ -103,16 +105,3 @@ class UpsertJob(StreamJob):
     @abstractmethod
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Write the changes that a batch brings."""
-
-
-def replay(
-    messages: DataFrame, topic: FolderTopic, job: StreamJob, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Feed recorded messages to a job in the order they were appended, and return its result.
-
-    The job stops after each period of the recording and resumes from its checkpoint.
-    """
-    for period in consecutive_parts(messages, F.unix_micros("appended_at"), batches):
-        topic.append(period)
-        job.catch_up()
-    return job.read()

@@ -1,16 +1,15 @@
 """The streaming jobs, run over a replay of a dataset's recorded topic in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazelake.lake.bronze import DATED_READING
-from hazelake.operators.joins import join_on
 from hazelake.sources.dataset import read_input
-from hazelake.sources.scratch import materialize, scratch_path
+from hazelake.sources.scratch import scratch_path
 from hazelake.sources.topic import FolderTopic
 from hazelake.streaming import monitoring, readings
 from hazelake.streaming.appends import BronzeIngest, ClosedWindows
-from hazelake.streaming.jobs import StreamJob, UpsertJob, replay
+from hazelake.streaming.jobs import StreamJob, UpsertJob
+from hazelake.streaming.replay import replay, replay_outage
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,37 +24,8 @@ def bronze_stream_resume(
     stopped_at: str = "2025-09-02T12:00:00Z",
 ) -> DataFrame:
     """What lands in bronze when the ingest starts at the topic's end, stops and resumes."""
-    messages, folder = read_input(spark, data_dir, "topic_messages"), scratch_path(spark, "ingest")
-    before_start = F.col("appended_at") < F.lit(started_at).cast("timestamp")
-    before_stop = F.col("appended_at") < F.lit(stopped_at).cast("timestamp")
-    topic = FolderTopic(spark, f"{folder}/topic")
-    job = BronzeIngest(topic, f"{folder}/bronze", f"{folder}/checkpoint", from_beginning=False)
-    group = ["topic_partition", "event_date"]
-
-    topic.append(messages.filter(before_start))
-    running = job.start(every="0 seconds")
-    try:
-        topic.append(messages.filter(~before_start & before_stop))
-        running.processAllAvailable()
-    finally:
-        running.stop()
-    first_run = materialize(job.read().groupBy(group).agg(F.count("*").alias("before_restart")))
-
-    topic.append(messages.filter(~before_start & ~before_stop))
-    job.catch_up()
-    landed = (
-        job.read()
-        .groupBy(group)
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("message_id").alias("first_message_id"),
-            F.max("message_id").alias("last_message_id"),
-        )
-    )
-    after_restart = (F.col("messages") - F.zeroifnull("before_restart")).alias("after_restart")
-    return join_on(landed, first_run, group, "left").select(
-        *group, "messages", after_restart, "first_message_id", "last_message_id"
-    )
+    messages = read_input(spark, data_dir, "topic_messages")
+    return replay_outage(messages, scratch_path(spark, "ingest"), started_at, stopped_at)
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
