@@ -13,18 +13,16 @@ def parse_instant(column: str) -> Column:
     """The instant that the ISO-8601 text in `column` names, or null if it names none.
 
     No offset means UTC and a bare date means midnight. A plain cast would also take texts such
-    as `2025` or `14:00`, hence the pattern. The two UTC spellings that the collectors write
-    bypass the pattern and the zone lookup, which halves the cost of scanning bronze.
+    as `2025` or `14:00`, hence the pattern. The two spellings that the collectors write have
+    their UTC suffix cut off first, because looking up a zone costs more than all the rest.
     """
     text = f"`{column}`"
-    has_time = f"substring({text}, 11, 1) = 'T'"
     return F.expr(
         f"""try_cast(CASE
-            WHEN octet_length({text}) = 20 AND endswith({text}, 'Z') AND {has_time}
-                THEN substring({text}, 1, 19)
-            WHEN octet_length({text}) = 32 AND endswith({text}, '+00:00') AND {has_time}
-                THEN substring({text}, 1, 26)
-            WHEN {text} RLIKE r'{_ISO_8601}' THEN {text}
+            WHEN {text} NOT RLIKE r'{_ISO_8601}' THEN NULL
+            WHEN octet_length({text}) = 20 AND endswith({text}, 'Z') THEN left({text}, 19)
+            WHEN octet_length({text}) = 32 AND endswith({text}, '+00:00') THEN left({text}, 26)
+            ELSE {text}
         END AS TIMESTAMP)"""
     )
 

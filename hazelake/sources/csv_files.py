@@ -11,11 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazelake.schemas import STRING, TIMESTAMP, struct_of
+from hazelake.schemas import STRING, struct_of
 from hazelake.session import configure
 from hazelake.sources.table import empty_rows
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -24,9 +30,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Timestamps are written like `2025-08-31 14:15:00+00:00` and nulls as empty fields. No rows
     give one file with only the header.
     """
-    instants = {
-        field.name: _instant_text(field.name) for field in rows.schema if field.dataType == TIMESTAMP
-    }
+    instants = {name: _instant_text(name) for name, kind in rows.dtypes if kind == "timestamp"}
     rows.withColumns(instants).write.csv(path, mode="overwrite", **_DIALECT)
     return _read_layout(rows.sparkSession, [path], rows.columns, rows.schema)
 

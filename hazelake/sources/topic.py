@@ -46,7 +46,7 @@ class KafkaTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         writer = payloads.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.option("kafka.acks", "all").options(topic=self.name, **self._connection()).save()
+        writer.options(**{"topic": self.name, "kafka.acks": "all"} | self._connection()).save()
 
     def stream(self, checkpoint: str, from_beginning: bool = True) -> DataFrame:
         cores = configure(self.spark).sparkContext.defaultParallelism

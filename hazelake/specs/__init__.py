@@ -17,11 +17,14 @@ def specification(query: Callable) -> str | None:
     """The DuckDB statement for a query function, or none if its result is not fixed exactly."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_tables(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_tables(statement: str) -> str:
+    """A statement completed with the definitions of the tables and expressions it may use."""
     layers = [_shared("layers").replace("{feed}", feed) for feed in _FEEDS]
     definitions = ",\n".join([_shared("inputs"), *layers])
-    text = f"WITH {definitions}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
+    text = f"WITH {definitions}\nSELECT * FROM (\n{statement})"
     return re.sub(r"\{(\w+):(\w+)\}", lambda use: _shared(use[1]).replace("{column}", use[2]), text)
 
 
