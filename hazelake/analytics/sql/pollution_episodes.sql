@@ -9,7 +9,8 @@ WITH steps AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY location_id ORDER BY window_start)
+        count(*) FILTER (continues IS NOT TRUE)
+            OVER (PARTITION BY location_id ORDER BY window_start)
             AS episode
     FROM steps
     WHERE pm25_avg >= 35.5

@@ -42,7 +42,7 @@ def cursor_chains(history_pages: DataFrame) -> DataFrame:
 
 
 def _linked_pages(history_pages: DataFrame) -> DataFrame:
-    """Each usable page as a `node`, with the `jump` to the next or the `ending` it gives a chain."""
+    """Each usable page as a `node`, with its `jump` to the next or the chain's `ending`."""
     next_cursor = F.nullif(F.regexp_extract("next_link", _CURSOR_PARAMETER, 1), F.lit(""))
     goes_on = (F.col("records") > 0) & (F.col("next_link") != "")
     pages = materialize(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.collectors.history import history_records
+from hazelake.collectors.history import HISTORY_RECORD, history_records
 from hazelake.collectors.live import live_readings
 from hazelake.collectors.pages import HTTP_OK, usable_pages, with_content
 from hazelake.functions.parsing import once
@@ -40,7 +40,7 @@ def fetch_audit(latest_pages: DataFrame, history_pages: DataFrame) -> DataFrame:
 def feed_overlap(latest_pages: DataFrame, history_pages: DataFrame) -> DataFrame:
     """What each feed contributes to a sensor's instants, and how many they share."""
     live = live_readings(latest_pages).withColumn("ts_ts", once(parse_instant("ts")))
-    history = history_records(usable_pages(history_pages))
+    history = history_records(usable_pages(history_pages, HISTORY_RECORD))
     records = live.select("sensor_id", "ts_ts", F.lit(True).alias("is_live")).unionByName(
         history.select("sensor_id", "ts_ts", F.lit(False).alias("is_live"))
     )

@@ -24,10 +24,10 @@ _TIME_FIELDS = ("datetime.utc", "datetime.local", "date")
 
 
 def history_records(pages: DataFrame) -> DataFrame:
-    """The records of usable history pages, with their time text `ts` and its instant `ts_ts`."""
+    """The records of pages parsed as `HISTORY_RECORD`, with their time as `ts` and `ts_ts`."""
     texts = [F.nullif(text_only(F.col(f"record.{name}")), F.lit("")) for name in _TIME_FIELDS]
     return (
-        page_records(pages, HISTORY_RECORD)
+        page_records(pages)
         .withColumn("ts", once(F.coalesce(*texts)))
         .withColumn("ts_ts", once(parse_instant("ts")))
     )
@@ -53,7 +53,8 @@ def history_readings(
     context = select_sensors(sensors, locations, selection).select(
         "sensor_id", F.col("stated_location_id").alias("location_id"), "lat", "lon"
     )
-    pages = last_fetched(_of_sensors(history_pages, context)).join(context, "sensor_id", "left")
+    fetched = last_fetched(_of_sensors(history_pages, context), HISTORY_RECORD)
+    pages = fetched.join(context, "sensor_id", "left")
     fields = {
         "source": F.lit(source),
         "parameter_id": F.col("record.parameters_id"),

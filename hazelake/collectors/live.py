@@ -33,9 +33,9 @@ def live_readings(latest_pages: DataFrame, source: str = FEED_NAME) -> DataFrame
         "lon": F.col("record.coordinates.longitude"),
         "ts": text_only(F.col("record.datetime.utc")),
     }
-    pages = usable_pages(latest_pages).withColumn("ingested_at", iso_text("fetched_at"))
+    pages = usable_pages(latest_pages, LIVE_RECORD)
     return (
-        page_records(pages, LIVE_RECORD)
+        page_records(pages.withColumn("ingested_at", iso_text("fetched_at")))
         .withColumns(fields)
         .filter("ts != '' AND lat != 0 AND lon != 0")
         .select(COLLECTED_COLUMNS)

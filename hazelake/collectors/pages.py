@@ -2,42 +2,55 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from hazelake.functions.parsing import with_json
+from hazelake.functions.parsing import json_fields, with_json
 from hazelake.operators.ranking import first_per_key
 from hazelake.schemas import STRING, struct_of
 
 HTTP_OK = 200
 
-# The elements of `results` stay JSON text at first, so that a bad one cannot spoil its page.
-PAGE_BODY = struct_of(results=ArrayType(STRING), links=struct_of(next=STRING))
 
+def with_content(pages: DataFrame, record: StructType | None = None) -> DataFrame:
+    """Replace `body` by its parsed `content`, which is null if it is no JSON object.
 
-def with_content(pages: DataFrame) -> DataFrame:
-    """Replace `body` by its parsed `content`, which is null if it is no JSON object."""
-    return with_json(pages, "content", "body", PAGE_BODY).drop("body")
+    The elements of its `results` get the type `record`, or else stay JSON text. An element that
+    is no object spoils a typed list, so only such a page is parsed again, element by element.
+    """
+    parsed = with_json(pages, "content", "body", _body_of(record or STRING))
+    if record is None:
+        return parsed.drop("body")
+    spoiled = F.isnull("content.results")
+    retried = with_json(parsed, "texts", F.when(spoiled, F.col("body")), _body_of(STRING))
+    results = F.transform("texts.results", lambda element: json_fields(element, record))
+    repaired = F.col("texts").withField("results", results)
+    content = F.when(spoiled, repaired).otherwise(F.col("content"))
+    return retried.withColumn("content", content).drop("body", "texts")
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
+def usable_pages(pages: DataFrame, record: StructType | None = None) -> DataFrame:
     """Answered pages with a list of `results`, its length `records` and their `next_link`."""
     fields = {
         "results": F.col("content.results"),
         "records": F.array_size("content.results").cast("long"),
         "next_link": F.col("content.links.next"),
     }
-    answered = with_content(pages.filter(F.col("http_status") == HTTP_OK))
+    answered = with_content(pages.filter(F.col("http_status") == HTTP_OK), record)
     return answered.withColumns(fields).drop("content").filter("results IS NOT NULL")
 
 
-def last_fetched(history_pages: DataFrame) -> DataFrame:
+def last_fetched(history_pages: DataFrame, record: StructType | None = None) -> DataFrame:
     """The newest usable answer for each sensor and cursor."""
     newest_first = [F.desc("fetched_at"), F.desc("page_id")]
-    return first_per_key(usable_pages(history_pages), ["sensor_id", "page_cursor"], newest_first)
+    answers = usable_pages(history_pages, record)
+    return first_per_key(answers, ["sensor_id", "page_cursor"], newest_first)
 
 
-def page_records(pages: DataFrame, schema: StructType) -> DataFrame:
-    """One row for each element of the usable pages: its `record_no` from 1 and parsed `record`."""
+def page_records(pages: DataFrame) -> DataFrame:
+    """One row for each `record` of the usable pages, with its `record_no` from 1."""
     elements = pages.select("*", F.posexplode("results").alias("record_no", "record"))
-    numbered = elements.drop("results").withColumn("record_no", F.col("record_no") + 1)
-    return with_json(numbered, "record", "record", schema)
+    return elements.drop("results").withColumn("record_no", F.col("record_no") + 1)
+
+
+def _body_of(element: DataType) -> StructType:
+    return struct_of(results=ArrayType(element), links=struct_of(next=STRING))

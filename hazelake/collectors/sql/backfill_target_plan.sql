@@ -6,7 +6,8 @@ WITH sites AS (
 instruments AS (
     SELECT
         *,
-        (row_number() OVER (PARTITION BY parent_location_id ORDER BY sensor_id))::INTEGER AS sensor_no,
+        (row_number() OVER (PARTITION BY parent_location_id ORDER BY sensor_id))::INTEGER
+            AS sensor_no,
         count(*) OVER (PARTITION BY parent_location_id) AS listed
     FROM pm25_sensors
     QUALIFY sensor_no <= 20

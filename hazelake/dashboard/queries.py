@@ -6,17 +6,17 @@ from hazelake.dashboard import assets, exports, sheets
 from hazelake.dashboard.layouts import read_export
 from hazelake.dashboard.scope import archive_scope, dashboard_scope
 from hazelake.dashboard.sheets import ROLLING_POINTS
-from hazelake.lake.gold import WINDOW_KEY, located, pm25_windows
-from hazelake.lake.inputs import archive_gold, shared_silver
+from hazelake.lake.gold import WINDOW_KEY, located
+from hazelake.lake.inputs import archive_gold, gold_and_positions
 from hazelake.sources.dataset import read_input
 from hazelake.sources.scratch import materialize, scratch_path
 
 
 def dashboard_assets_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's four files and list what each holds."""
-    silver = shared_silver(spark, data_dir)
-    gold = materialize(pm25_windows(silver))
-    return exports.inventory(exports.export_dashboard(gold, silver, scratch_path(spark, "exports")))
+    gold, positions = gold_and_positions(spark, data_dir)
+    files = exports.export_dashboard(gold, positions, scratch_path(spark, "exports"))
+    return exports.inventory(files)
 
 
 def export_top_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,8 @@ def export_daily_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_latest_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each location's last position with its level over the newest 24 hours."""
-    silver = shared_silver(spark, data_dir)
-    scope = dashboard_scope(pm25_windows(silver))
-    return exports.export_map(scope, silver, scratch_path(spark, "exports"))
+    gold, positions = gold_and_positions(spark, data_dir)
+    return exports.export_map(dashboard_scope(gold), positions, scratch_path(spark, "exports"))
 
 
 def export_exceedance_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +49,22 @@ def export_newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: active locations, 24-hour median, exceedance days, last ingest."""
-    silver = shared_silver(spark, data_dir)
-    return sheets.kpis(dashboard_scope(pm25_windows(silver)), silver)
+    gold, positions = gold_and_positions(spark, data_dir)
+    return sheets.kpis(dashboard_scope(gold), positions)
 
 
 def map_category_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map sheet's marks, coloured by category, as drawn from the exported map file."""
-    silver, folder = shared_silver(spark, data_dir), scratch_path(spark, "exports")
-    exports.export_map(dashboard_scope(pm25_windows(silver)), silver, folder)
+    gold, positions = gold_and_positions(spark, data_dir)
+    folder = scratch_path(spark, "exports")
+    exports.export_map(dashboard_scope(gold), positions, folder)
     return sheets.category_marks(read_export(spark, folder, "latest_map"))
 
 
 def map_threshold_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map location as above or within the WHO and the EPA limit."""
-    silver = shared_silver(spark, data_dir)
-    return sheets.threshold_marks(assets.latest_map(dashboard_scope(pm25_windows(silver)), silver))
+    gold, positions = gold_and_positions(spark, data_dir)
+    return sheets.threshold_marks(assets.latest_map(dashboard_scope(gold), positions))
 
 
 def calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

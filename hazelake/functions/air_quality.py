@@ -26,6 +26,11 @@ def is_pm25() -> Column:
     return F.col("parameter_id") == PM25
 
 
+def pm25_value() -> Column:
+    """A reading's value if it measures PM2.5, else null."""
+    return F.when(is_pm25(), F.col("value"))
+
+
 def category(column: str) -> Column:
     """The air-quality category of the PM2.5 level in `column`; null for null."""
     return F.expr(_category_sql(column))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from hazelake.schemas import BOOLEAN, struct_of
 
@@ -27,7 +27,12 @@ def once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def with_json(rows: DataFrame, name: str, text: str, schema: DataType) -> DataFrame:
+def json_fields(text: Column, schema: StructType) -> Column:
+    """The declared fields of a JSON object, each null if it is missing or mistyped."""
+    return F.from_json(text, schema, _STANDARD_JSON)
+
+
+def with_json(rows: DataFrame, name: str, text: Column | str, schema: DataType) -> DataFrame:
     """Add the column `name`: the JSON in column `text`, or null if broken or of another type.
 
     A missing or mistyped field is null and leaves the other fields intact. `from_json` alone
@@ -36,7 +41,7 @@ def with_json(rows: DataFrame, name: str, text: str, schema: DataType) -> DataFr
     both in a single parse.
     """
     envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, struct_of(content=schema, complete=BOOLEAN), _STANDARD_JSON)
+    parsed = json_fields(envelope, struct_of(content=schema, complete=BOOLEAN))
     content = F.when(F.col(name)["complete"], F.col(name)["content"])
     return rows.withColumn(name, once(parsed)).withColumn(name, content)
 
@@ -50,4 +55,4 @@ def json_type(variant: Column) -> Column:
 
 def text_only(variant: Column) -> Column:
     """The text of a JSON string, and null for any other JSON value."""
-    return F.when(F.to_json(variant).startswith('"'), variant.cast("string"))
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

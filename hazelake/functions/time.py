@@ -6,23 +6,30 @@ from pyspark.sql import functions as F
 WINDOW_MINUTES = 15
 DAY_SECONDS = 86_400
 
-_ISO_8601 = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\z"
+ISO_8601 = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\z"
 
 
 def parse_instant(column: str) -> Column:
     """The instant that the ISO-8601 text in `column` names, or null if it names none.
 
     No offset means UTC and a bare date means midnight. A plain cast would also take texts such
-    as `2025` or `14:00`, hence the pattern. The two spellings that the collectors write have
-    their UTC suffix cut off first, because looking up a zone costs more than all the rest.
+    as `2025` or `14:00`, hence the pattern. The two UTC spellings that the collectors write
+    bypass the pattern and the zone lookup, which would be most of the cost of scanning bronze.
+    Their zone gives way to decimal zeros, which the cast accepts only after a well-formed time.
     """
     text = f"`{column}`"
+
+    def part(start: int, length: int = 1) -> str:
+        return f"string(substr(binary({text}), {start}, {length}))"
+
+    has_date = f"{part(5)} = '-' AND {part(11)} = 'T'"
+    in_seconds = f"octet_length({text}) = 20 AND endswith({text}, 'Z')"
+    in_micros = f"octet_length({text}) = 32 AND endswith({text}, '+00:00') AND {part(20)} = '.'"
     return F.expr(
         f"""try_cast(CASE
-            WHEN {text} NOT RLIKE r'{_ISO_8601}' THEN NULL
-            WHEN octet_length({text}) = 20 AND endswith({text}, 'Z') THEN left({text}, 19)
-            WHEN octet_length({text}) = 32 AND endswith({text}, '+00:00') THEN left({text}, 26)
-            ELSE {text}
+            WHEN {in_seconds} AND {has_date} THEN {part(1, 19)} || '.0'
+            WHEN {in_micros} AND {has_date} THEN {part(1, 26)} || '0000000'
+            WHEN {text} RLIKE r'{ISO_8601}' THEN {text}
         END AS TIMESTAMP)"""
     )
 

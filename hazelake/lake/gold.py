@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.functions.air_quality import is_pm25
+from hazelake.functions.air_quality import is_pm25, pm25_value
 from hazelake.functions.time import DAY_SECONDS, WINDOW_MINUTES, floor_time, minutes
 from hazelake.lake.bronze import as_bronze
 from hazelake.lake.silver import usable_readings
@@ -76,6 +76,11 @@ def window_figures() -> list[Column]:
     return [F.avg("value").alias("pm25_avg"), F.count("*").alias("samples")]
 
 
+def pm25_figures() -> list[Column]:
+    """The same aggregates over just the PM2.5 readings of a group, which may have none."""
+    return [F.avg(pm25_value()).alias("pm25_avg"), F.count(pm25_value()).alias("samples")]
+
+
 def as_gold(windows: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Complete windows with the gold columns that follow from their start."""
     derived = {

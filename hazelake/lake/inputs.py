@@ -1,9 +1,10 @@
 """The layers as derived from a dataset folder, which is where the queries start."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazelake.lake.bronze import as_bronze, parse_messages
-from hazelake.lake.gold import pm25_windows
+from hazelake.lake.gold import WINDOW_KEY, as_gold, pm25_figures, pm25_windows, with_window_start
 from hazelake.lake.silver import build_silver, clean_readings
 from hazelake.sources.dataset import input_path, read_input
 from hazelake.sources.scratch import materialize, scratch_path
@@ -36,7 +37,14 @@ def stored_silver(spark: SparkSession, data_dir: str) -> Table:
     return build_silver(spark, [archive], scratch_path(spark, "silver"))
 
 
-def shared_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's clean readings, computed once for both the positions and the windows."""
-    needed = ["location_id", "ts_ts", "ingested_at_ts", "parameter_id", "value", "lat", "lon"]
-    return materialize(archive_silver(spark, data_dir).select(needed))
+def gold_and_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The archive's PM2.5 windows, and all that the dashboard needs of silver, from one pass.
+
+    That is the newest position and the newest ingest time within each window.
+    """
+    newest = [F.max(name).alias(name) for name in ("ts_ts", "ingested_at_ts")]
+    position = [F.max_by(name, "ts_ts").alias(name) for name in ("lat", "lon")]
+    readings = with_window_start(archive_silver(spark, data_dir))
+    windows = materialize(readings.groupBy(*WINDOW_KEY).agg(*pm25_figures(), *newest, *position))
+    positions = windows.select("location_id", "ts_ts", "ingested_at_ts", "lat", "lon")
+    return as_gold(windows.filter("samples > 0")), positions

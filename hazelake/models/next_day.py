@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hazelake.functions.air_quality import exceeds
 from hazelake.lake.gold import located
 from hazelake.lake.silver import VALUE_RANGE
+from hazelake.serving.views import DAY_KEY
 from hazelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,7 @@ def forecast_levels(windows: DataFrame, test_from: datetime.date, model_path: st
         held_out = model.transform(held_out)
         lowest, highest = map(F.lit, VALUE_RANGE)
         predicted = F.least(F.greatest(F.expm1("prediction"), lowest), highest)
-    rows = held_out.select("location_id", "date", "actual", "previous", predicted.alias("predicted"))
+    rows = held_out.select(*DAY_KEY, "actual", "previous", predicted.alias("predicted"))
     errors = [F.abs(F.col(forecast) - F.col("actual")) for forecast in ("predicted", "previous")]
     return _evaluate(rows, "mean absolute error", *errors)
 
@@ -94,13 +95,13 @@ def forecast_exceedances(
         held_out = model.transform(held_out)
         probability = vector_to_array(F.col("probability"))[1]
     rows = held_out.select(
-        "location_id",
-        "date",
+        *DAY_KEY,
         exceeded.alias("exceeded"),
         before.alias("exceeded_before"),
         probability.alias("probability"),
     )
-    errors = [(F.col(guess) - F.col("exceeded")) ** 2 for guess in ("probability", "exceeded_before")]
+    forecasts = ("probability", "exceeded_before")
+    errors = [(F.col(forecast) - F.col("exceeded")) ** 2 for forecast in forecasts]
     return _evaluate(rows, "mean squared error", *errors)
 
 

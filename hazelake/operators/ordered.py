@@ -21,15 +21,18 @@ RANK = "value_rank"
 GROUP_SIZE = "group_size"
 
 
-def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort `rows` across the cluster, adding their `SLICE` and a gapless `POSITION` within it.
+def into_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Add `SLICE`, which numbers ranges of about equal size in the given order.
 
-    The bounds of the slices come from a sample. The result is stored so that every later step,
-    and every retried task, sees the same ones.
+    Their bounds come from a sample, so store the result before more than one step uses it.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(marks))
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+
+
+def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort and store `rows`, adding their `SLICE` and a gapless `POSITION` within it."""
+    ordered = into_slices(rows, order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn(POSITION, F.monotonically_increasing_id()))
 
 
 def total_so_far(amount: Column, keys: Sequence[str], order: Order) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.operators.joins import join_on
-from hazelake.operators.ordered import SLICE, sort_into_slices, total_so_far
+from hazelake.operators.ordered import SLICE, into_slices, total_so_far
+from hazelake.sources.scratch import materialize
 
 # Given the previous and the current row as structs, whether the current one starts a new run.
 Breaks = Callable[[Column, Column], Column]
@@ -31,25 +32,40 @@ def number_runs(
 
 
 def summarise_runs(
-    rows: DataFrame, key: str, time: str, compared: Sequence[str], breaks: Breaks
+    rows: DataFrame, key: str, time: str, compared: Sequence[str], breaks: Breaks, min_rows: int = 1
 ) -> DataFrame:
-    """One row per run: `run_no`, its length `rows`, and its `first` and `last` row as structs.
+    """One row per run of at least `min_rows`: `run_no`, `rows`, and its `first` and `last` row.
 
     `time` must be unique within a key, which may hold any share of the rows. Runs are found
     within each sorted slice, and those that cross from one slice into the next are then fused.
     """
     stretch = [key, SLICE]
-    sliced = sort_into_slices(rows.select(key, time, *compared), [key, time])
-    row = F.struct(time, *compared)
-    pieces = (
-        number_runs(sliced, stretch, time, compared, breaks)
-        .groupBy(*stretch, "run_no")
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("rows"))
+    sliced = into_slices(rows.select(key, time, *compared), [key, time])
+    at_edge, long_enough = F.col("_at_edge"), F.col("rows") >= min_rows
+    found = _pieces(sliced, stretch, time, compared, breaks)
+    pieces = materialize(found.filter(at_edge | long_enough))
+    offsets = _run_offsets(pieces.filter(at_edge), key, breaks)
+    numbered = join_on(pieces, offsets, stretch).withColumn("run_no", F.expr("run_no + _offset"))
+    fused = (
+        numbered.filter(at_edge).groupBy(key, "run_no").agg(*_ends(), F.sum("rows").alias("rows"))
     )
+    return fused.filter(long_enough).unionByName(numbered.filter(~at_edge).select(fused.columns))
+
+
+def _pieces(
+    sliced: DataFrame, stretch: Sequence[str], time: str, compared: Sequence[str], breaks: Breaks
+) -> DataFrame:
+    """The runs within each stretch. Its first and its last are `_at_edge` and may go on beyond."""
+    is_last = F.isnull(F.lead(time).over(Window.partitionBy(*stretch).orderBy(time)))
+    ends = [
+        F.struct(*[pick(name, time).alias(name) for name in (time, *compared)]).alias(end)
+        for end, pick in (("first", F.min_by), ("last", F.max_by))
+    ]
+    at_edge = (F.col("run_no") == 1) | F.max("_is_last")
     return (
-        join_on(pieces, _run_offsets(pieces, key, breaks), stretch)
-        .groupBy(key, (F.col("run_no") + F.col("_offset")).alias("run_no"))
-        .agg(*_ends(), F.sum("rows").alias("rows"))
+        number_runs(sliced.withColumn("_is_last", is_last), stretch, time, compared, breaks)
+        .groupBy(*stretch, "run_no")
+        .agg(*ends, F.count("*").alias("rows"), at_edge.alias("_at_edge"))
     )
 
 

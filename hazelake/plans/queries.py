@@ -8,13 +8,12 @@ from hazelake.collectors.history import history_readings
 from hazelake.collectors.live import live_readings
 from hazelake.dashboard.assets import with_places
 from hazelake.dashboard.exports import inventory
-from hazelake.lake.gold import pm25_windows
-from hazelake.lake.inputs import shared_silver
+from hazelake.lake.inputs import gold_and_positions
 from hazelake.plans import audits, runs
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving.queries import AS_OF
 from hazelake.sources.dataset import input_path, read_input, read_inputs
-from hazelake.sources.scratch import materialize, scratch_path
+from hazelake.sources.scratch import scratch_path
 from hazelake.sources.topic import FolderTopic
 
 FETCH_DAY = datetime.date(2025, 9, 5)
@@ -31,9 +30,8 @@ def refresh_then_export(
     spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF
 ) -> DataFrame:
     """Refresh the views, export the dashboard's files and compare the two daily outputs."""
-    silver = shared_silver(spark, data_dir)
-    gold = materialize(pm25_windows(silver))
-    published = runs.refresh_and_export(gold, silver, scratch_path(spark, "daily-run"), as_of)
+    gold, positions = gold_and_positions(spark, data_dir)
+    published = runs.refresh_and_export(gold, positions, scratch_path(spark, "daily-run"), as_of)
     return audits.daily_view_against_file(published)
 
 

@@ -1,6 +1,6 @@
 """How readings arrive: late, repeated, corrected, stuck or not at all."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.functions.time import DAY_SECONDS, seconds_between
@@ -64,11 +64,13 @@ def repeats_and_revisions(bronze: DataFrame) -> DataFrame:
 
 def stuck_runs(bronze: DataFrame, min_readings: int = STUCK_READINGS) -> DataFrame:
     """The stretches in which a sensor reports the very same value `min_readings` times or more."""
+
+    def has_changed(was: Column, now: Column) -> Column:
+        return was["value"] != now["value"]
+
     readings = newest_versions(_with_sensor(bronze), _SENSOR_SLOT)
-    runs = summarise_runs(
-        readings, "sensor_id", "ts_ts", ["value"], lambda was, now: was["value"] != now["value"]
-    )
-    return runs.filter(F.col("rows") >= min_readings).select(
+    runs = summarise_runs(readings, "sensor_id", "ts_ts", ["value"], has_changed, min_readings)
+    return runs.select(
         "sensor_id",
         F.col("first.ts_ts").alias("run_start"),
         F.col("last.ts_ts").alias("run_end"),

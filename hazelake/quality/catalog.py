@@ -67,15 +67,13 @@ def position_history(silver: DataFrame, move_km: float = MOVE_KM) -> DataFrame:
         return great_circle_km(was["lat"], was["lon"], now["lat"], now["lon"]) > move_km
 
     stays = summarise_runs(located(silver), "location_id", "ts_ts", ["lat", "lon"], has_moved)
-    versions = materialize(
-        stays.select(
-            "location_id",
-            F.col("run_no").alias("version_no"),
-            "first.lat",
-            "first.lon",
-            F.col("first.ts_ts").alias("valid_from"),
-            F.col("rows").alias("readings"),
-        )
+    versions = stays.select(
+        "location_id",
+        F.col("run_no").alias("version_no"),
+        "first.lat",
+        "first.lon",
+        F.col("first.ts_ts").alias("valid_from"),
+        F.col("rows").alias("readings"),
     )
     # A fleet has about as many versions as readings, too many for a window over the location.
     successors = versions.select(

@@ -20,7 +20,7 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined messages that do not reach silver, each with the reason."""
     path = scratch_path(spark, "quarantine")
-    rejects = rules.quarantine_rejects(archive_bronze(spark, data_dir), path).read()
+    rejects = rules.quarantine_rejects(archive_bronze(spark, data_dir), path)
     return rejects.select("message_id", "location_id", "ts", "reason", "superseded_by", "copies")
 
 

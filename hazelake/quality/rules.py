@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.lake.silver import READING_KEY, VALUE_RANGE, VERSION, usable_readings
+from hazelake.lake.silver import READING_KEY, VALUE_RANGE, clean_readings
 from hazelake.operators.joins import join_on
 from hazelake.operators.keys import IntegrityError
 from hazelake.schemas import LONG, MEASUREMENTS, STRING, struct_of
 from hazelake.sources.scratch import materialize
-from hazelake.sources.table import Partitioning, Table
 
 QUARANTINE = struct_of(MEASUREMENTS, reason=STRING, superseded_by=LONG, copies=LONG)
 
@@ -47,16 +46,24 @@ def store_rule_report(bronze: DataFrame, path: str) -> DataFrame:
     return bronze.sparkSession.read.schema(report.schema).parquet(path)
 
 
-def quarantine_rejects(bronze: DataFrame, path: str) -> Table:
-    """Store every message that does not reach silver, with the reason, in the table at `path`.
+def quarantine_rejects(bronze: DataFrame, path: str) -> DataFrame:
+    """Replace the folder at `path` with the messages that miss silver, and return its rows.
 
-    The table is replaced only if winners and rejects add up to the distinct messages in bronze.
+    Raises unless winners and rejects add up to the distinct messages in bronze.
     """
     winners = materialize(
-        usable_readings(bronze)
-        .groupBy(*READING_KEY)
-        .agg(F.max(F.struct(*VERSION))["message_id"].alias("winner"))
+        clean_readings(bronze).select(*READING_KEY, F.col("message_id").alias("winner"))
     )
+    _rejects(bronze, winners).write.parquet(path, mode="overwrite", partitionBy="reason")
+    stored = bronze.sparkSession.read.schema(QUARANTINE).parquet(path).select(QUARANTINE.names)
+    won, rejected = winners.count(), stored.count()
+    messages = bronze.select("message_id").distinct().count()
+    if won + rejected != messages:
+        raise IntegrityError(f"{won} winners and {rejected} rejects, but {messages} messages")
+    return stored
+
+
+def _rejects(bronze: DataFrame, winners: DataFrame) -> DataFrame:
     fails = rule_failures()
     reason = (
         F.when(fails["ts_invalid"], "bad_time")
@@ -66,20 +73,10 @@ def quarantine_rejects(bronze: DataFrame, path: str) -> Table:
         .when(F.col("message_id") != F.col("winner"), "superseded")
     )
     superseded_by = F.when(F.col("reason") == "superseded", F.col("winner"))
-    rejects = (
+    return (
         join_on(bronze, winners, READING_KEY, "left")
         .withColumn("reason", reason)
         .filter("reason IS NOT NULL")
         .groupBy(*MEASUREMENTS.names, "reason", superseded_by.alias("superseded_by"))
         .agg(F.count("*").alias("copies"))
     )
-
-    def check_totals(staged: DataFrame) -> None:
-        won, rejected = winners.count(), staged.count()
-        messages = bronze.select("message_id").distinct().count()
-        if won + rejected != messages:
-            raise IntegrityError(f"{won} winners and {rejected} rejects, but {messages} messages")
-
-    quarantine = Table(bronze.sparkSession, path, QUARANTINE, Partitioning("reason", "reason"))
-    quarantine.replace(rejects, check=check_totals)
-    return quarantine

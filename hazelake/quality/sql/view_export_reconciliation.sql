@@ -2,7 +2,8 @@ WITH plausible AS (
     SELECT * FROM gold WHERE pm25_avg <= 500
 ),
 viewed AS (
-    SELECT location_id, count(*) AS view_days, count(*) FILTER (pm25_daily_avg > 15) AS view_who_days
+    SELECT
+        location_id, count(*) AS view_days, count(*) FILTER (pm25_daily_avg > 15) AS view_who_days
     FROM daily
     WHERE date >= DATE '2025-08-02'
     GROUP BY ALL

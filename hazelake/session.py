@@ -56,4 +56,6 @@ def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     }

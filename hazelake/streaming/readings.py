@@ -7,15 +7,15 @@ table that the batch touches, reading only the dates that they lie in.
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.collectors.listings import with_country
 from hazelake.dashboard.assets import newest_position
-from hazelake.functions.air_quality import category, exceeds, is_pm25
+from hazelake.functions.air_quality import category, exceeds, is_pm25, pm25_value
 from hazelake.functions.time import WINDOW_MINUTES, minutes
 from hazelake.lake.bronze import BRONZE
-from hazelake.lake.gold import GOLD, WINDOW_KEY, as_gold, located, with_window_start
+from hazelake.lake.gold import GOLD, WINDOW_KEY, as_gold, located, pm25_figures, with_window_start
 from hazelake.lake.silver import READING_KEY, VERSION, clean_readings
 from hazelake.operators.newest import with_fallback_to_history
 from hazelake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct_of
@@ -170,7 +170,7 @@ class CountryMeans(DerivedFromSilver):
             lambda rows: in_needed(self._by_country_quarter(rows)),
             partition_values(needed_quarters, F.to_date("window_start")),
         )
-        level = _pm25_value()
+        level = pm25_value()
         quarters = (
             self._by_country_quarter(readings)
             .groupBy(*_COUNTRY_KEY)
@@ -196,14 +196,9 @@ def _silver_of(job: UpsertJob) -> LiveTable:
     return job.live_table("silver", BRONZE, BY_EVENT_DATE, READING_KEY, version=VERSION)
 
 
-def _pm25_value() -> Column:
-    return F.when(is_pm25(), F.col("value"))
-
-
 def _windows_of(readings: DataFrame) -> DataFrame:
     """PM2.5 windows, with a row of 0 samples where only other pollutants are left."""
-    figures = [F.avg(_pm25_value()).alias("pm25_avg"), F.count(_pm25_value()).alias("samples")]
-    return with_window_start(readings).groupBy(*WINDOW_KEY).agg(*figures)
+    return with_window_start(readings).groupBy(*WINDOW_KEY).agg(*pm25_figures())
 
 
 def _map_rows(readings: DataFrame) -> DataFrame:

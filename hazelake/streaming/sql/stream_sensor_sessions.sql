@@ -7,7 +7,8 @@ WITH instants AS (
     GROUP BY sensor_id, ts_ts
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (ts_ts > deadline) OVER (PARTITION BY sensor_id ORDER BY ts_ts) AS gaps
+    SELECT
+        *, count(*) FILTER (ts_ts > deadline) OVER (PARTITION BY sensor_id ORDER BY ts_ts) AS gaps
     FROM instants
 )
 SELECT

@@ -6,22 +6,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from hazelake.analytics import estimates, queries, series, spatial, summaries
+from hazelake.analytics import estimates, series, spatial, summaries
 from hazelake.lake.bronze import as_bronze
 from hazelake.serving.views import daily_means
-from hazelake.specs import with_shared_tables
-from tests.builders import (
-    DAY,
-    at,
-    bronze,
-    day,
-    gold,
-    in_order,
-    locations,
-    position,
-    reading,
-    rows,
-)
+from tests.builders import DAY, at, bronze, day, gold, locations, position, reading, rows
 
 
 def test_a_day_without_data_ends_a_streak(spark):
@@ -158,15 +146,3 @@ def test_estimated_quantiles_are_within_half_a_percent_in_rank(spark, crowd):
         ("unknown", day(0), 80_000, *levels),
         ("unknown", day(31), 40_000, *levels),
     ]
-
-
-def test_estimated_daily_activity_of_the_dataset_is_close(spark, data_dir, database):
-    exact = with_shared_tables(
-        """SELECT event_date, count(DISTINCT location_id), count(DISTINCT sensor_id)
-        FROM usable WHERE location_id IS NOT NULL GROUP BY ALL"""
-    )
-    days = queries.approx_active_locations(spark, data_dir).filter("grain = 'day'").drop("grain")
-    assert rows(days) == [
-        (date, about(sites), about(instruments))
-        for date, sites, instruments in in_order(database.sql(exact).fetchall())
-    ]

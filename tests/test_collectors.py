@@ -46,6 +46,15 @@ def test_live_records_need_a_time_text_and_a_position(spark):
     ]
 
 
+def test_a_mistyped_part_spoils_no_other_record_of_its_page(spark):
+    wrong = [None, "", "text", 7, 1e30, True, [], [{"utc": "x"}], {"results": [1]}]
+    fields = ["datetime", "coordinates", "value", "sensorsId"]
+    odd = wrong + [live_record() | {field: value} for field in fields for value in wrong]
+    pages = [page(live_record(value=1.0), record, live_record(value=3.0)) for record in odd]
+    found = live_readings(latest_pages(spark, *pages)).filter("record_no != 2")
+    assert rows(found, "record_no", "value") == [(1, 1.0)] * len(odd) + [(3, 3.0)] * len(odd)
+
+
 def test_failed_and_broken_pages_give_nothing_but_are_audited(spark):
     sound = page(live_record())
     outcomes = [
@@ -72,7 +81,8 @@ def test_a_message_has_exactly_the_nine_keys_with_nulls_written_out(spark, folde
 
 def backfill(spark, *pages, listed=({"id": 1},)):
     sites = locations(spark, {"id": 1, "coordinates": position(1.0, 2.0)})
-    return history_readings(history_pages(spark, *pages), sensors(spark, *listed), sites, *FIRST_DAY)
+    fetched = history_pages(spark, *pages)
+    return history_readings(fetched, sensors(spark, *listed), sites, *FIRST_DAY)
 
 
 def test_history_time_is_the_first_text_given_and_must_lie_in_the_range(spark):

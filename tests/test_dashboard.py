@@ -54,7 +54,8 @@ def test_the_leaderboard_file_covers_31_whole_dates_worst_first(spark, folder):
 
 def test_the_files_read_back_as_they_were_written(spark, folder):
     windows = gold(spark, (2, 0, 12.0), (1, 75, 40.0), (1, 0, 1 / 3))
-    for name, written in exports.export_dashboard(windows, bronze(spark, reading()), folder).items():
+    files = exports.export_dashboard(windows, bronze(spark, reading()), folder)
+    for name, written in files.items():
         assert written.schema == LAYOUTS[name]
         assert rows(read_export(spark, folder, name)) == rows(written) != []
     assert csv_lines(f"{folder}/ts_15min")[1:] == [
@@ -124,7 +125,8 @@ def test_a_calendar_day_belongs_to_the_month_in_which_its_week_starts(spark):
 
 
 def test_rankings_skip_clean_air_and_count_repeated_list_entries_once(spark):
-    board = assets.leaderboard(scope_of(spark, (1, 0, 20.0), (2, 0, 20.0), (3, 0, 40.0), (4, 0, 0.0)))
+    scope = scope_of(spark, (1, 0, 20.0), (2, 0, 20.0), (3, 0, 40.0), (4, 0, 0.0))
+    board = assets.leaderboard(scope)
     top = sheets.most_polluted(board, ["EPA"], n=2)
     assert rows(top) == [("EPA", 1, 20.0, 0, 2), ("EPA", 3, 40.0, 1, 1)]
     lists = frame(spark, WATCHLISTS, [(7, 2), (7, 2), (7, 1), (8, 4), (8, 99)])

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from hazelake.functions.air_quality import category, exceeds, register_sql_functions
 from hazelake.functions.geo import great_circle_km
-from hazelake.functions.time import floor_time, iso_text, parse_instant, week_start, weekday_name
+from hazelake.functions.time import (
+    ISO_8601,
+    floor_time,
+    iso_text,
+    parse_instant,
+    week_start,
+    weekday_name,
+)
 from tests.builders import DAY, at, day, frame, rows, values
 
 
@@ -34,6 +41,20 @@ def test_text_that_is_no_iso_instant_gives_null(spark):
     assert dict(rows(texts, "ts", parse_instant("ts"))) == dict.fromkeys(invalid)
 
 
+def test_the_shortcut_for_utc_accepts_exactly_what_the_pattern_does(spark):
+    # Damaged time texts are made up for the test by overwriting parts of two sound ones.
+    damage = [*"0-:.TZ +xä", "1Z", "  ", "1:2:3.45", "+0100", "+01:00", "UTC", "12025-8"]
+    texts = {
+        text[:start] + part + text[start + len(part) :]
+        for text in ("2025-08-01T10:15:20Z", "2025-08-01T10:15:20.123456+00:00")
+        for start in range(len(text))
+        for part in damage
+    }
+    by_pattern = F.when(F.col("ts").rlike(ISO_8601), F.col("ts").try_cast("timestamp"))
+    given = frame(spark, "ts string", zip(texts))
+    assert rows(given, "ts", parse_instant("ts")) == rows(given, "ts", by_pattern)
+
+
 def test_instants_are_written_with_six_decimals(spark):
     instant = frame(spark, "t timestamp", [(at(5),)])
     assert values(instant, iso_text("t")) == ["2025-08-01T00:05:00.000000+00:00"]

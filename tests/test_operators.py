@@ -78,7 +78,8 @@ def test_quantiles_are_exact_and_skip_nulls(spark):
     assert dict(rows(found)) == expected
 
 
-def test_runs_that_cross_slices_are_fused(spark, groups):
+@pytest.mark.parametrize("min_rows", [1, 4, 300])
+def test_runs_that_cross_slices_are_fused(spark, groups, min_rows):
     series = {**groups, 4: [(4, time, 9.0) for time in range(400)]}
     expected = []
     for key, group in series.items():
@@ -90,10 +91,10 @@ def test_runs_that_cross_slices_are_fused(spark, groups):
         "time",
         ["value"],
         lambda was, now: was["value"] != now["value"],
+        min_rows,
     )
-    assert rows(found, "key", "run_no", "first.time", F.col("last.time").alias("end"), "rows") == (
-        expected
-    )
+    spans = rows(found, "key", "run_no", "first.time", F.col("last.time").alias("end"), "rows")
+    assert spans == [run for run in expected if run[-1] >= min_rows]
 
 
 def test_a_salted_join_finds_every_partner_once(spark):

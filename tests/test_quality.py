@@ -28,8 +28,8 @@ def test_a_row_may_fail_several_rules_and_every_rule_is_reported(spark):
 
 def test_rejects_are_quarantined_with_the_first_reason_that_applies(spark, folder):
     faults = [{"ts": "", "lat": None}, {"lat": None, "value": None}, {"value": None}, {"value": -1}]
-    readings = [reading() | fault for fault in faults] + [reading(), reading(), reading(message_id=5)]
-    rejects = rules.quarantine_rejects(bronze(spark, *readings), folder).read()
+    readings = [reading() | fields for fields in [*faults, {}, {}, {"message_id": 5}]]
+    rejects = rules.quarantine_rejects(bronze(spark, *readings), folder)
     assert rows(rejects, "message_id", "reason", "superseded_by", "copies") == [
         (1, "bad_time", None, 1),
         (2, "no_coordinates", None, 1),

@@ -22,7 +22,7 @@ def run(command: str, **options) -> None:
 @pytest.fixture(scope="module")
 def fetched(spark, tmp_path_factory):
     """A dataset of pages with five readings: one is in both feeds and one has no location."""
-    live = [make.live_record(DAY, 40.0), make.live_record(DAY, 5.0, 2), make.live_record(DAY, 1.0, None)]
+    live = [make.live_record(DAY, value, id_) for id_, value in {1: 40, 2: 5, None: 1}.items()]
     history = [make.history_record(0, 20.0), make.history_record(DAY, 40.0)]
     tables = {
         "latest_pages": make.latest_pages(spark, make.page(*live), make.page(http_status=500)),

@@ -14,7 +14,13 @@ from hazelake.streaming.appends import BronzeIngest, ClosedWindows
 from hazelake.streaming.collector import follow_pages
 from hazelake.streaming.monitoring import FeedHealth, SensorSessions
 from hazelake.streaming.queries import stream_closed_windows
-from hazelake.streaming.readings import CountryMeans, ExceedanceAlerts, LiveGold, LiveMap, LiveSilver
+from hazelake.streaming.readings import (
+    CountryMeans,
+    ExceedanceAlerts,
+    LiveGold,
+    LiveMap,
+    LiveSilver,
+)
 from tests.builders import (
     DAY,
     HOUR,
@@ -84,7 +90,7 @@ def test_closed_windows_of_the_recorded_topic_are_unique_and_hold_only_its_readi
 ):
     closed = rows(stream_closed_windows(spark, data_dir), "location_id", "window_start", "samples")
     sent = pm25_windows(usable_readings(topic_bronze(spark, data_dir)))
-    most = {(id_, start): n for id_, start, n in rows(sent, "location_id", "window_start", "samples")}
+    most = {row[:2]: row[2] for row in rows(sent, "location_id", "window_start", "samples")}
     assert len({row[:2] for row in closed}) == len(closed) > len(most) / 2
     assert all(samples <= most[id_, start] for id_, start, samples in closed)
 
