@@ -7,9 +7,9 @@ from hazelake.collectors.listings import location_positions
 from hazelake.functions.air_quality import exceeds, is_pm25
 from hazelake.functions.geo import is_on_globe
 from hazelake.lake.gold import located
-from hazelake.operators.joins import join_on, salted_join
-from hazelake.operators.ordered import GROUP_SIZE, rank_values, value_at
-from hazelake.operators.proximity import places_within, with_regions
+from hazelake.operators.joins import join_on
+from hazelake.operators.proximity import with_neighbour_median, with_regions
+from hazelake.serving.views import DAY_KEY
 from hazelake.sources.scratch import materialize
 
 NEARBY_KM = 10.0
@@ -37,35 +37,9 @@ def daily_grid(silver: DataFrame) -> DataFrame:
 
 
 def against_neighbours(daily: DataFrame, locations: DataFrame, km: float = NEARBY_KM) -> DataFrame:
-    """Each daily mean beside the number and the exact median of the other ones within `km`.
-
-    Distances are worked out once, not for each date, and between distinct positions, not between
-    locations. The locations at one position share one ranking of their neighbourhood, themselves
-    included; leaving a location out only shifts the median among the three middle values.
-    """
-    sites = _mapped(locations).select("location_id", F.struct("lat", "lon").alias("place"))
-    nearby = places_within(sites.select("place", "place.*").distinct(), km)
-    levels = materialize(daily.drop("samples").join(sites, "location_id"))
-    area = ["place", "date"]
-    offered = levels.withColumnRenamed("place", "nearby_place")
-    in_reach = salted_join(offered, materialize(nearby), ["nearby_place"]).drop("nearby_place")
-    wanted = in_reach.join(levels.select(area).distinct(), area, "left_semi")
-
-    half = F.floor(F.col(GROUP_SIZE) / 2)
-    middles = (
-        rank_values(wanted, area, "pm25_daily_avg")
-        .groupBy(area)
-        .agg(
-            (F.count("*") - 1).alias("neighbours"),
-            F.array(*[value_at("pm25_daily_avg", half + step) for step in range(3)]).alias("mid"),
-        )
-    )
-    own, mid, neighbours = F.col("pm25_daily_avg"), F.col("mid"), F.col("neighbours")
-    lower, upper = [F.when(own > mid[at], mid[at]).otherwise(mid[at + 1]) for at in range(2)]
-    median = F.when(neighbours % 2 == 1, lower).when(neighbours > 0, (lower + upper) / 2)
-    return join_on(levels, middles, area).select(
-        "location_id", "date", "pm25_daily_avg", "neighbours", median.alias("neighbour_median")
-    )
+    """Each daily mean beside the number and the exact median of the other ones within `km`."""
+    levels = daily.select(*DAY_KEY, "pm25_daily_avg").join(_mapped(locations), "location_id")
+    return with_neighbour_median(levels, "pm25_daily_avg", km, scope=["date"]).drop("lat", "lon")
 
 
 def hotspots(daily: DataFrame, locations: DataFrame, km: float = NEARBY_KM) -> DataFrame:

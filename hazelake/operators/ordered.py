@@ -64,7 +64,7 @@ def running_total(
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare rows for the aggregates `value_at` and `quantile`; null values are left out.
+    """Prepare rows for the aggregate `quantile`; null values are left out.
 
     Equal values are ordered by a hash of the whole row, so that even one very common value is
     spread over slices as long as its rows differ in some other column.
@@ -73,19 +73,18 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return _numbered(present, keys, [value, F.hash(*rows.columns)], RANK)
 
 
-def value_at(value: str, rank: Column) -> Column:
-    """An aggregate over ranked rows: the value at `rank`, which may refer to `GROUP_SIZE`."""
-    return F.max(F.when(F.col(RANK) == rank, F.col(value)))
-
-
 def quantile(value: str, share: float) -> Column:
     """An aggregate over ranked rows: the exact quantile, interpolated linearly."""
     position = (F.col(GROUP_SIZE) - 1) * share
-    lower = value_at(value, F.floor(position) + 1)
-    upper = value_at(value, F.ceil(position) + 1)
+    lower = _value_at(value, F.floor(position) + 1)
+    upper = _value_at(value, F.ceil(position) + 1)
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
+def _value_at(value: str, rank: Column) -> Column:
+    return F.max(F.when(F.col(RANK) == rank, F.col(value)))
+
+
 def _numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     sliced = sort_into_slices(rows, [*keys, *order])
     stretch = [*keys, SLICE]

@@ -1,28 +1,58 @@
-"""Distance joins over rows with `lat` and `lon`, through a grid of cubes around the globe."""
+"""Neighbourhoods of rows with `lat` and `lon`, found through a grid of cubes around the globe.
+
+Pairs of points are never listed, so a crowded town does not blow up a shuffle. Each value of the
+`scope` columns, such as each date, is a map of its own.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.functions.geo import cartesian_km, chord_km
 from hazelake.operators.graphs import with_components
 from hazelake.operators.joins import join_on, salted_join
+from hazelake.operators.ordered import POSITION, sort_into_slices, total_so_far
 from hazelake.sources.scratch import materialize
 
+POINTS_PER_BLOCK = 256
+
+_BLOCKS_PER_TASK = 8
 _AXES = ("x", "y", "z")
 _CUBE = [f"_cube_{axis}" for axis in _AXES]
 
 
-def places_within(places: DataFrame, km: float) -> DataFrame:
-    """Each `place` with every `nearby_place` at most `km` away, itself included."""
+def with_neighbour_median(
+    points: DataFrame,
+    value: str,
+    km: float,
+    scope: Sequence[str] = (),
+    points_per_block: int = POINTS_PER_BLOCK,
+) -> DataFrame:
+    """Add the number of other points within `km`, `neighbours`, and their `neighbour_median`.
+
+    The median is exact. The points at one position share one search, themselves included;
+    leaving one of them out only shifts the median among the three middle values.
+    """
     reach = chord_km(km)
-    points = places.select("place", cartesian_km().alias("_point"))
-    probes = _in_cubes_around(points, "_point", "_point", reach, edge=2 * reach)
-    targets = _in_own_cube(points.toDF("nearby_place", "_other"), "_other", edge=2 * reach)
-    is_near = _distance_to_box("_point", "_other", "_other") <= reach
-    return salted_join(probes, targets, _CUBE, where=is_near).select("place", "nearby_place")
+    cube_edge = 2 * reach
+    area = [*scope, *_CUBE]
+    placed = materialize(
+        _in_own_cube(points.withColumn("_point", cartesian_km()), "_point", cube_edge)
+    )
+    around = _in_cubes_around(placed, "_point", "_point", reach, cube_edge)
+    candidates = around.join(placed.select(area).distinct(), area, "left_semi")
+    blocks = materialize(_sorted_blocks(candidates, area, value, points_per_block))
+    sites = placed.select(*area, "_point").distinct()
+    middles = _middle_values(sites, blocks, area, reach)
+
+    own, middle, neighbours = F.col(value), F.col("_middle"), F.col("_total") - 1
+    lower, upper = [F.when(own > middle[i], middle[i]).otherwise(middle[i + 1]) for i in range(2)]
+    median = F.when(neighbours % 2 == 1, lower).when(neighbours > 0, (lower + upper) / 2)
+    return join_on(placed, middles, sites.columns).select(
+        *points.columns, neighbours.alias("neighbours"), median.alias("neighbour_median")
+    )
 
 
 def with_regions(
@@ -30,8 +60,7 @@ def with_regions(
 ) -> DataFrame:
     """Add the column `name`: the smallest `node` id that hops of at most `km` lead to.
 
-    Each value of the `scope` columns is a map of its own. Pairs of points are never listed. The
-    grid's cells are so small that the points of one are all within reach of each other, so a
+    The grid's cells are so small that the points of one are all within reach of each other, so a
     cell acts as one node, its hub, and a single pair is enough to link two cells.
     """
     reach = chord_km(km)
@@ -44,6 +73,43 @@ def with_regions(
     return with_components(members, "_hub", links, name, scope).drop("_hub", "_point")
 
 
+def _sorted_blocks(candidates: DataFrame, area: Sequence[str], value: str, size: int) -> DataFrame:
+    """Each area's candidates in the order of their values, as lists of at most `size` members."""
+    ordered = sort_into_slices(candidates, [*area, value, F.hash(*candidates.columns)])
+    member = F.struct(F.col(value).alias("value"), F.col("_point").alias("point"))
+    blocks = ordered.groupBy(*area, F.expr(f"{POSITION} DIV {size:d}").alias("_block"))
+    return blocks.agg(F.sort_array(F.collect_list(member)).alias("_members"))
+
+
+def _middle_values(
+    sites: DataFrame, blocks: DataFrame, area: Sequence[str], reach: float
+) -> DataFrame:
+    """The `_total` of values within reach of each site, and the three in their `_middle`.
+
+    A site first only counts what it reaches in each block. That tells which blocks hold the
+    middle values, and just those are opened again.
+    """
+    site = sites.columns
+    squares = " + ".join(f"pow(member.point.{axis} - _point.{axis}, 2)" for axis in _AXES)
+    in_reach = F.expr(f"filter(_members, member -> {squares} <= {reach**2}D).value")
+    count = F.col("_count")
+    total = F.sum(count).over(Window.partitionBy(site))
+    before = total_so_far(count, site, ["_block"]) - count
+    holding_middle = (
+        salted_join(sites, blocks, area, partners_per_chunk=_BLOCKS_PER_TASK)
+        .select(*site, "_block", F.size(in_reach).alias("_count"))
+        .withColumns({"_total": total, "_index": F.floor(total / 2) - 1 - before})
+        .filter(F.col("_index").between(-2, count - 1))
+    )
+    middle = [F.max(F.get("_values", F.col("_index") + step)) for step in range(3)]
+    return (
+        join_on(holding_middle, blocks, [*area, "_block"])
+        .withColumn("_values", in_reach)
+        .groupBy(*site, "_total")
+        .agg(F.array(*middle).alias("_middle"))
+    )
+
+
 def _cell_links(
     sites: DataFrame, scope: Sequence[str], reach: float, cell_edge: float
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from hazelake.operators.ordered import (
     running_total,
     sort_into_slices,
 )
-from hazelake.operators.proximity import places_within, with_regions
+from hazelake.operators.proximity import with_neighbour_median, with_regions
 from hazelake.operators.runs import summarise_runs
 from tests.builders import frame, in_order, rows, values
 
@@ -154,9 +154,16 @@ def pairs_within_10_km(points) -> list[tuple]:
     return [(a[0], b[0]) for a in points for b in points if km(a, b) <= 10]
 
 
-def test_nearby_places_are_found_everywhere_on_the_globe(spark, points):
-    places = frame(spark, "place long, lat double, lon double", points)
-    assert rows(places_within(places, 10)) == pairs_within_10_km(points)
+def test_neighbour_medians_are_exact_across_blocks_and_all_over_the_globe(spark, points):
+    levels = [float(number * 7 % 23) for number in range(len(points))]
+    pairs = pairs_within_10_km(points)
+    around = [[levels[b] for a, b in pairs if a == number != b] for number in range(len(points))]
+    records = [(*point, level) for point, level in zip(points, levels)]
+    places = frame(spark, "id long, lat double, lon double, level double", records)
+    found = with_neighbour_median(places, "level", 10, points_per_block=3)
+    assert rows(found, "id", "neighbours", "neighbour_median") == [
+        (number, len(near), np.median(near) if near else None) for number, near in enumerate(around)
+    ]
 
 
 def test_regions_equal_the_components_of_all_nearby_pairs(spark, points):
