@@ -23,10 +23,10 @@ from hazelake.plans import runs
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving.views import refresh_views
 from hazelake.serving.windows import load_serving_table, serving_database_table, serving_table
-from hazelake.sources.dataset import read_inputs
+from hazelake.sources.dataset import read_input, read_inputs
 from hazelake.sources.topic import FolderTopic, KafkaTopic, Topic
 from hazelake.streaming import monitoring, readings
-from hazelake.streaming.appends import BronzeIngest
+from hazelake.streaming.appends import ALLOWED_LATENESS_MINUTES, BronzeIngest, ClosedWindows
 from hazelake.streaming.collector import follow_pages
 
 LIVE_TABLES = {
@@ -34,6 +34,7 @@ LIVE_TABLES = {
     "gold": readings.LiveGold,
     "map": readings.LiveMap,
     "alerts": readings.ExceedanceAlerts,
+    "countries": readings.CountryMeans,
     "health": monitoring.FeedHealth,
     "sessions": monitoring.SensorSessions,
 }
@@ -143,10 +144,36 @@ def update(spark: SparkSession, root: str, topic: str, as_of: datetime.date | No
 
 
 def follow(
-    spark: SparkSession, live_table: str, topic: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    live_table: str,
+    topic: str,
+    folder: str,
+    data: str | None = None,
+    every: str | None = None,
+    output: str | None = None,
 ) -> None:
     """Keep one live table current straight from the topic."""
-    LIVE_TABLES[live_table](_open_topic(spark, topic), folder).start(every).awaitTermination()
+    listings = {}
+    if live_table == "countries":
+        if not data:
+            raise ValueError("the country means need the location listing; name it with --data")
+        listings["locations"] = read_input(spark, data, "api_locations")
+    job = LIVE_TABLES[live_table](_open_topic(spark, topic), folder, **listings)
+    job.start(every).awaitTermination()
+    _deliver(job.read(), output)
+
+
+def settle(
+    spark: SparkSession,
+    topic: str,
+    gold: str,
+    checkpoint: str,
+    lateness_minutes: int = ALLOWED_LATENESS_MINUTES,
+    every: str | None = None,
+) -> None:
+    """Append each of the topic's windows to a gold table once it is final."""
+    job = ClosedWindows(_open_topic(spark, topic), gold, checkpoint, lateness_minutes)
+    job.start(every).awaitTermination()
 
 
 def sql(spark: SparkSession, root: str, statement: str, output: str | None = None) -> None:
@@ -174,6 +201,7 @@ COMMANDS = (
     rebuild,
     update,
     follow,
+    settle,
     sql,
     report,
 )

@@ -36,6 +36,7 @@ OPTIONS = {
     "folder": {"help": "folder for the job's tables and checkpoint"},
     "from_end": {"action": "store_true", "help": "at the first start, skip what the topic holds"},
     "gold": {"help": "folder of the gold table"},
+    "lateness_minutes": {"type": int, "help": "how long a window waits (default: %(default)s)"},
     "live_table": {"choices": LIVE_TABLES, "help": "the table to keep current"},
     "max_locations": {"type": int, "help": "most locations to take; else all"},
     "max_sensors": {"type": int, "help": "most sensors to take per location; else all"},

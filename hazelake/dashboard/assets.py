@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazelake.dashboard.positions import last_positions
 from hazelake.dashboard.scope import Scope
 from hazelake.functions.air_quality import category, exceed_day_counts, exceeds
 from hazelake.functions.time import weekday_name
@@ -44,27 +45,17 @@ def daily_exceedance(scope: Scope) -> DataFrame:
     return daily_means(scope.windows).withColumnRenamed("samples", "intervals").withColumns(flags)
 
 
-def newest_position() -> list[Column]:
-    """The aggregates `lat`, `lon` and `last_seen` over one location's clean readings."""
-    return [
-        F.max_by("lat", "ts_ts").alias("lat"),
-        F.max_by("lon", "ts_ts").alias("lon"),
-        F.max("ts_ts").alias("last_seen"),
-    ]
-
-
 def latest_map(scope: Scope, silver: DataFrame) -> DataFrame:
     """Each location's last position, with its median PM2.5 over the newest 24 hours if any.
 
-    The position comes from a reading of any pollutant and age. A median has at most 97 inputs.
+    A median has at most 97 windows as input, so it is taken directly.
     """
-    positions = located(silver).groupBy("location_id").agg(*newest_position())
     levels = (
         located(scope.last_24_hours())
         .groupBy("location_id")
         .agg(F.median("pm25_avg").alias("pm25_avg"), F.max("window_start").alias("latest_window"))
     )
-    marks = positions.join(levels, "location_id", "left")
+    marks = last_positions(silver).join(levels, "location_id", "left")
     return marks.withColumn("category", category("pm25_avg"))
 
 

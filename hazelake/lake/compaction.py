@@ -22,6 +22,8 @@ def compact_bronze(bronze: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> D
     The old files give way only after the new copy is shown to hold as many rows for every date.
     After a stop, the next run first finishes what the last one had begun.
     """
+    if not bronze.exists():
+        raise FileNotFoundError(f"there is no bronze table at {bronze.path}")
     if files.exists(bronze.spark, f"{bronze.path}/_spark_metadata"):
         raise ValueError(f"{bronze.path} belongs to a stream, whose file log must stay valid")
     bronze.recover()

@@ -33,7 +33,7 @@ def gold_table(spark: SparkSession, path: str) -> Table:
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """An existing gold folder. Windows that were stored without an end last 15 minutes."""
     stored = configure(spark).read.schema(GOLD).parquet(path)
-    if not files.any_match(spark, f"{path}/event_date=*"):
+    if not files.child_names(spark, path, "event_date="):
         stored = stored.withColumn("event_date", F.to_date("window_start"))
     default_end = F.col("window_start") + minutes(WINDOW_MINUTES)
     return stored.withColumn("window_end", F.coalesce("window_end", default_end)).select(GOLD.names)

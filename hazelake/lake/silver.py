@@ -104,8 +104,8 @@ def build_silver(
     spark: SparkSession, sources: Sequence[str], target: str, key: Sequence[str] = READING_KEY
 ) -> Table:
     """Rebuild the silver table at `target` from raw archives or bronze folders."""
-    if not sources:
-        raise ValueError(f"there is no archive or bronze folder to build {target} from")
+    if not sources or target in sources:
+        raise ValueError(f"{target} must be built from other folders, not from {list(sources)}")
     bronze = reduce(DataFrame.unionByName, [read_readings(spark, path) for path in sources])
     silver = silver_table(spark, target)
     silver.overwrite(clean_readings(bronze, key))

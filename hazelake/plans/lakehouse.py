@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazelake.dashboard.positions import positions_table
 from hazelake.functions.air_quality import register_sql_functions
 from hazelake.lake.bronze import bronze_table
 from hazelake.lake.gold import gold_table
@@ -51,6 +52,11 @@ class Lakehouse:
         """The windows under their primary key."""
         return serving_table(self.spark, self.path("serving"))
 
+    @property
+    def positions(self) -> Table:
+        """The last position of each location."""
+        return positions_table(self.spark, self.path("positions"))
+
     @property
     def views(self) -> Views:
         """The serving views."""
@@ -61,7 +67,7 @@ class Lakehouse:
         return BronzeIngest(topic, self.streamed_bronze.path, self.path("checkpoints/bronze"))
 
     def tables(self) -> dict[str, DataFrame]:
-        """The current rows of every table by its name, from the rawest to the most refined."""
+        """The current rows of the layers and views by name, from the rawest to the most refined."""
         return {
             "bronze": self.bronze.read().unionByName(self.streamed_bronze.read()),
             "silver": self.silver.read(),

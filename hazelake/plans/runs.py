@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from hazelake.collectors.publishing import publish
 from hazelake.dashboard.exports import export_dashboard, export_leaderboard
+from hazelake.dashboard.positions import rebuild_positions, update_positions
 from hazelake.dashboard.scope import dashboard_scope
 from hazelake.lake.bronze import BRONZE, as_bronze
 from hazelake.lake.gold import build_gold, update_gold
@@ -57,23 +58,23 @@ def run_serving(lake: Lakehouse, as_of: datetime.date | None = None) -> Publishe
     """Load the serving table from gold, refresh the views from it and export the dashboard."""
     gold = lake.gold.read()
     load_serving_table(gold, lake.serving, lake.path("serving_rejects"))
-    views = refresh_views(lake.serving.read(), lake.path("views"), as_of)
-    return Published(views, export_dashboard(gold, lake.silver.read(), lake.path("exports")))
+    refresh_views(lake.serving.read(), lake.path("views"), as_of)
+    rebuild_positions(lake.positions, lake.silver.read())
+    return _export(lake)
 
 
 def run_update(lake: Lakehouse, topic: Topic, as_of: datetime.date | None = None) -> Published:
     """Carry the messages since the last update through all tables, and export the dashboard.
 
-    The tables end up as after a rebuild, but only the partitions that the messages touch are
-    rewritten. A checkpoint remembers which bronze files are already merged.
+    Tables that were complete, or all empty, end up as after a rebuild, but only the partitions
+    that the messages touch are rewritten. A checkpoint remembers which bronze files are merged.
     """
     lake.ingest(topic).catch_up()
     landed = lake.spark.readStream.schema(BRONZE).parquet(lake.streamed_bronze.path)
     writer = landed.writeStream.foreachBatch(lambda batch, _: _merge_batch(lake, batch))
     start_stream(writer, lake.path("checkpoints/update")).awaitTermination()
     refresh_exceedances(lake.views, as_of)
-    files = export_dashboard(lake.gold.read(), lake.silver.read(), lake.path("exports"))
-    return Published(lake.views, files)
+    return _export(lake)
 
 
 def run_topic_to_leaderboard(lake: Lakehouse, topic: Topic, archive_path: str) -> DataFrame:
@@ -103,3 +104,9 @@ def _merge_batch(lake: Lakehouse, bronze: DataFrame) -> None:
     incremental.upsert_serving_windows(lake.serving, lake.silver, merged)
     incremental.update_daily_view(lake.views.daily, lake.silver, merged)
     incremental.update_latest_view(lake.views.latest, lake.silver, merged)
+    update_positions(lake.positions, lake.silver, merged)
+
+
+def _export(lake: Lakehouse) -> Published:
+    files = export_dashboard(lake.gold.read(), lake.positions.read(), lake.path("exports"))
+    return Published(lake.views, files)

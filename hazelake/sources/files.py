@@ -11,12 +11,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob `pattern`."""
-    file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The size in bytes of the file at `path`; none if it is a folder or missing."""
     file_system, location = _resolve(spark, path)

@@ -47,8 +47,10 @@ class LiveTable:
         """All current rows."""
         return self._overlay(self.base.read(), self._changes(self._used_slots()))
 
-    def lookup(self, wanted: KeyFilter, partitions: Collection | None = None) -> DataFrame:
-        """The current rows of the `wanted` keys, which lie in the given partitions of the base."""
+    def lookup(self, wanted: KeyFilter, near: DataFrame | None = None) -> DataFrame:
+        """The current rows of the `wanted` keys, which lie in the partitions of the rows `near`."""
+        can_skip = near is not None and self.base.exists()
+        partitions = self.base.partitions_of(near) if can_skip else None
         return self._lookup(wanted, partitions, self._used_slots())
 
     def lookup_before(self, batch_id: int, wanted: KeyFilter) -> DataFrame:

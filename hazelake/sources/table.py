@@ -81,13 +81,13 @@ class Table:
 
         The files of other partitions are not even listed.
         """
-        path = self.path
+        paths = [self.path]
         if partitions is not None:
-            path += "/{" + ",".join(sorted(self._folder_names(partitions))) + "}"
-        if not files.any_match(self.spark, path):
+            paths = [f"{self.path}/{name}" for name in sorted(self._stored_folders(partitions))]
+        if not (paths and self.exists()):
             return empty_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(path).select(self.schema.names)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions of this table that `rows` belong in."""
@@ -163,13 +163,14 @@ class Table:
 
     def _vacated_folders(self, staged: DataFrame, partitions: Collection | None) -> set[str]:
         """Replaced partitions that get no rows, which a dynamic overwrite would leave as is."""
-        folders = set(files.child_names(self.spark, self.path, f"{self.partitioning.column}="))
-        if partitions is not None:
-            folders &= self._folder_names(partitions)
-        if folders:
+        if folders := self._stored_folders(partitions):
             folders -= self._folder_names(self.partitions_of(staged))
         return folders
 
+    def _stored_folders(self, partitions: Collection | None) -> set[str]:
+        stored = set(files.child_names(self.spark, self.path, f"{self.partitioning.column}="))
+        return stored if partitions is None else stored & self._folder_names(partitions)
+
     def _folder_names(self, partitions: Collection) -> set[str]:
         values = [_NULL_PARTITION if value is None else value for value in partitions]
         return {f"{self.partitioning.column}={value}" for value in values}
@@ -178,8 +179,11 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks.
+
+        Files are sorted by the key, so that a lookup can skip most of their row groups.
+        """
         column, sql = self.partitioning
         placed = rows.select(self.schema.names).withColumn(column, F.expr(sql))
-        writer = placed.hint("rebalance", column).write.format("parquet")
-        return writer.partitionBy(column).option("path", self.path)
+        arranged = placed.hint("rebalance", column).sortWithinPartitions(column, *self.key)
+        return arranged.write.format("parquet").partitionBy(column).option("path", self.path)

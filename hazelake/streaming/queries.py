@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazelake.lake.bronze import DATED_READING
+from hazelake.lake.bronze import DATED_READING, parse_messages
+from hazelake.schemas import READING
 from hazelake.sources.dataset import read_input
 from hazelake.sources.scratch import scratch_path
 from hazelake.sources.topic import FolderTopic
 from hazelake.streaming import monitoring, readings
 from hazelake.streaming.appends import BronzeIngest, ClosedWindows
 from hazelake.streaming.jobs import StreamJob, UpsertJob
-from hazelake.streaming.replay import replay, replay_outage
+from hazelake.streaming.replay import replay, replay_outage, replay_polls
+
+
+def stream_live_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings in the topic after the collector has followed the polled pages as they land."""
+    sent = replay_polls(read_input(spark, data_dir, "latest_pages"), scratch_path(spark, "polls"))
+    return parse_messages(sent).select(READING.names)
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.collectors.listings import with_country
-from hazelake.dashboard.assets import newest_position
+from hazelake.dashboard.positions import newest_position
 from hazelake.functions.air_quality import category, exceeds, is_pm25, pm25_value
 from hazelake.functions.time import WINDOW_MINUTES, minutes
 from hazelake.lake.bronze import BRONZE
@@ -21,12 +21,7 @@ from hazelake.operators.newest import with_fallback_to_history
 from hazelake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from hazelake.serving.views import DAY_KEY, LOCATION_KEY
 from hazelake.sources.live_table import SLOTS, LiveTable, among
-from hazelake.sources.table import (
-    BY_EVENT_DATE,
-    BY_LOCATION_BUCKET,
-    by_month_of,
-    partition_values,
-)
+from hazelake.sources.table import BY_EVENT_DATE, BY_LOCATION_BUCKET, by_month_of
 from hazelake.sources.topic import Topic
 from hazelake.streaming.jobs import UpsertJob
 
@@ -96,9 +91,7 @@ class LiveGold(DerivedFromSilver):
 
     def revise(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         in_touched = among(with_window_start(arrived), *WINDOW_KEY)
-        readings = self.silver.lookup(
-            lambda rows: in_touched(with_window_start(rows)), partition_values(arrived)
-        )
+        readings = self.silver.lookup(lambda rows: in_touched(with_window_start(rows)), arrived)
         return as_gold(_windows_of(readings)).withColumn("deleted", F.col("samples") == 0)
 
 
@@ -111,7 +104,7 @@ class ExceedanceAlerts(DerivedFromSilver):
 
     def revise(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         touched_days = among(located(arrived), "location_id", "event_date")
-        readings = self.silver.lookup(touched_days, partition_values(arrived))
+        readings = self.silver.lookup(touched_days, arrived)
         threshold = F.when(exceeds("pm25_daily_avg", "EPA"), "EPA").when(
             exceeds("pm25_daily_avg", "WHO"), "WHO"
         )
@@ -135,9 +128,7 @@ class LiveMap(DerivedFromSilver):
         stored = self.cached(self.table.lookup_before(batch_id, among(touched, "location_id")))
         shown = F.explode(F.array_compact(F.array("last_seen", "pm25_at"))).alias("ts_ts")
         candidates = touched.unionByName(stored.select("location_id", shown))
-        readings = self.silver.lookup(
-            among(candidates, *READING_KEY), partition_values(candidates, F.to_date("ts_ts"))
-        )
+        readings = self.silver.lookup(among(candidates, *READING_KEY), _dates(candidates, "ts_ts"))
 
         def from_history(locations: DataFrame) -> DataFrame:
             return _map_rows(self.silver.lookup(among(locations, "location_id")))
@@ -168,7 +159,7 @@ class CountryMeans(DerivedFromSilver):
         in_needed = among(needed_quarters, *_COUNTRY_KEY)
         readings = self.silver.lookup(
             lambda rows: in_needed(self._by_country_quarter(rows)),
-            partition_values(needed_quarters, F.to_date("window_start")),
+            _dates(needed_quarters, "window_start"),
         )
         level = pm25_value()
         quarters = (
@@ -196,6 +187,10 @@ def _silver_of(job: UpsertJob) -> LiveTable:
     return job.live_table("silver", BRONZE, BY_EVENT_DATE, READING_KEY, version=VERSION)
 
 
+def _dates(rows: DataFrame, time: str) -> DataFrame:
+    return rows.select(F.to_date(time).alias("event_date"))
+
+
 def _windows_of(readings: DataFrame) -> DataFrame:
     """PM2.5 windows, with a row of 0 samples where only other pollutants are left."""
     return with_window_start(readings).groupBy(*WINDOW_KEY).agg(*pm25_figures())

@@ -1,4 +1,4 @@
-"""Running a streaming job over a recording of the topic, to rebuild its table or rehearse it."""
+"""Running a streaming job over a recording of its input, to rebuild its table or rehearse it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from hazelake.operators.joins import join_on
 from hazelake.sources.scratch import materialize
 from hazelake.sources.topic import FolderTopic
 from hazelake.streaming.appends import BronzeIngest
+from hazelake.streaming.collector import follow_pages
 from hazelake.streaming.jobs import StreamJob
 
 REPLAY_BATCHES = 3
@@ -28,6 +29,15 @@ def replay(
     return job.read()
 
 
+def replay_polls(pages: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Let recorded pages land period by period, and return the messages that the collector sent."""
+    topic = FolderTopic(pages.sparkSession, f"{folder}/topic")
+    for period in consecutive_parts(pages, F.unix_micros("fetched_at"), batches):
+        period.write.parquet(f"{folder}/pages", mode="append")
+        follow_pages(f"{folder}/pages", topic, f"{folder}/checkpoint").awaitTermination()
+    return topic.read()
+
+
 def replay_outage(messages: DataFrame, folder: str, started_at: str, stopped_at: str) -> DataFrame:
     """What lands in bronze if the ingest starts at the topic's end, goes down and is restarted.
 

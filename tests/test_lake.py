@@ -88,6 +88,11 @@ def test_building_silver_twice_gives_the_same_rows(spark, folder):
     assert rows(table.read(), "message_id", "event_date") == [(2, day(0)), (3, day(1))]
 
 
+def test_silver_is_not_built_over_its_own_source(spark, folder):
+    with pytest.raises(ValueError, match="other folders"):
+        silver.build_silver(spark, [folder], folder)
+
+
 def test_a_merge_rewrites_only_the_dates_it_changes_and_only_once(spark, folder):
     table = silver.silver_table(spark, folder)
     table.overwrite(bronze(spark, reading(0, location=None), reading(DAY, ingested=5)))

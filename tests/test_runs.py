@@ -76,14 +76,16 @@ def test_an_update_equals_a_rebuild_and_spares_untouched_dates(spark, folder, ca
 
     def contents():
         tables = {name: rows(table.drop("loaded_at")) for name, table in lake.tables().items()}
-        return tables, csv_lines(lake.path("exports/exceedance_30d"))
+        files = Path(lake.path("exports")).iterdir()
+        return tables, {file.name: sorted(csv_lines(file)) for file in files}
 
-    archive = [reading(-40 * DAY), reading(0), reading(DAY), reading(DAY, location=2)]
+    archive = [reading(-40 * DAY, location=3), reading(0), reading(DAY), reading(DAY, location=2)]
     make.measurements(spark, *archive).write.parquet(f"{folder}/archive")
     run("rebuild", root=lake.root, archive=f"{folder}/archive", as_of=day(2))
     untouched = data_files(f"{lake.gold.path}/event_date={day(-40)}")
 
     news = [reading(0, 50.0, ingested=1), reading(DAY, location=2, parameter_id=1, ingested=1)]
+    news += [reading(DAY, lat=11.0, ingested=1), reading(-50 * DAY, location=3, lat=12.0)]
     topic.append(make.messages(spark, *news, reading(2 * DAY, location=None), None))
     run("update", root=lake.root, topic=topic.path, as_of=day(2))
     updated = contents()
