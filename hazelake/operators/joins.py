@@ -47,3 +47,19 @@ def salted_join(
     dealt = join_on(right, chunks, keys).withColumn("_chunk", own_chunk).drop("_chunks")
     copied = join_on(left, chunks, keys).withColumn("_chunk", every_chunk).drop("_chunks")
     return join_on(copied, dealt, [*keys, "_chunk"], how, where).drop("_chunk")
+
+
+def hot_key_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], shares: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the `left` rows of known hot keys out to several tasks.
+
+    `shares` has a row for each hot key with the number of `tasks` it needs. Rows are dealt by the
+    partition that they come from, so even exact copies are spread.
+    """
+    tasks = F.coalesce("tasks", F.lit(1))
+    own_share = F.pmod(F.spark_partition_id(), tasks)
+    every_share = F.explode(F.sequence(F.lit(0), tasks - 1))
+    dealt = join_on(left, shares, keys, "left").withColumn("_share", own_share).drop("tasks")
+    copied = join_on(right, shares, keys, "left").withColumn("_share", every_share).drop("tasks")
+    return join_on(dealt, copied, [*keys, "_share"], how).drop("_share")

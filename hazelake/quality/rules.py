@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.lake.silver import READING_KEY, VALUE_RANGE, clean_readings
-from hazelake.operators.joins import join_on
+from hazelake.lake.silver import READING_KEY, VALUE_RANGE, VERSION, is_usable
+from hazelake.operators.joins import hot_key_join
 from hazelake.operators.keys import IntegrityError
 from hazelake.schemas import LONG, MEASUREMENTS, STRING, struct_of
 from hazelake.sources.scratch import materialize
 
 QUARANTINE = struct_of(MEASUREMENTS, reason=STRING, superseded_by=LONG, copies=LONG)
 
+_VERSIONS_PER_TASK = 100_000
+
 
 def rule_failures() -> dict[str, Column]:
     """The quality rules by name, each with the condition under which a bronze row fails it."""
@@ -51,12 +53,11 @@ def quarantine_rejects(bronze: DataFrame, path: str) -> DataFrame:
 
     Raises unless winners and rejects add up to the distinct messages in bronze.
     """
-    winners = materialize(
-        clean_readings(bronze).select(*READING_KEY, F.col("message_id").alias("winner"))
-    )
+    winner = F.max(F.when(is_usable(), F.struct(*VERSION)))["message_id"].alias("winner")
+    winners = materialize(bronze.groupBy(*READING_KEY).agg(winner, F.count("*").alias("versions")))
     _rejects(bronze, winners).write.parquet(path, mode="overwrite", partitionBy="reason")
     stored = bronze.sparkSession.read.schema(QUARANTINE).parquet(path).select(QUARANTINE.names)
-    won, rejected = winners.count(), stored.count()
+    won, rejected = winners.filter("winner IS NOT NULL").count(), stored.count()
     messages = bronze.select("message_id").distinct().count()
     if won + rejected != messages:
         raise IntegrityError(f"{won} winners and {rejected} rejects, but {messages} messages")
@@ -73,8 +74,10 @@ def _rejects(bronze: DataFrame, winners: DataFrame) -> DataFrame:
         .when(F.col("message_id") != F.col("winner"), "superseded")
     )
     superseded_by = F.when(F.col("reason") == "superseded", F.col("winner"))
+    tasks = F.ceil(F.col("versions") / _VERSIONS_PER_TASK).alias("tasks")
+    shares = materialize(winners.select(*READING_KEY, tasks).filter("tasks > 1"))
     return (
-        join_on(bronze, winners, READING_KEY, "left")
+        hot_key_join(bronze, winners, READING_KEY, shares, "left")
         .withColumn("reason", reason)
         .filter("reason IS NOT NULL")
         .groupBy(*MEASUREMENTS.names, "reason", superseded_by.alias("superseded_by"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazelake.operators.batches import consecutive_parts
 from hazelake.operators.graphs import reachable, with_components
-from hazelake.operators.joins import salted_join
+from hazelake.operators.joins import hot_key_join, salted_join
 from hazelake.operators.keys import IntegrityError, check_key
 from hazelake.operators.ordered import (
     SLICE,
@@ -109,6 +109,14 @@ def test_a_salted_join_finds_every_partner_once(spark):
     assert rows(joined) == in_order((k, a, b) for k, a in left for other, b in right if k == other)
 
 
+def test_a_hot_key_join_keeps_each_row_once(spark, series, groups):
+    names = {None: "none", 2: "hot", 3: "cold"}
+    lookup = frame(spark, "key long, name string", names.items())
+    shares = frame(spark, "key long, tasks long", [(2, 3), (None, 2)])
+    joined = hot_key_join(series, lookup, ["key"], shares, "left")
+    assert rows(joined) == [(*row, names.get(key)) for key in groups for row in groups[key]]
+
+
 def smallest_connected(nodes, edges) -> dict:
     groups = {node: {node} for node in nodes}
     for a, b in edges:
