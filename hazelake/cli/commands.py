@@ -17,7 +17,7 @@ from hazelake.functions.air_quality import PM25
 from hazelake.functions.time import WINDOW_MINUTES
 from hazelake.lake.bronze import bronze_table
 from hazelake.lake.compaction import compact_bronze
-from hazelake.lake.gold import build_gold, read_windows
+from hazelake.lake.gold import build_gold, build_plain_gold, read_windows
 from hazelake.lake.silver import READING_KEY, SENSOR_READING_KEY, build_silver, read_readings
 from hazelake.plans import runs
 from hazelake.plans.lakehouse import Lakehouse
@@ -96,7 +96,8 @@ def average(
     all_pollutants: bool = False,
 ) -> None:
     """Rebuild gold, the window averages, from silver."""
-    build_gold(read_readings(spark, silver), gold, window_minutes, pm25_only=not all_pollutants)
+    build = build_plain_gold if all_pollutants else build_gold
+    build(read_readings(spark, silver), gold, window_minutes)
 
 
 def load(

@@ -43,7 +43,8 @@ def cursor_chains(history_pages: DataFrame) -> DataFrame:
 
 def _linked_pages(history_pages: DataFrame) -> DataFrame:
     """Each usable page as a `node`, with its `jump` to the next or the chain's `ending`."""
-    next_cursor = F.nullif(F.regexp_extract("next_link", _CURSOR_PARAMETER, 1), F.lit(""))
+    parameter = F.nullif(F.regexp_extract("next_link", _CURSOR_PARAMETER, 1), F.lit(""))
+    next_cursor = F.coalesce(F.try_url_decode(parameter), parameter)
     goes_on = (F.col("records") > 0) & (F.col("next_link") != "")
     pages = materialize(
         last_fetched(history_pages).select(

@@ -1,13 +1,17 @@
 """The collectors and their reports, run on a dataset folder."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.collectors import feeds, history, listings
 from hazelake.collectors.cursors import cursor_chains
+from hazelake.collectors.gaps import missing_periods
 from hazelake.collectors.listings import BoundingBox, Selection
 from hazelake.collectors.live import live_readings
 from hazelake.collectors.publishing import publish
+from hazelake.lake.inputs import archive_bronze
 from hazelake.sources.dataset import read_input, read_inputs
 from hazelake.sources.scratch import scratch_path
 from hazelake.sources.topic import FolderTopic
@@ -40,6 +44,17 @@ def backfill_target_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.backfill_plan(*read_inputs(spark, data_dir, "api_sensors", "api_locations"))
 
 
+def backfill_gap_plan(
+    spark: SparkSession,
+    data_dir: str,
+    first: datetime.date = datetime.date(2024, 9, 1),
+    last: datetime.date = datetime.date(2025, 8, 31),
+) -> DataFrame:
+    """The date ranges to request for each PM2.5 sensor, because the archive has nothing in them."""
+    tables = read_inputs(spark, data_dir, "api_sensors", "api_locations")
+    return missing_periods(archive_bronze(spark, data_dir), *tables, first, last)
+
+
 def locations_in_area(
     spark: SparkSession,
     data_dir: str,

@@ -95,21 +95,22 @@ def located(rows: DataFrame) -> DataFrame:
     return rows.filter("location_id IS NOT NULL")
 
 
-def build_gold(
-    silver: DataFrame, target: str, window_minutes: int = WINDOW_MINUTES, pm25_only: bool = True
-) -> Table:
-    """Replace the gold table at `target` with the windows of `silver`.
-
-    Silver may come from another writer, so its checks are applied once more and its time may be
-    given by `ts` alone. Without `pm25_only`, all pollutants are averaged together.
-    """
-    timed = silver if "ts_ts" in silver.columns else as_bronze(silver)
-    windows = pm25_windows if pm25_only else plain_windows
+def build_gold(silver: DataFrame, target: str, window_minutes: int = WINDOW_MINUTES) -> Table:
+    """Replace the gold table at `target` with the PM2.5 windows of `silver`."""
     gold = gold_table(silver.sparkSession, target)
-    gold.overwrite(windows(usable_readings(timed), window_minutes))
+    gold.overwrite(pm25_windows(_rechecked(silver), window_minutes))
     return gold
 
 
+def build_plain_gold(
+    silver: DataFrame, target: str, window_minutes: int = WINDOW_MINUTES
+) -> DataFrame:
+    """Replace the unpartitioned folder `target` with windows over all pollutants, and read it."""
+    windows = plain_windows(_rechecked(silver), window_minutes).drop("event_date")
+    windows.write.parquet(target, mode="overwrite")
+    return silver.sparkSession.read.schema(windows.schema).parquet(target)
+
+
 def update_gold(
     gold: Table, silver: Table, merged: DataFrame, window_minutes: int = WINDOW_MINUTES
 ) -> None:
@@ -123,6 +124,12 @@ def update_gold(
         gold.replace(pm25_windows(silver.read(dates), window_minutes), dates)
 
 
+def _rechecked(silver: DataFrame) -> DataFrame:
+    """Silver may come from another writer, with faulty rows or with its time as text alone."""
+    configure(silver.sparkSession)
+    return usable_readings(silver if "ts_ts" in silver.columns else as_bronze(silver))
+
+
 def _check_length(window_minutes: int) -> None:
     if window_minutes < 1:
         raise ValueError(f"a window lasts at least one minute, not {window_minutes}")

@@ -47,9 +47,7 @@ def readings_range_scan(
 
 def gold_simple_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain gold table: 15-minute averages over the readings of all pollutants."""
-    target = scratch_path(spark, "gold")
-    table = gold.build_gold(archive_silver(spark, data_dir), target, pm25_only=False)
-    return table.read().drop("event_date")
+    return gold.build_plain_gold(archive_silver(spark, data_dir), scratch_path(spark, "gold"))
 
 
 def gold_pm25_windows(spark: SparkSession, data_dir: str) -> DataFrame:

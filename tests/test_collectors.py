@@ -5,6 +5,7 @@ import json
 from hazelake.collectors import listings
 from hazelake.collectors.cursors import cursor_chains
 from hazelake.collectors.feeds import feed_overlap, fetch_audit
+from hazelake.collectors.gaps import missing_periods
 from hazelake.collectors.history import backfill_progress, history_readings
 from hazelake.collectors.listings import BoundingBox, Selection
 from hazelake.collectors.live import live_readings
@@ -13,6 +14,8 @@ from hazelake.sources.topic import FolderTopic
 from tests.builders import (
     DAY,
     at,
+    bronze,
+    day,
     history_pages,
     history_record,
     latest_pages,
@@ -144,6 +147,18 @@ def test_the_plan_keeps_the_smallest_ids_and_counts_the_rest(spark):
     ]
 
 
+def test_gaps_reach_the_ends_of_the_range_and_cover_silent_sensors(spark):
+    heard = [reading(number * DAY) for number in (-5, 1, 2, 2, 6, 9)]
+    archive = bronze(spark, *heard, reading(4 * DAY, value=None), reading(sensor_id=None))
+    listed = sensors(spark, {"id": 1}, {"id": 2}), locations(spark, {"id": 1})
+    assert rows(missing_periods(archive, *listed, day(0), day(9))) == [
+        (1, day(0), day(0), 1),
+        (1, day(3), day(5), 3),
+        (1, day(7), day(8), 2),
+        (2, day(0), day(9), 10),
+    ]
+
+
 def test_a_bounding_box_includes_its_edges_and_may_span_the_180th_meridian(spark):
     longitudes = [170.0, -170.0, 0.0, None]
     listed = [{"id": n, "coordinates": position(5, lon)} for n, lon in enumerate(longitudes)]
@@ -170,6 +185,7 @@ def test_chains_are_complete_broken_or_loop(spark):
         step(4, None, "limit=9"),
         page(sensor_id=5, http_status=429),
         page(sensor_id=6, link="https://api.invalid/history?cursor=a"),
+        *[step(7, None, "cursor=a%3D"), step(7, "a=", None)],
     ]
     assert rows(cursor_chains(history_pages(spark, *pages))) == [
         (1, "complete", 2, 2, None, 1),
@@ -178,4 +194,5 @@ def test_chains_are_complete_broken_or_loop(spark):
         (4, "loop", 1, 1, None, 0),
         (5, "broken", 0, 0, None, 0),
         (6, "complete", 1, 0, None, 0),
+        (7, "complete", 2, 2, None, 0),
     ]
