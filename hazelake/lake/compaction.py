@@ -1,5 +1,6 @@
 """Compaction of the small files that repeated appends leave in bronze."""
 
+import dataclasses
 import logging
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,11 @@ from hazelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 8 * 2**20
+TARGET_FILE_BYTES = 64 * 2**20
 
 
-def compact_bronze(bronze: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Rewrite the dates whose files are small on average, and report what each date then holds.
+def compact_bronze(bronze: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the dates that fit into fewer files, and report what each date then holds.
 
     The old files give way only after the new copy is shown to hold as many rows for every date.
     After a stop, the next run first finishes what the last one had begun.
@@ -27,17 +28,9 @@ def compact_bronze(bronze: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> D
     if files.exists(bronze.spark, f"{bronze.path}/_spark_metadata"):
         raise ValueError(f"{bronze.path} belongs to a stream, whose file log must stay valid")
     bronze.recover()
-    before = materialize(_file_statistics(bronze))
-    fragmented = before.filter(F.col("files_before") > F.ceil(F.col("bytes") / small_file_bytes))
-    rows_by_date = dict(fragmented.select("event_date", "rows").collect())
-
-    def check_row_counts(staged: DataFrame) -> None:
-        if dict(staged.groupBy("event_date").count().collect()) != rows_by_date:
-            raise IntegrityError(f"compacting {bronze.path} would change its row counts")
-
-    if dates := list(rows_by_date):
-        bronze.replace(bronze.read(dates), dates, check_row_counts)
-    log.info("compacted %d dates of %s", len(dates), bronze.path)
+    needed = F.ceil(F.col("bytes") / target_file_bytes)
+    before = materialize(_file_statistics(bronze).withColumn("files_needed", needed))
+    _rewrite(bronze, before.filter("files_needed < files_before"))
     return join_on(_contents(bronze), before, ["event_date"]).select(
         "event_date",
         "row_count",
@@ -49,6 +42,25 @@ def compact_bronze(bronze: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> D
     )
 
 
+def _rewrite(bronze: Table, fragmented: DataFrame) -> None:
+    rows_by_date = dict(fragmented.select("event_date", "rows").collect())
+
+    def check_row_counts(staged: DataFrame) -> None:
+        if dict(staged.groupBy("event_date").count().collect()) != rows_by_date:
+            raise IntegrityError(f"compacting {bronze.path} would change its row counts")
+
+    def into_needed_files(rows: DataFrame) -> DataFrame:
+        sourced = rows.withColumn("source_part", F.spark_partition_id())
+        planned = join_on(sourced, fragmented, ["event_date"])
+        file_no = F.pmod("source_part", "files_needed")
+        return planned.repartition("event_date", file_no).select(rows.columns)
+
+    if dates := list(rows_by_date):
+        compacting = dataclasses.replace(bronze, distribute=into_needed_files)
+        compacting.replace(bronze.read(dates), dates, check_row_counts)
+    log.info("compacted %d dates of %s", len(dates), bronze.path)
+
+
 def _file_statistics(bronze: Table) -> DataFrame:
     rows = bronze.read().select("event_date", "_metadata.file_name", "_metadata.file_size")
     per_file = rows.groupBy(rows.columns).agg(F.count("*").alias("rows"))

@@ -60,6 +60,7 @@ class Table:
     """A partitioned Parquet folder with a declared schema.
 
     `replace` checks that the `key` is unique and that it and the `required` columns are non-null.
+    `distribute` may take over dealing the rows out to the tasks that write them.
     """
 
     spark: SparkSession
@@ -68,6 +69,7 @@ class Table:
     partitioning: Partitioning = BY_EVENT_DATE
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    distribute: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -185,5 +187,6 @@ class Table:
         """
         column, sql = self.partitioning
         placed = rows.select(self.schema.names).withColumn(column, F.expr(sql))
-        arranged = placed.hint("rebalance", column).sortWithinPartitions(column, *self.key)
-        return arranged.write.format("parquet").partitionBy(column).option("path", self.path)
+        dealt = self.distribute(placed) if self.distribute else placed.hint("rebalance", column)
+        writer = dealt.sortWithinPartitions(column, *self.key).write.format("parquet")
+        return writer.partitionBy(column).option("path", self.path)

@@ -93,7 +93,8 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
-        self._create()
+        if not files.exists(configure(self.spark), self.path):
+            return empty_rows(self.spark, TOPIC_MESSAGES)
         messages = self.spark.read.schema(TOPIC_MESSAGES).parquet(self.path)
         return messages.select(TOPIC_MESSAGES.names)
 

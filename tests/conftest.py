@@ -51,14 +51,21 @@ def folder(tmp_path):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Keep even a few rows spread over several tasks, and join them without a broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+def setting(spark):
+    """A function that changes a session setting until the end of the test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_on_a_cluster(setting):
+    """Keep even a few rows spread over several tasks, and join them without a broadcast."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -165,6 +165,11 @@ def test_compaction_keeps_every_row_in_fewer_files(fragmented):
     assert rows(fragmented.read()) == before
 
 
+def test_compaction_is_not_undone_by_adaptive_splitting(fragmented, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10")
+    assert values(compact_bronze(fragmented), "files_after") == [1, 1, 1]
+
+
 def test_compaction_that_was_stopped_loses_and_repeats_nothing(fragmented):
     before = rows(fragmented.read())
     with mock.patch.object(Table, "_publish", side_effect=OSError), pytest.raises(OSError):
