@@ -15,6 +15,8 @@ from hazelake.serving.views import daily_means
 TOP_LOCATIONS = 12
 SNAPSHOT_ROWS = 5000
 
+_RANKING_STEP = 1e-9
+
 
 def timeseries(windows: DataFrame) -> DataFrame:
     """Windows with their air-quality category and the calendar columns of their start."""
@@ -72,9 +74,19 @@ def leaderboard(scope: Scope) -> DataFrame:
     )
 
 
+def highest_first() -> list[Column]:
+    """The order by mean level, in which the smaller id wins a tie.
+
+    Equal means differ in their last digits by the order in which tasks happened to add them up.
+    Comparing them in tiny steps gives the same ranking on every run. The steps are shifted by an
+    irrational amount, because a mean of decimals can lie exactly on the edge of a plain rounding.
+    """
+    return [F.floor(F.col("avg_pm25") / _RANKING_STEP + F.pi()).desc(), F.asc("location_id")]
+
+
 def worst_first() -> list[Column]:
     """The order of the leaderboard."""
-    return [F.desc("who_exceed_days"), F.desc("avg_pm25"), F.asc("location_id")]
+    return [F.desc("who_exceed_days"), *highest_first()]
 
 
 def with_places(board: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def export_dashboard(gold: DataFrame, silver: DataFrame, folder: str) -> dict[st
 
 
 def export_snapshot(gold: DataFrame, folder: str, rows: int = assets.SNAPSHOT_ROWS) -> Snapshot:
-    """Write `snapshot`: the newest windows of stored gold, oldest first."""
+    """Write `snapshot`: one file with the newest `rows` windows of stored gold, oldest first."""
     windows = materialize(assets.newest_snapshot(gold, rows))
     in_order = windows.coalesce(1).sortWithinPartitions("row_no").drop("row_no")
     written = write_csv(in_order, f"{folder}/snapshot")

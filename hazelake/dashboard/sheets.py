@@ -9,13 +9,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazelake.dashboard.assets import leaderboard
+from hazelake.dashboard.assets import highest_first, leaderboard
 from hazelake.dashboard.scope import Scope
 from hazelake.functions.air_quality import DAILY_LIMITS, each_threshold, exceed_days_column
 from hazelake.functions.time import week_start, weekday_name
 from hazelake.operators.joins import salted_join
 from hazelake.operators.ordered import quantile, rank_values
-from hazelake.operators.ranking import Order, top_per_key, top_rows
+from hazelake.operators.ranking import top_per_key, top_rows
 
 ROLLING_POINTS = 8
 MAX_ROLLING_POINTS = 32
@@ -104,7 +104,7 @@ def most_polluted(
 
     `sheet_row` is the sheet's row order, which is by descending location id.
     """
-    top = top_rows(_polluted(board), _highest_first(), n, "sheet_row", [F.desc("location_id")])
+    top = top_rows(_polluted(board), highest_first(), n, "sheet_row", [F.desc("location_id")])
     days = [F.col(exceed_days_column(name)).alias(name) for name in thresholds]
     long = top.unpivot(["location_id", "avg_pm25", "sheet_row"], days, "threshold", "exceed_days")
     return long.select("threshold", "location_id", "avg_pm25", "exceed_days", "sheet_row")
@@ -112,7 +112,7 @@ def most_polluted(
 
 def most_polluted_by(board: DataFrame, by: Sequence[str], n: int = SHEET_LOCATIONS) -> DataFrame:
     """The `n` locations with the highest mean in each group, numbered by `place`."""
-    top = top_per_key(_polluted(board), by, _highest_first(), n, "place")
+    top = top_per_key(_polluted(board), by, highest_first(), n, "place")
     return top.select(*by, "location_id", "place", "avg_pm25", "who_exceed_days")
 
 
@@ -135,7 +135,3 @@ def kpis(scope: Scope, silver: DataFrame) -> DataFrame:
 
 def _polluted(board: DataFrame) -> DataFrame:
     return board.filter("avg_pm25 > 0")
-
-
-def _highest_first() -> Order:
-    return [F.desc("avg_pm25"), "location_id"]

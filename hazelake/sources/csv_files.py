@@ -39,7 +39,8 @@ def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataF
     """Read export files of any column layout, binding each file's columns by its own header.
 
     A column that a file lacks and a cell that does not fit its type are null. Every layout must
-    have the schema's first column, as its name is what marks a line as a header.
+    have the schema's first column, as its name is what marks a line as a header. The headers are
+    found by a Spark job, from which only the file names of each layout come back.
     """
     marker = schema.names[0]
     lines = configure(spark).read.text(paths).filter(F.col("value").contains(marker))

@@ -2,7 +2,8 @@
 
 A query's statement is the file `sql/<name>.sql` beside its `queries.py`. It expects the input
 tables as views under their own names, and may use the tables that `inputs.sql` and `layers.sql`
-define. `{instant:ts}` and `{category:pm25}` stand for the expressions in the files of those names.
+define. `{instant:ts}`, `{category:pm25}` and `{ranked:mean}` stand for the expressions in the files
+of those names.
 """
 
 import re
