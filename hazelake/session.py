@@ -35,15 +35,20 @@ def configure(spark: SparkSession) -> SparkSession:
     setting that is always enforced. All readers in `hazelake.sources` call this.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in (_DEFAULTS | _single_machine_defaults(spark)).items():
+    set_defaults(spark, _DEFAULTS | _single_machine_defaults(spark))
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the `settings` that the session's owner left unset."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:

@@ -7,18 +7,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hazelake.sources.dataset import TABLES, input_path
-
 
 def open_dataset(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table that the dataset has."""
     database = duckdb.connect(config={"threads": 4})
     database.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(input_path(data_dir, name))
-        if path.exists():
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 

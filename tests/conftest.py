@@ -35,8 +35,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return f"{os.environ['TEST_DATA_DIR']}/{request.config.getoption('dataset', 'sf0.001')}"
+def datasets():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, datasets):
+    return f"{datasets}/{request.config.getoption('dataset', 'sf0.001')}"
 
 
 @pytest.fixture(scope="session")
