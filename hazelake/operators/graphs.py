@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.operators.joins import join_on
-from hazelake.sources.scratch import materialize
+from hazelake.sources.scratch import LatestPass
 
 
 def with_components(
@@ -23,9 +23,10 @@ def with_components(
     (2014). No step gathers the neighbours of a node in one place or adds to the edges.
     """
     ends = [F.greatest("a", "b").alias("_high"), F.least("a", "b").alias("_low")]
-    links = materialize(edges.filter(F.col("a") != F.col("b")).select(*scope, *ends).distinct())
+    store = LatestPass()
+    links = store.materialize(edges.filter("a != b").select(*scope, *ends).distinct())
     while not _are_stars(links, scope):
-        links = materialize(_small_star(_large_star(links, scope), scope))
+        links = store.materialize(_small_star(_large_star(links, scope), scope))
     centres = links.withColumnRenamed("_high", node)
     labelled = join_on(nodes, centres, [*scope, node], "left")
     return labelled.withColumn(name, F.coalesce("_low", node)).drop("_low")
@@ -39,8 +40,9 @@ def reachable(nodes: DataFrame) -> DataFrame:
     doubles the length of every jump, until a pass marks nothing new.
     """
     state = nodes.select("node", "jump", "reached", F.col("reached").alias("fresh"))
+    store = LatestPass()
     while not state.filter("fresh").isEmpty():
-        state = materialize(_follow_and_double(state))
+        state = store.materialize(_follow_and_double(state))
     return state.filter("reached").select("node")
 
 

@@ -25,10 +25,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and lets several steps share one computation. Unlike a checkpoint,
     Parquet still prunes columns and tells the planner its true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class LatestPass:
+    """Storage for the state of a loop. Each stored pass frees the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: files.OwnFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like the function `materialize`, but the previous result can no longer be read."""
+        spark = rows.sparkSession
+        folder = files.OwnFolder(spark, _own_folder(spark, _shared_folder(spark)), "pass-")
+        stored = _store(rows, f"{folder.path}/rows")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
