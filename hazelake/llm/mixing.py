@@ -63,11 +63,12 @@ class Mixture:
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None):
-        self._docs, self._recipe = docs, recipe
+        self._recipe = recipe
         count = F.greatest((word_tokens() if tokens is None else tokens).cast("long"), F.lit(1))
         origin = F.struct(F.col("source").cast("string").alias("source"))
-        self._columns = [identity(), origin.alias("origin"), count.alias("n_tokens")]
-        self._counted = materialize(with_salt(docs.select(*self._columns), "identity"))
+        columns = identity(), origin.alias("origin"), count.alias("n_tokens"), whole_row()
+        self._rows = with_salt(docs.select(*columns), "identity")
+        self._counted = materialize(self._rows.drop("row"))
         sizes = materialize(summarise(self._counted, ["origin"], F.sum("n_tokens").alias("size")))
         self._sources = materialize(_weigh(sizes, recipe))
         self._schedule = materialize(self._permute_blocks())
@@ -96,8 +97,7 @@ class Mixture:
 
     def documents(self) -> DataFrame:
         """The rows of the corpus with all their columns, each as often as it is drawn."""
-        rows = with_salt(self._docs.select(*self._columns, whole_row()), "identity")
-        return self._realise(rows).select("row.*")
+        return self._realise(self._rows).select("row.*")
 
     def _into_blocks(self, rows: DataFrame) -> DataFrame:
         blocks = F.ceil(F.col("size") / self._recipe.block_tokens)
