@@ -43,7 +43,8 @@ def drop_repeated_lines(
     extensions = _extend(hashed.join(anchors, "identity"), window_lines, window_chars)
     runs = materialize(_chain(_later_ones(extensions)))
     texts = docs.select(identity(), F.col("text").cast("string"))
-    return _delete(texts.join(runs, "identity", "left"))
+    # The runs grow with the corpus, so they are never broadcast. Hashing spares sorting the texts.
+    return _delete(texts.join(runs.hint("shuffle_hash"), "identity", "left"))
 
 
 def _line_hashes() -> Column:
