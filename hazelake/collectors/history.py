@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazelake.collectors.listings import Selection, select_locations, select_sensors
 from hazelake.collectors.pages import last_fetched, page_records
 from hazelake.collectors.publishing import COLLECTED_COLUMNS, FEED_NAME
-from hazelake.functions.parsing import once, text_only
+from hazelake.functions.parsing import finite, once, text_only
 from hazelake.functions.time import iso_text, parse_instant
 from hazelake.operators.ordered import running_total
 from hazelake.schemas import DOUBLE, INT, VARIANT, struct_of
@@ -58,7 +58,7 @@ def history_readings(
     fields = {
         "source": F.lit(source),
         "parameter_id": F.col("record.parameters_id"),
-        "value": F.col("record.value"),
+        "value": finite("record.value"),
     }
     return (
         history_records(pages.withColumn("ingested_at", iso_text("fetched_at")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazelake.collectors.pages import page_records, usable_pages
 from hazelake.collectors.publishing import COLLECTED_COLUMNS, FEED_NAME
-from hazelake.functions.parsing import text_only
+from hazelake.functions.parsing import finite, text_only
 from hazelake.functions.time import iso_text
 from hazelake.schemas import COORDINATES, DOUBLE, LONG, VARIANT, struct_of
 
@@ -28,9 +28,9 @@ def live_readings(latest_pages: DataFrame, source: str = FEED_NAME) -> DataFrame
         "source": F.lit(source),
         "sensor_id": F.col("record.sensorsId"),
         "location_id": F.col("record.locationsId"),
-        "value": F.col("record.value"),
-        "lat": F.col("record.coordinates.latitude"),
-        "lon": F.col("record.coordinates.longitude"),
+        "value": finite("record.value"),
+        "lat": finite("record.coordinates.latitude"),
+        "lon": finite("record.coordinates.longitude"),
         "ts": text_only(F.col("record.datetime.utc")),
     }
     pages = usable_pages(latest_pages, LIVE_RECORD)

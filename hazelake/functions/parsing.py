@@ -1,5 +1,7 @@
 """Strict JSON parsing that never fails a job."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -37,15 +39,23 @@ def with_json(rows: DataFrame, name: str, text: Column | str, schema: DataType)
 
     A missing or mistyped field is null and leaves the other fields intact. `from_json` alone
     cannot tell `{}` from broken text and overlooks whatever follows the closing brace. Nesting
-    the text in an envelope, whose last field is reached only after one whole value, settles
-    both in a single parse.
+    the text in an envelope, whose last field is reached only after a whole value, settles the
+    first. A text could still close or continue that envelope itself, but none can do so and also
+    be the only element of a list, which a pass over its tokens checks without building values.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+    envelope = F.when(is_one_value, wrapped)
     parsed = json_fields(envelope, struct_of(content=schema, complete=BOOLEAN))
     content = F.when(F.col(name)["complete"], F.col(name)["content"])
     return rows.withColumn(name, once(parsed)).withColumn(name, content)
 
 
+def finite(number: str) -> Column:
+    """Null for a JSON number too large for a double, which the parser turns into an infinity."""
+    return F.when(F.abs(number) < math.inf, F.col(number))
+
+
 def json_type(variant: Column) -> Column:
     """`string`, `number`, `boolean`, `null`, `array` or `object`, by the value as it was sent."""
     kind = F.coalesce(F.substring_index(F.schema_of_variant(variant), "<", 1), F.lit("VOID"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.functions.parsing import once, with_json
+from hazelake.functions.parsing import finite, once, with_json
 from hazelake.functions.time import parse_instant
 from hazelake.schemas import DATE, INT, MEASUREMENTS, READING, TIMESTAMP, struct_of
 from hazelake.sources.table import Table
@@ -52,4 +52,5 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     parsed = with_json(messages, "reading", "payload", READING)
     readable = F.isnotnull("reading").alias("readable")
-    return as_bronze(parsed.select("message_id", "reading.*", *TOPIC_POSITION.names, readable))
+    fields = parsed.select("message_id", "reading.*", *TOPIC_POSITION.names, readable)
+    return as_bronze(fields.withColumns({name: finite(name) for name in ("value", "lat", "lon")}))

@@ -2,8 +2,8 @@
 
 A query's statement is the file `sql/<name>.sql` beside its `queries.py`. It expects the input
 tables as views under their own names, and may use the tables that `inputs.sql` and `layers.sql`
-define. `{instant:ts}`, `{category:pm25}` and `{ranked:mean}` stand for the expressions in the files
-of those names.
+define. `{instant:ts}`, `{number:json}`, `{category:pm25}` and `{ranked:mean}` stand for the
+expressions in the files of those names.
 """
 
 import re
@@ -12,6 +12,7 @@ from importlib.resources import files
 
 # The prefixes under which `layers.sql` is defined: for the archive, the topic, and both together.
 _FEEDS = ("", "topic_", "combined_")
+_EXPRESSION = re.compile(r"\{(\w+):(\w[^{}]*)\}")
 
 
 def specification(query: Callable) -> str | None:
@@ -26,7 +27,7 @@ def with_shared_tables(statement: str) -> str:
     layers = [_shared("layers").replace("{feed}", feed) for feed in _FEEDS]
     definitions = ",\n".join([_shared("inputs"), *layers])
     text = f"WITH {definitions}\nSELECT * FROM (\n{statement})"
-    return re.sub(r"\{(\w+):(\w+)\}", lambda use: _shared(use[1]).replace("{column}", use[2]), text)
+    return _EXPRESSION.sub(lambda use: _shared(use[1]).replace("{column}", use[2]), text)
 
 
 def _shared(name: str) -> str:

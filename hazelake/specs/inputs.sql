@@ -17,9 +17,9 @@ topic_raw AS (
         try_cast((doc -> 'parameter_id')::VARCHAR AS INTEGER) AS parameter_id,
         try_cast((doc -> 'sensor_id')::VARCHAR AS BIGINT) AS sensor_id,
         try_cast((doc -> 'location_id')::VARCHAR AS BIGINT) AS location_id,
-        try_cast((doc -> 'value')::VARCHAR AS DOUBLE) AS value,
-        try_cast((doc -> 'lat')::VARCHAR AS DOUBLE) AS lat,
-        try_cast((doc -> 'lon')::VARCHAR AS DOUBLE) AS lon,
+        {number:doc -> 'value'} AS value,
+        {number:doc -> 'lat'} AS lat,
+        {number:doc -> 'lon'} AS lon,
         doc ->> 'ts' AS ts,
         doc ->> 'ingested_at' AS ingested_at,
         true AS from_topic
@@ -69,9 +69,9 @@ live_records AS (
         parameter_id,
         try_cast((element -> 'sensorsId')::VARCHAR AS BIGINT) AS sensor_id,
         try_cast((element -> 'locationsId')::VARCHAR AS BIGINT) AS location_id,
-        try_cast((element -> 'value')::VARCHAR AS DOUBLE) AS value,
-        try_cast((element -> '$.coordinates.latitude')::VARCHAR AS DOUBLE) AS lat,
-        try_cast((element -> '$.coordinates.longitude')::VARCHAR AS DOUBLE) AS lon,
+        {number:element -> 'value'} AS value,
+        {number:element -> '$.coordinates.latitude'} AS lat,
+        {number:element -> '$.coordinates.longitude'} AS lon,
         element ->> '$.datetime.utc' AS ts,
         ingested_at
     FROM page_elements
@@ -81,7 +81,7 @@ history_texts AS (
     SELECT
         * EXCLUDE (feed, parameter_id, element),
         try_cast((element -> 'parameters_id')::VARCHAR AS INTEGER) AS parameter_id,
-        try_cast((element -> 'value')::VARCHAR AS DOUBLE) AS value,
+        {number:element -> 'value'} AS value,
         coalesce(
             nullif(element ->> '$.datetime.utc', ''),
             nullif(element ->> '$.datetime.local', ''),

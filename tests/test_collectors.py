@@ -196,3 +196,17 @@ def test_chains_are_complete_broken_or_loop(spark):
         (6, "complete", 1, 0, None, 0),
         (7, "complete", 2, 2, None, 0),
     ]
+
+
+def test_a_body_with_more_after_its_object_is_broken(spark):
+    sound = page(live_record())["body"]
+    endings = [',"x":1', ',"complete":true} junk', f',"content":{sound}']
+    polled = latest_pages(spark, *[page(body=sound + ending) for ending in endings])
+    assert rows(live_readings(polled)) == []
+    assert values(fetch_audit(polled, history_pages(spark)), "outcome") == ["broken"]
+
+
+def test_numbers_too_large_for_a_double_count_as_missing(spark):
+    records = live_record(value=7.5), live_record(coordinates=position(7.5, 1))
+    polled = latest_pages(spark, page(body=page(*records)["body"].replace("7.5", "1e999")))
+    assert rows(live_readings(polled), "value", "lat") == [(None, 10.0)]
