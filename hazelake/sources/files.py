@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -12,18 +13,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at `path`; none if it is a folder or missing."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
-
 def child_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in `folder` that start with `prefix`; none if the folder is missing."""
     file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
     return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or [])
 
 
+def matching(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """The paths that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return [PurePosixPath(status.getPath().toString()) for status in found]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _resolve(spark, path)
@@ -31,12 +33,21 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; it is an error if there is one already."""
+    """Make `content` the contents of a small file."""
     file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location)) as stream:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The contents of a small file; none if it is missing."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with the scheme of its file system."""
     file_system, location = _resolve(spark, path)
