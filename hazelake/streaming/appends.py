@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazelake.functions.air_quality import is_pm25
-from hazelake.functions.time import WINDOW_MINUTES, minutes
+from hazelake.functions.time import WINDOW_MINUTES, floor_time
 from hazelake.lake.bronze import bronze_table
 from hazelake.lake.gold import as_gold, gold_table, window_figures
-from hazelake.lake.silver import READING_KEY, VERSION, usable_readings
+from hazelake.lake.silver import VERSION, usable_readings
 from hazelake.sources.table import Table
 from hazelake.sources.topic import Topic
 from hazelake.streaming.jobs import StreamJob
 
 ALLOWED_LATENESS_MINUTES = 180
-MAX_CLOCK_LEAD_MINUTES = 60
 
 
 class BronzeIngest(StreamJob):
@@ -36,10 +35,10 @@ class BronzeIngest(StreamJob):
 class ClosedWindows(StreamJob):
     """Appends each 15-minute PM2.5 window to the gold table at `path` once it is final.
 
-    A window closes when a reading is seen that is `lateness_minutes` newer than its end. Until
-    then corrections replace earlier values as in silver; readings further behind the newest one
-    are dropped, and state is kept only for that span. A reading stamped well after the topic took
-    it is dropped too, because one fast clock would otherwise close every location's windows early.
+    A window closes once both the newest reading and the topic's own clock are `lateness_minutes`
+    past its end, so a sensor whose clock runs fast closes nothing early. Until then it takes every
+    reading, and corrections replace earlier values as in silver. Readings for a closed window are
+    dropped, and state is kept only for the open ones.
     """
 
     def __init__(
@@ -54,18 +53,22 @@ class ClosedWindows(StreamJob):
         self.lateness_minutes = lateness_minutes
 
     def writer(self, bronze: DataFrame) -> DataStreamWriter:
-        on_time = F.col("ts_ts") <= F.col("appended_at") + minutes(MAX_CLOCK_LEAD_MINUTES)
+        # Spark goes by the smaller of two watermarks. Ticks have no pollutant and reach no window.
+        lateness = f"{self.lateness_minutes} minutes"
+        readings = usable_readings(bronze).withWatermark("ts_ts", lateness)
+        ticks = bronze.select(floor_time("appended_at", 1).alias("ts_ts"))
+        ticks = ticks.withWatermark("ts_ts", lateness)
+        both = readings.unionByName(ticks, allowMissingColumns=True)
+        # The instant is a plain number here, so that lateness is judged by the window alone.
+        window = F.window("ts_ts", f"{WINDOW_MINUTES} minutes")
         settled = (
-            usable_readings(bronze)
-            .filter(on_time)
-            .withWatermark("ts_ts", f"{self.lateness_minutes} minutes")
-            .groupBy(*READING_KEY)
+            both.groupBy(window, "location_id", F.unix_micros("ts_ts"))
             .agg(F.max(F.struct(*VERSION, "parameter_id", "value")).alias("winner"))
-            .select(*READING_KEY, "winner.parameter_id", "winner.value")
+            .select("window", "location_id", "winner.parameter_id", "winner.value")
         )
         windows = (
             settled.filter(is_pm25())
-            .groupBy("location_id", F.window("ts_ts", f"{WINDOW_MINUTES} minutes"))
+            .groupBy("location_id", "window")
             .agg(*window_figures())
             .withColumn("window_start", F.col("window.start"))
         )
