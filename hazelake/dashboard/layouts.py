@@ -1,5 +1,7 @@
 """The columns of the dashboard's files, and typed readers for files that were exported earlier."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,11 @@ LAYOUTS = {
 OLD_TIMESERIES = struct_of(struct_of(event_date=DATE), _WINDOW)
 
 
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_export(
+    spark: SparkSession, folder: str, name: str, required: Sequence[str] = ()
+) -> DataFrame:
     """The file `name` of an export folder, typed by its layout whatever its column order."""
-    return read_csv(spark, [f"{folder}/{name}"], LAYOUTS[name])
+    return read_csv(spark, [f"{folder}/{name}"], LAYOUTS[name], required)
 
 
 def read_timeseries(spark: SparkSession, paths: list[str]) -> DataFrame:

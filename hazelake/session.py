@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that are cached before they are written still get no more files than they need.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A repeated JSON key counts by its last value instead of making the message unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -4,16 +4,18 @@ An export is a folder of part files, each with the header. Sorted rows stay sort
 parts are taken in name order, so no export has to pass through a single task.
 """
 
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazelake.functions.parsing import once
 from hazelake.schemas import STRING, struct_of
 from hazelake.session import configure
-from hazelake.sources.table import empty_rows
+from hazelake.sources import files
+
+ROWS_PER_PART = 250_000
 
 _DIALECT = {
     "header": True,
@@ -22,49 +24,73 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_BYTE_ORDER_MARK = "﻿"
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the export at `path` and return a reader of what it now holds.
 
     Timestamps are written like `2025-08-31 14:15:00+00:00` and nulls as empty fields. No rows
-    give one file with only the header.
+    give one file with only the header. An earlier export gives way only once all new rows are
+    computed, so it outlives a job that fails on them.
     """
+    spark = rows.sparkSession
     instants = {name: _instant_text(name) for name, kind in rows.dtypes if kind == "timestamp"}
-    rows.withColumns(instants).write.csv(path, mode="overwrite", **_DIALECT)
-    return _read_layout(rows.sparkSession, [path], rows.columns, rows.schema)
+    cells = rows.withColumns(instants).select("*")
+    try:
+        if files.exists(spark, path):
+            cells.persist().count()
+        writer = cells.write.option("maxRecordsPerFile", ROWS_PER_PART)
+        writer.csv(path, mode="overwrite", **_DIALECT)
+    finally:
+        cells.unpersist()
+    texts = spark.read.csv(path, struct_of(**dict.fromkeys(rows.columns, STRING)), **_DIALECT)
+    return texts.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in rows.schema])
 
 
-def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read export files of any column layout, binding each file's columns by its own header.
+def read_csv(
+    spark: SparkSession, paths: list[str], schema: StructType, required: Sequence[str] = ()
+) -> DataFrame:
+    """Read export files of any column layout in one pass, binding cells by their file's header.
 
-    A column that a file lacks and a cell that does not fit its type are null. Every layout must
-    have the schema's first column, as its name is what marks a line as a header. The headers are
-    found by a Spark job, from which only the file names of each layout come back.
+    Names match whatever their case and padding. A column that a file lacks and a cell that does
+    not fit its type are null. A file without one of the `required` columns, by default the first
+    of the schema, fails the job with its name. A task holds one whole file at a time.
     """
-    marker = schema.names[0]
-    lines = configure(spark).read.text(paths).filter(F.col("value").contains(marker))
-    header = F.split(F.translate("value", '"', ""), ",")
-    layouts = (
-        lines.select(header.alias("header"), "_metadata.file_path")
-        .filter(F.array_contains("header", marker))
-        .groupBy("header")
-        .agg(F.collect_set("file_path"))
+    lines = F.array_remove(F.split("value", r"\r?\n"), "")
+    names = F.transform(
+        _cells(F.get("lines", 0)),
+        lambda name: F.lower(F.btrim(name, F.lit(f" \t{_BYTE_ORDER_MARK}"))),
+    )
+    whole_files = (
+        configure(spark)
+        .read.text(paths, wholetext=True)
+        .select("_metadata.file_path", once(lines).alias("lines"))
+        .withColumn("names", once(names))
     )
-    parts = [
-        _read_layout(spark, [unquote(file) for file in layout_files], columns, schema)
-        for columns, layout_files in layouts.collect()
-    ]
-    return reduce(DataFrame.unionByName, parts, empty_rows(spark, schema))
+    missing = F.array_except(F.lit(list(required or schema.names[:1])), "names")
+    complaint = F.concat_ws(" ", "file_path", F.lit("lacks the column"), missing)
+    records = F.slice("lines", 2, F.size("lines"))
+    checked = F.when(F.size(missing) > 0, F.raise_error(complaint)).otherwise(records)
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
+    cells = (
+        whole_files.withColumn("places", once(places))
+        .select("places", F.explode(checked).alias("line"))
+        .select("places", once(_cells(F.col("line"))).alias("cells"))
+    )
+    texts = [F.nullif(F.get("cells", F.col("places")[n]), F.lit("")) for n in range(len(schema))]
+    return cells.select([text.try_cast(f.dataType).alias(f.name) for text, f in zip(texts, schema)])
 
 
-def _read_layout(
-    spark: SparkSession, paths: list[str], header: list[str], schema: StructType
-) -> DataFrame:
-    cells = spark.read.csv(paths, struct_of(**dict.fromkeys(header, STRING)), **_DIALECT)
-    absent = {name: F.lit(None) for name in schema.names if name not in header}
-    typed = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
-    return cells.withColumns(absent).select(typed)
+def _cells(line: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.like('"%"'), inner).otherwise(cell)
+
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL))
+    plain = F.split(line, ",")
+    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(plain)
 
 
 def _instant_text(column: str) -> Column:

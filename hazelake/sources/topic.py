@@ -78,14 +78,13 @@ class FolderTopic:
     max_files_per_batch: int | None = None
 
     def append(self, messages: DataFrame) -> None:
-        """Append messages that already have their id, partition and time."""
+        """Append messages that already have their partition, time and a new, greater id."""
         segment = f"{self.path}/{_SEGMENT}{self._next_segment()}"
         messages.select(TOPIC_MESSAGES.names).write.parquet(segment)
 
     def publish(self, payloads: DataFrame) -> None:
-        first_id = self.read().agg(F.max("message_id") + 1).first()[0] or 0
         envelope = {
-            "message_id": F.monotonically_increasing_id() + first_id,
+            "message_id": F.monotonically_increasing_id() + self._next_id(),
             "topic_partition": F.lit(0),
             "appended_at": F.current_timestamp(),
         }
@@ -111,6 +110,16 @@ class FolderTopic:
         if not files.exists(configure(self.spark), f"{self.path}/{_SEGMENT}0"):
             self.append(empty_rows(self.spark, TOPIC_MESSAGES))
 
+    def _next_id(self) -> int:
+        """Ids rise from segment to segment, so only the last one with messages is read."""
+        for number in sorted(_numbers_in(configure(self.spark), self.path, _SEGMENT), reverse=True):
+            segment = f"{self.path}/{_SEGMENT}{number}"
+            messages = self.spark.read.schema(TOPIC_MESSAGES).parquet(segment)
+            (last,) = messages.agg(F.max("message_id")).first()
+            if last is not None:
+                return last + 1
+        return 0
+
     def _next_segment(self) -> int:
         return max(_numbers_in(self.spark, self.path, _SEGMENT), default=-1) + 1
 

@@ -150,6 +150,18 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def spoil(folder: str) -> None:
+    """Put made-up bytes into the Parquet files below a folder, so that reading them fails."""
+    assert data_files(folder)
+    for file in data_files(folder):
+        file.write_bytes(b"no Parquet file any more")
+
+
+def failing(result: DataFrame) -> DataFrame:
+    """The same columns, from a job whose tasks fail."""
+    return result.repartition(2).filter("assert_true(rand() > 1) IS NULL")
+
+
 def csv_lines(folder: str) -> list[str]:
     """The lines of an export in the order of its parts, with the header once."""
     parts = [path.read_text("utf-8").splitlines() for path in sorted(Path(folder).glob("*.csv"))]

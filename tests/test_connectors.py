@@ -3,16 +3,19 @@
 from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from hazelake.operators.keys import IntegrityError
 from hazelake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from hazelake.sources.csv_files import read_csv, write_csv
 from hazelake.sources.jdbc import JdbcTable
 from hazelake.sources.topic import FolderTopic, KafkaTopic, kafka_records_to_messages
-from tests.builders import at, csv_lines, frame, rows, values
+from tests.builders import at, csv_lines, failing, frame, rows, spoil, values
 
 SITES = struct_of(id=LONG, name=STRING, seen=TIMESTAMP, level=DOUBLE)
+KAFKA_RECORDS = "partition int, offset long, timestamp timestamp, value binary"
 
 
 def test_csv_round_trip_is_exact(spark, folder):
@@ -43,6 +46,49 @@ def test_csv_columns_are_bound_by_name_and_bad_cells_become_null(spark, tmp_path
     ]
 
 
+def test_csv_names_match_in_any_case_and_a_file_that_cannot_be_bound_is_named(spark, tmp_path):
+    for number, header in enumerate(["ID,name", " id ,name", "\ufeffid"]):
+        (tmp_path / f"{number}.csv").write_text(f"{header}\n{number}\n", "utf-8")
+    assert values(read_csv(spark, [str(tmp_path)], SITES), "id") == [0, 1, 2]
+    with pytest.raises(SparkRuntimeException, match="2.csv lacks the column name"):
+        read_csv(spark, [str(tmp_path)], SITES, required=["id", "name"]).count()
+    (tmp_path / "other.csv").write_text("site\n3\n")
+    with pytest.raises(SparkRuntimeException, match="other.csv lacks the column id"):
+        read_csv(spark, [str(tmp_path)], SITES).count()
+
+
+def test_a_failed_job_leaves_the_earlier_export(spark, folder):
+    write_csv(spark.range(2), folder)
+    with pytest.raises(SparkRuntimeException):
+        write_csv(failing(spark.range(5)), folder)
+    assert csv_lines(folder) == ["id", "0", "1"]
+
+
+def test_publishing_reads_only_the_last_segment_with_messages(spark, folder):
+    topic = FolderTopic(spark, folder)
+    for payloads in ("a", "b", ""):
+        topic.publish(frame(spark, "payload string", zip(payloads)))
+    last = values(topic.read(), "message_id")[-1]
+    spoil(f"{folder}/segment=0")
+    topic.publish(frame(spark, "payload string", zip("c")))
+    assert values(spark.read.parquet(f"{folder}/segment=3"), "message_id") > [last]
+
+
+@pytest.mark.parametrize(("from_beginning", "start"), [(True, "earliest"), (False, "latest")])
+def test_kafka_is_subscribed_to_from_the_chosen_end(spark, folder, from_beginning, start):
+    # The broker's address is made up for the test.
+    topic = KafkaTopic(spark, "broker.invalid:9092", "readings", {"maxOffsetsPerTrigger": "9"})
+    records = frame(spark, KAFKA_RECORDS, [(1, 0, at(0), b"{}")])
+    with mock.patch.object(DataStreamReader, "load", return_value=records) as load:
+        assert rows(topic.stream(folder, from_beginning)) == [(1, 1, at(0), "{}")]
+    assert load.call_args.kwargs == {
+        "subscribe": "readings",
+        "startingOffsets": start,
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "maxOffsetsPerTrigger": "9",
+    }
+
+
 def test_a_folder_topic_gives_later_messages_greater_ids(spark, folder):
     topic = FolderTopic(spark, folder)
     for payloads in ("aa", "b"):
@@ -52,9 +98,8 @@ def test_a_folder_topic_gives_later_messages_greater_ids(spark, folder):
 
 
 def test_kafka_messages_get_unique_ids_that_rise_with_the_offset(spark):
-    schema = "partition int, offset long, timestamp timestamp, value binary"
     records = [(0, 0, at(0), b"a"), (1, 0, at(0), "é".encode()), (0, 1, at(1), None)]
-    messages = kafka_records_to_messages(frame(spark, schema, records))
+    messages = kafka_records_to_messages(frame(spark, KAFKA_RECORDS, records))
     assert list(dict(rows(messages, "message_id", "payload")).values()) == ["a", "é", None]
 
 
