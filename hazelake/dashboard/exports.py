@@ -51,7 +51,11 @@ def export_leaderboard(scope: Scope, folder: str) -> DataFrame:
 
 def export_dashboard(gold: DataFrame, silver: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write all four files from one state of stored gold and silver."""
-    scope = dashboard_scope(gold)
+    return export_scope(dashboard_scope(gold), silver, folder)
+
+
+def export_scope(scope: Scope, silver: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write all four files for the windows that are already chosen."""
     return {
         "ts_15min": export_timeseries(scope, folder),
         "daily": export_daily(scope, folder),

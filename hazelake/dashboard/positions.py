@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from hazelake.lake.gold import located
 from hazelake.schemas import DOUBLE, LONG, TIMESTAMP, struct_of
-from hazelake.sources.table import BY_LOCATION_BUCKET, Table, partition_values
+from hazelake.sources.table import LOCATION_BUCKETS, Table, by_location_bucket, partition_values
 
 POSITIONS = struct_of(location_id=LONG, lat=DOUBLE, lon=DOUBLE, ts_ts=TIMESTAMP)
 
 
-def positions_table(spark: SparkSession, path: str) -> Table:
+def positions_table(spark: SparkSession, path: str, buckets: int = LOCATION_BUCKETS) -> Table:
     """The table at `path`. Its rows can stand in for silver when the map is exported."""
-    return Table(spark, path, POSITIONS, BY_LOCATION_BUCKET)
+    return Table(spark, path, POSITIONS, by_location_bucket(buckets))
 
 
 def newest_position() -> list[Column]:
@@ -29,9 +29,14 @@ def last_positions(silver: DataFrame) -> DataFrame:
     return located(silver).groupBy("location_id").agg(*newest_position())
 
 
+def position_rows(silver: DataFrame) -> DataFrame:
+    """The last positions in the columns of silver, for which they can stand in on the map."""
+    return last_positions(silver).withColumnRenamed("last_seen", "ts_ts")
+
+
 def rebuild_positions(table: Table, silver: DataFrame) -> None:
     """Replace the stored positions with the last ones in `silver`."""
-    table.replace(last_positions(silver).withColumnRenamed("last_seen", "ts_ts"))
+    table.replace(position_rows(silver))
 
 
 def update_positions(table: Table, silver: Table, merged: DataFrame) -> None:

@@ -4,19 +4,23 @@ The dashboard runs on the data's clock: its periods count back from the newest w
 today, so it stays filled when the feed pauses.
 """
 
+import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.functions.time import DAY_SECONDS
 from hazelake.lake.inputs import archive_gold
 from hazelake.serving.views import EXCEEDANCE_DAYS
 from hazelake.sources.scratch import materialize
+from hazelake.sources.table import Table
 
 LOOKBACK_DAYS = 365
 SHOWN_RANGE = (0.0, 500.0)
 
+_EPOCH = datetime.date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -41,22 +45,48 @@ def dashboard_scope(gold: DataFrame, lookback_days: int | None = LOOKBACK_DAYS)
     `gold` is read here and again by every user of the scope, so it should be a stored table.
     The cut-offs become literals, which lets Spark skip the partitions before them.
     """
-    plausible = F.col("pm25_avg").between(*SHOWN_RANGE)
+    return _scope(gold, *_newest_starts(gold), lookback_days)
+
+
+def stored_scope(gold: Table, lookback_days: int = LOOKBACK_DAYS) -> Scope:
+    """The same for a gold table, of which dates before the lookback are not even listed.
+
+    The newest windows are looked for on the last date, and only then on twice as many.
+    """
+    dates, count = gold.dates(), 1
+    while None in (starts := _newest_starts(gold.read(dates[-count:]))) and count < len(dates):
+        count *= 2
+    first_day = (starts[0] or 0) // DAY_SECONDS - lookback_days
+    shown_dates = [date for date in dates if (date - _EPOCH).days >= first_day]
+    return _scope(gold.read(shown_dates), *starts, lookback_days)
+
+
+def archive_scope(spark: SparkSession, data_dir: str) -> Scope:
+    """What the dashboard shows of the dataset's archive."""
+    return dashboard_scope(materialize(archive_gold(spark, data_dir)))
+
+
+def _is_plausible() -> Column:
+    return F.col("pm25_avg").between(*SHOWN_RANGE)
+
+
+def _newest_starts(gold: DataFrame) -> tuple[int | None, int | None]:
+    """The epoch second of the newest window, and of the newest with a plausible mean."""
     start = F.unix_seconds("window_start")
-    newest, newest_plausible = gold.agg(F.max(start), F.max(F.when(plausible, start))).first()
+    return tuple(gold.agg(F.max(start), F.max(F.when(_is_plausible(), start))).first())
+
+
+def _scope(
+    gold: DataFrame, newest: int | None, newest_plausible: int | None, lookback_days: int | None
+) -> Scope:
     if newest_plausible is None:
         return Scope(gold.limit(0), 0)
-    shown = gold.filter(plausible)
+    shown = gold.filter(_is_plausible())
     if lookback_days is not None:
         shown = _starting_from(shown, newest - lookback_days * DAY_SECONDS)
     return Scope(shown, newest_plausible)
 
 
-def archive_scope(spark: SparkSession, data_dir: str) -> Scope:
-    """What the dashboard shows of the dataset's archive."""
-    return dashboard_scope(materialize(archive_gold(spark, data_dir)))
-
-
 def _starting_from(windows: DataFrame, epoch_second: int) -> DataFrame:
     first = F.timestamp_seconds(F.lit(epoch_second))
     in_dates = F.col("event_date") >= F.to_date(first)

@@ -12,6 +12,7 @@ from hazelake.lake.silver import usable_readings
 from hazelake.schemas import DATE, DOUBLE, LONG, TIMESTAMP, struct_of
 from hazelake.session import configure
 from hazelake.sources import files
+from hazelake.sources.scratch import materialize
 from hazelake.sources.table import Table, partition_values
 
 GOLD = struct_of(
@@ -98,28 +99,38 @@ def located(rows: DataFrame) -> DataFrame:
 def build_gold(silver: DataFrame, target: str, window_minutes: int = WINDOW_MINUTES) -> Table:
     """Replace the gold table at `target` with the PM2.5 windows of `silver`."""
     gold = gold_table(silver.sparkSession, target)
-    gold.overwrite(pm25_windows(_rechecked(silver), window_minutes))
+    gold.overwrite(pm25_windows(_rechecked(silver), window_minutes), window_minutes=window_minutes)
     return gold
 
 
 def build_plain_gold(
     silver: DataFrame, target: str, window_minutes: int = WINDOW_MINUTES
 ) -> DataFrame:
-    """Replace the unpartitioned folder `target` with windows over all pollutants, and read it."""
+    """Replace the unpartitioned folder `target` with windows over all pollutants, and read it.
+
+    Earlier contents give way only once all new windows are computed.
+    """
     windows = plain_windows(_rechecked(silver), window_minutes).drop("event_date")
+    if files.exists(silver.sparkSession, target):
+        windows = materialize(windows)
     windows.write.parquet(target, mode="overwrite")
     return silver.sparkSession.read.schema(windows.schema).parquet(target)
 
 
-def update_gold(
-    gold: Table, silver: Table, merged: DataFrame, window_minutes: int = WINDOW_MINUTES
-) -> None:
+def stored_window_minutes(gold: Table) -> int:
+    """The window length of a gold table whose dates are to be recomputed one by one."""
+    window_minutes = gold.settings().get("window_minutes", WINDOW_MINUTES)
+    if DAY_SECONDS % (window_minutes * 60):
+        raise ValueError(f"windows of {window_minutes} minutes cross midnight; rebuild gold")
+    return window_minutes
+
+
+def update_gold(gold: Table, silver: Table, merged: DataFrame) -> None:
     """Recompute the dates of gold that a batch touches, after it was `merged` into silver.
 
     Dates count whether or not the batch won them, so a rerun repairs a stop after the merge.
     """
-    if DAY_SECONDS % (window_minutes * 60):
-        raise ValueError(f"windows of {window_minutes} minutes cross midnight; rebuild gold")
+    window_minutes = stored_window_minutes(gold)
     if dates := partition_values(merged):
         gold.replace(pm25_windows(silver.read(dates), window_minutes), dates)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazelake.lake.bronze import BRONZE, as_bronze
 from hazelake.operators.joins import join_on
+from hazelake.operators.keys import IntegrityError
 from hazelake.operators.ordered import number_rows
 from hazelake.operators.ranking import first_per_key
 from hazelake.session import configure
@@ -33,9 +34,10 @@ def silver_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, BRONZE)
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """A raw archive, a bronze folder or a silver folder, with all the bronze columns."""
-    return as_bronze(configure(spark).read.schema(BRONZE).parquet(path))
+def read_readings(spark: SparkSession, *paths: str) -> DataFrame:
+    """Raw archives, bronze folders or silver folders as one table with all the bronze columns."""
+    folders = [as_bronze(configure(spark).read.schema(BRONZE).parquet(path)) for path in paths]
+    return reduce(DataFrame.unionByName, folders)
 
 
 def is_usable() -> Column:
@@ -106,24 +108,30 @@ def build_silver(
     """Rebuild the silver table at `target` from raw archives or bronze folders."""
     if not sources or target in sources:
         raise ValueError(f"{target} must be built from other folders, not from {list(sources)}")
-    bronze = reduce(DataFrame.unionByName, [read_readings(spark, path) for path in sources])
+    bronze = read_readings(spark, *sources)
     silver = silver_table(spark, target)
-    silver.overwrite(clean_readings(bronze, key))
+    silver.overwrite(clean_readings(bronze, key), key=list(key))
     return silver
 
 
+def stored_key(silver: Table) -> Sequence[str]:
+    """The columns by which a stored silver table tells readings apart."""
+    return silver.settings().get("key", READING_KEY)
+
+
 def merge_into_silver(silver: Table, batch: DataFrame) -> DataFrame:
     """Merge bronze rows into stored silver, rewriting only the dates on which one of them wins.
 
     Returns the batch's own clean readings with an `outcome` each: `inserted`, `replaced`, or
     `kept` if the stored version stays. `stored_parameter_id` is that version's pollutant. Stored
-    rows win exact ties, so merging a batch again changes nothing.
+    rows win exact ties, so merging a batch again changes nothing. The key is the table's own.
     """
     silver.recover()
-    incoming = materialize(clean_readings(batch).select(BRONZE.names))
+    key = stored_key(silver)
+    incoming = materialize(clean_readings(batch, key).select(BRONZE.names))
     stored = silver.read(partition_values(incoming))
     rivals = stored.select(
-        *READING_KEY,
+        *key,
         F.struct(*VERSION).alias("stored_version"),
         F.col("parameter_id").alias("stored_parameter_id"),
     )
@@ -133,15 +141,17 @@ def merge_into_silver(silver: Table, batch: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     # The semi join first lets Spark broadcast a small batch instead of shuffling stored rows.
-    contested = join_on(rivals, incoming, READING_KEY, "left_semi")
+    contested = join_on(rivals, incoming, key, "left_semi")
     decided = materialize(
-        join_on(incoming, contested, READING_KEY, "left")
+        join_on(incoming, contested, key, "left")
         .withColumn("outcome", outcome)
         .drop("stored_version")
     )
+    if "key" not in silver.settings() and decided.count() > incoming.count():
+        raise IntegrityError(f"{silver.path} was built with another key than {key}; rebuild it")
     winners = decided.filter(F.col("outcome") != "kept").select(BRONZE.names)
     if dates := partition_values(winners):
-        survivors = join_on(silver.read(dates), winners, READING_KEY, "left_anti")
+        survivors = join_on(silver.read(dates), winners, key, "left_anti")
         silver.replace(survivors.unionByName(winners), dates)
     log.info("merged a batch into %d dates of %s", len(dates), silver.path)
     return decided

@@ -1,20 +1,42 @@
 """Primary-key checks for tables that cannot enforce one themselves."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_BROKEN_KEY = "broken key: "
+
 
 class IntegrityError(Exception):
     """Rows failed a check that must hold before they are stored."""
 
 
-def check_key(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> None:
-    """Raise unless `key` is unique and the `key` and `required` columns are never null."""
+@contextmanager
+def key_checked(
+    rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """The same rows, checked while the block computes them, so that they are computed only once.
+
+    Raises unless `key` is unique and the `key` and `required` columns are never null.
+    """
     has_null = F.array_contains(F.array(*[F.isnull(name) for name in (*key, *required)]), True)
-    groups = rows.groupBy(*key).agg(F.count("*").alias("_rows"), F.max(has_null).alias("_null"))
-    offender = groups.filter((F.col("_rows") > 1) | F.col("_null")).first()
-    if offender:
-        problem = "null in a required column" if offender["_null"] else "duplicate key"
-        raise IntegrityError(f"{problem} at {dict(zip(key, offender))}")
+    repeated = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) > 1
+    problem = F.when(has_null, "null in a required column").when(repeated, "duplicate key")
+    message = F.concat(F.lit(_BROKEN_KEY), "_problem", F.lit(" at "), F.to_json(F.struct(*key)))
+    passes = F.isnull(F.assert_true(F.isnull("_problem"), message))
+    try:
+        yield rows.withColumn("_problem", problem).filter(passes).drop("_problem")
+    except SparkRuntimeException as error:
+        if broken := re.search(f"{_BROKEN_KEY}(.*}})", str(error)):
+            raise IntegrityError(broken[1]) from error
+        raise
+
+
+def check_key(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> None:
+    """Make the checks of `key_checked` now."""
+    with key_checked(rows, key, required) as checked:
+        checked.count()

@@ -1,26 +1,53 @@
 """Keeping each key's newest row current when rows can also be withdrawn."""
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazelake.sources.scratch import materialize
+from hazelake.sources.table import partition_values
+
+FIRST_SPAN_DAYS = 8
+SPAN_GROWTH = 4
+
+Dates = list[datetime.date]
+
 
 def with_fallback_to_history(
     stored: DataFrame,
     revised: DataFrame,
     key: str,
     time: str,
-    from_history: Callable[[DataFrame], DataFrame],
+    history_dates: Callable[[], Dates],
+    from_history: Callable[[DataFrame, Dates], DataFrame],
 ) -> DataFrame:
     """Complete `revised`, the newest rows found at the stored times and at those of a batch.
 
     Looking at just those times is enough unless the batch withdrew a key's stored row and brought
-    no newer one. Only then, and only for such keys, is `from_history` called to search all times.
+    no newer one. Only for such keys is `from_history` asked for their newest rows on some dates.
+    The search goes back from each key's stored date in growing spans, until it finds a row or
+    has seen all `history_dates`.
     """
     found = revised.select(key, F.col(time).alias("_found"))
     set_back = F.isnotnull(time) & (F.isnull("_found") | (F.col("_found") < F.col(time)))
-    lost = stored.select(key, time).join(found, key, "left").filter(set_back).select(key)
-    if lost.isEmpty():
+    lost = stored.select(key, time).join(found, key, "left").filter(set_back)
+    lost = lost.select(key, F.to_date(time).alias("_from"))
+    if not (starts := partition_values(lost, "_from")):
         return revised
-    return revised.join(lost, key, "left_anti").unionByName(from_history(lost))
+
+    result, history, span = revised.join(lost, key, "left_anti"), history_dates(), FIRST_SPAN_DAYS
+    while starts:
+        earlier = [date for date in history if date <= max(starts)]
+        dates = [date for date in earlier if any(0 <= (s - date).days < span for s in starts)]
+        newest = from_history(lost.select(key), dates)
+        if dates == earlier:
+            return result.unionByName(newest)
+        # A row from further back was met in another key's span, and may not be this key's newest.
+        in_span = newest.join(lost, key).filter(F.datediff("_from", time) < span)
+        settled = materialize(in_span.drop("_from"))
+        result = result.unionByName(settled)
+        lost = materialize(lost.join(settled, key, "left_anti"))
+        starts, span = partition_values(lost, "_from"), span * SPAN_GROWTH
+    return result

@@ -11,17 +11,21 @@ from hazelake.lake.gold import gold_table
 from hazelake.lake.silver import silver_table
 from hazelake.serving.views import Views, stored_views
 from hazelake.serving.windows import serving_table
-from hazelake.sources.table import Table
+from hazelake.sources.table import LOCATION_BUCKETS, Table
 from hazelake.sources.topic import Topic
 from hazelake.streaming.appends import BronzeIngest
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Where a deployment keeps its tables and files, all below one `root` folder."""
+    """Where a deployment keeps its tables and files, all below one `root` folder.
+
+    Tables with a row for each location have `buckets` subfolders. Changing that takes a rebuild.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int = LOCATION_BUCKETS
 
     def path(self, name: str) -> str:
         """The location of one table or folder."""
@@ -55,12 +59,12 @@ class Lakehouse:
     @property
     def positions(self) -> Table:
         """The last position of each location."""
-        return positions_table(self.spark, self.path("positions"))
+        return positions_table(self.spark, self.path("positions"), self.buckets)
 
     @property
     def views(self) -> Views:
         """The serving views."""
-        return stored_views(self.spark, self.path("views"))
+        return stored_views(self.spark, self.path("views"), self.buckets)
 
     def ingest(self, topic: Topic) -> BronzeIngest:
         """The job that lands the topic in `streamed_bronze`."""

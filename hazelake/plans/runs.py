@@ -12,11 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from hazelake.collectors.publishing import publish
-from hazelake.dashboard.exports import export_dashboard, export_leaderboard
+from hazelake.dashboard.exports import export_dashboard, export_leaderboard, export_scope
 from hazelake.dashboard.positions import rebuild_positions, update_positions
-from hazelake.dashboard.scope import dashboard_scope
+from hazelake.dashboard.scope import stored_scope
+from hazelake.functions.time import WINDOW_MINUTES
 from hazelake.lake.bronze import BRONZE, as_bronze
-from hazelake.lake.gold import build_gold, update_gold
+from hazelake.lake.gold import build_gold, stored_window_minutes, update_gold
 from hazelake.lake.silver import build_silver, merge_into_silver
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving import incremental
@@ -58,7 +59,7 @@ def run_serving(lake: Lakehouse, as_of: datetime.date | None = None) -> Publishe
     """Load the serving table from gold, refresh the views from it and export the dashboard."""
     gold = lake.gold.read()
     load_serving_table(gold, lake.serving, lake.path("serving_rejects"))
-    refresh_views(lake.serving.read(), lake.path("views"), as_of)
+    refresh_views(lake.serving.read(), lake.path("views"), as_of, lake.buckets)
     rebuild_positions(lake.positions, lake.silver.read())
     return _export(lake)
 
@@ -69,6 +70,8 @@ def run_update(lake: Lakehouse, topic: Topic, as_of: datetime.date | None = None
     Tables that were complete, or all empty, end up as after a rebuild, but only the partitions
     that the messages touch are rewritten. A checkpoint remembers which bronze files are merged.
     """
+    if stored_window_minutes(lake.gold) != WINDOW_MINUTES:
+        raise ValueError(f"only gold of {WINDOW_MINUTES} minutes is served by updates; rebuild it")
     lake.ingest(topic).catch_up()
     landed = lake.spark.readStream.schema(BRONZE).parquet(lake.streamed_bronze.path)
     writer = landed.writeStream.foreachBatch(lambda batch, _: _merge_batch(lake, batch))
@@ -81,7 +84,7 @@ def run_topic_to_leaderboard(lake: Lakehouse, topic: Topic, archive_path: str) -
     """Land new messages, rebuild the layers with the archive and export the leaderboard."""
     lake.ingest(topic).catch_up()
     rebuild_layers(lake, [archive_path])
-    return export_leaderboard(dashboard_scope(lake.gold.read()), lake.path("exports"))
+    return export_leaderboard(stored_scope(lake.gold), lake.path("exports"))
 
 
 def run_platform(
@@ -108,5 +111,5 @@ def _merge_batch(lake: Lakehouse, bronze: DataFrame) -> None:
 
 
 def _export(lake: Lakehouse) -> Published:
-    files = export_dashboard(lake.gold.read(), lake.positions.read(), lake.path("exports"))
+    files = export_scope(stored_scope(lake.gold), lake.positions.read(), lake.path("exports"))
     return Published(lake.views, files)

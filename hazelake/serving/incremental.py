@@ -70,7 +70,7 @@ def update_latest_view(view: Table, silver: Table, merged: DataFrame) -> DataFra
     passed over, and older dates are read only for a location whose newest window vanished.
     """
     view.recover()
-    previous = view.read().select("location_id", "last_seen")
+    previous = view.read(view.partitions_of(located(merged))).select("location_id", "last_seen")
     relevant = materialize(
         with_window_start(located(merged))
         .select(*WINDOW_KEY)
@@ -82,10 +82,13 @@ def update_latest_view(view: Table, silver: Table, merged: DataFrame) -> DataFra
     candidates = relevant.select(*WINDOW_KEY).union(stored.dropna())
     revised = materialize(latest_view(_current_windows(silver, candidates)))
 
-    def from_history(locations: DataFrame) -> DataFrame:
-        return latest_view(pm25_windows(silver.read().join(locations, "location_id", "left_semi")))
+    def from_history(locations: DataFrame, dates: list) -> DataFrame:
+        readings = silver.read(dates).join(locations, "location_id", "left_semi")
+        return latest_view(pm25_windows(readings))
 
-    newest = with_fallback_to_history(stored, revised, "location_id", "last_seen", from_history)
+    newest = with_fallback_to_history(
+        stored, revised, "location_id", "last_seen", silver.dates, from_history
+    )
     view.upsert(stored, newest)
     return stored.withColumnRenamed("last_seen", "previous_last_seen")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazelake.functions.air_quality import exceed_day_counts
 from hazelake.lake.gold import located
 from hazelake.schemas import DATE, DOUBLE, INT, LONG, TIMESTAMP, struct_of
-from hazelake.sources.table import BY_LOCATION_BUCKET, Table, by_month_of
+from hazelake.sources.table import LOCATION_BUCKETS, Table, by_location_bucket, by_month_of
 
 EXCEEDANCE_DAYS = 30
 
@@ -31,12 +31,13 @@ class Views(NamedTuple):
     latest: Table
 
 
-def stored_views(spark: SparkSession, folder: str) -> Views:
-    """The views that are kept in `folder`."""
+def stored_views(spark: SparkSession, folder: str, buckets: int = LOCATION_BUCKETS) -> Views:
+    """The views that are kept in `folder`. Those with a row for each location have `buckets`."""
+    by_location = by_location_bucket(buckets)
     return Views(
         Table(spark, f"{folder}/daily", DAILY_VIEW, by_month_of("date"), DAY_KEY),
-        Table(spark, f"{folder}/exceedance", EXCEEDANCE_VIEW, BY_LOCATION_BUCKET, LOCATION_KEY),
-        Table(spark, f"{folder}/latest", LATEST_VIEW, BY_LOCATION_BUCKET, LOCATION_KEY),
+        Table(spark, f"{folder}/exceedance", EXCEEDANCE_VIEW, by_location, LOCATION_KEY),
+        Table(spark, f"{folder}/latest", LATEST_VIEW, by_location, LOCATION_KEY),
     )
 
 
@@ -95,13 +96,18 @@ def latest_view(windows: DataFrame) -> DataFrame:
     )
 
 
-def refresh_views(windows: DataFrame, folder: str, as_of: datetime.date | None = None) -> Views:
+def refresh_views(
+    windows: DataFrame,
+    folder: str,
+    as_of: datetime.date | None = None,
+    buckets: int = LOCATION_BUCKETS,
+) -> Views:
     """Rebuild the stored views from gold or from the serving table, in dependency order.
 
     A view is replaced only once its new rows are complete and their key is unique. A failure
     leaves that view as it was and stops the later ones.
     """
-    views = stored_views(windows.sparkSession, folder)
+    views = stored_views(windows.sparkSession, folder, buckets)
     views.daily.replace(daily_view(windows))
     refresh_exceedances(views, as_of)
     views.latest.replace(latest_view(windows))
@@ -109,8 +115,11 @@ def refresh_views(windows: DataFrame, folder: str, as_of: datetime.date | None =
 
 
 def refresh_exceedances(views: Views, as_of: datetime.date | None = None) -> None:
-    """Rebuild the exceedance view from the stored daily view. It ages even without new data."""
-    views.exceedance.replace(exceedance_view(views.daily.read(), as_of))
+    """Rebuild the exceedance view from the daily view's last months. It ages without new data."""
+    as_of = as_of or datetime.datetime.now(datetime.UTC).date()
+    first_month = (as_of - datetime.timedelta(days=EXCEEDANCE_DAYS)).replace(day=1)
+    recent = views.daily.read([month for month in views.daily.dates() if month >= first_month])
+    views.exceedance.replace(exceedance_view(recent, as_of))
 
 
 def views_side_by_side(views: Views) -> DataFrame:

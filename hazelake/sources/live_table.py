@@ -3,24 +3,33 @@
 Late readings scatter over many dates, so rewriting the touched dates after each micro-batch
 would rewrite much of the table every time. Instead each batch stores just its changed rows, and
 readers lay those over the base table. The batches take turns in a fixed number of slots, and
-before the slots are reused their changes are folded into the base.
+before the slots are reused their changes are folded into the base. A slot counts only from the
+moment that its batch has marked it as finished.
 """
 
+import datetime
+import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazelake.operators.joins import join_on
 from hazelake.operators.ranking import first_per_key
 from hazelake.schemas import BOOLEAN, LONG, struct_of
 from hazelake.sources import files
-from hazelake.sources.table import Table, empty_rows
+from hazelake.sources.scratch import materialize
+from hazelake.sources.table import Partitioning, Table, empty_rows
 
 SLOTS = 32
 
-# Narrows rows down by their key columns, and so keeps either all versions of a key or none.
+_FINISHED = "_batch-"
+_FOLDING = "_folding"
+
+# Narrows rows down so that, if it keeps a version of a key, it also keeps all newer ones.
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -44,13 +53,43 @@ class LiveTable:
     slots: int = SLOTS
 
     def read(self) -> DataFrame:
-        """All current rows."""
+        """All current rows. While the stream runs, others should take a `snapshot` instead."""
         return self._overlay(self.base.read(), self._changes(self._used_slots()))
 
+    def snapshot(
+        self, view: Callable[[DataFrame], DataFrame] = lambda rows: rows, wait_seconds: float = 600
+    ) -> DataFrame:
+        """A stored copy of a `view` of all finished batches, taken while the stream may run.
+
+        Only a fold moves files that a reader needs, so a copy that overlaps one is taken again.
+        """
+        deadline = time.monotonic() + wait_seconds
+        while True:
+            before = self._fold_state()
+            try:
+                copy = None if before.folding else materialize(view(self.read()))
+            except Exception:
+                if self._fold_state() == before:
+                    raise
+            else:
+                if copy is not None and self._fold_state() == before:
+                    return copy
+            if time.monotonic() >= deadline:
+                raise TimeoutError(f"{self.base.path} is being folded; has its stream stopped?")
+            time.sleep(1)
+
+    def dates(self) -> list[datetime.date]:
+        """The partitions that may have rows, oldest first, if the base is partitioned by a date."""
+        changed = self.base.partitions_of(self._changes(self._used_slots()))
+        return sorted({*self.base.dates(), *changed} - {None})
+
     def lookup(self, wanted: KeyFilter, near: DataFrame | None = None) -> DataFrame:
         """The current rows of the `wanted` keys, which lie in the partitions of the rows `near`."""
         can_skip = near is not None and self.base.exists()
-        partitions = self.base.partitions_of(near) if can_skip else None
+        return self.lookup_in(self.base.partitions_of(near) if can_skip else None, wanted)
+
+    def lookup_in(self, partitions: Collection | None, wanted: KeyFilter) -> DataFrame:
+        """The current rows of the `wanted` keys, which lie in the given partitions."""
         return self._lookup(wanted, partitions, self._used_slots())
 
     def lookup_before(self, batch_id: int, wanted: KeyFilter) -> DataFrame:
@@ -59,10 +98,11 @@ class LiveTable:
 
     def begin_batch(self, batch_id: int) -> None:
         """Fold the earlier batches into the base if this one starts to reuse their slots."""
-        if batch_id == 0 or batch_id % self.slots:
+        if batch_id == 0 or batch_id % self.slots or batch_id in self._finished().values():
             return
+        files.touch(self.base.spark, f"{self.changes_path}/{self._slot(batch_id - 1)}/{_FOLDING}")
         self.base.recover()
-        changes = self._changes(self._used_slots()).filter(F.col("batch_id") < batch_id)
+        changes = self._changes(self._used_slots())
         if partitions := self.base.partitions_of(changes):
             self.base.replace(self._overlay(self.base.read(partitions), changes), partitions)
 
@@ -76,6 +116,7 @@ class LiveTable:
         slot = self._slot(batch_id)
         changes = rows.select(*self.base.schema.names, *marks)
         changes.write.parquet(f"{self.changes_path}/{slot}", mode="overwrite")
+        files.touch(self.base.spark, f"{self.changes_path}/{slot}/{_FINISHED}{batch_id}")
         return self._changes({slot})
 
     def _lookup(self, wanted: KeyFilter, partitions: Collection | None, slots: set) -> DataFrame:
@@ -103,7 +144,46 @@ class LiveTable:
         return f"slot-{batch_id % self.slots}"
 
     def _used_slots(self) -> set[str]:
-        return set(files.child_names(self.base.spark, self.changes_path, "slot-"))
+        """The slots of the finished batches since the last fold."""
+        batches = self._finished()
+        return {slot for slot, batch in batches.items() if batch >= batches.get(self._slot(0), 0)}
+
+    def _finished(self) -> dict[str, int]:
+        markers = files.matching(self.base.spark, f"{self.changes_path}/slot-*/{_FINISHED}*")
+        return {path.parent.name: int(path.name.removeprefix(_FINISHED)) for path in markers}
+
+    def _fold_state(self) -> "_FoldState":
+        """A fold lasts from its mark in the newest slot until the next batch has finished."""
+        batches = self._finished()
+        newest = max(batches, key=batches.get, default=self._slot(0))
+        folding = files.exists(self.base.spark, f"{self.changes_path}/{newest}/{_FOLDING}")
+        return _FoldState(batches.get(self._slot(0), 0), folding)
+
+
+class _FoldState(NamedTuple):
+    first_batch: int
+    folding: bool
+
+
+class LiveLayout(NamedTuple):
+    """All that it takes to open one kind of live table, besides the folder of its job."""
+
+    name: str
+    schema: StructType
+    partitioning: Partitioning
+    key: tuple[str, ...]
+    version: tuple[str, ...] = ("batch_id",)
+
+    def open(self, spark: SparkSession, folder: str, slots: int = SLOTS) -> LiveTable:
+        """The table in `folder`. Only its writer needs to know the number of `slots`."""
+        base = Table(spark, f"{folder}/{self.name}/base", self.schema, self.partitioning)
+        return LiveTable(base, f"{folder}/{self.name}/changes", self.key, self.version, slots)
+
+    def open_existing(self, spark: SparkSession, folder: str) -> LiveTable:
+        """The table in `folder`, for a reader that must not take a wrong path for an empty one."""
+        if not files.exists(spark, f"{folder}/{self.name}"):
+            raise FileNotFoundError(f"no stream keeps a {self.name} table in {folder}")
+        return self.open(spark, folder)
 
 
 def _stack(base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -3,21 +3,30 @@
 A table is a plain folder that any Parquet reader understands. It has one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+import datetime
+import json
+from collections.abc import Callable, Collection, Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazelake.operators.joins import join_on
-from hazelake.operators.keys import check_key
+from hazelake.operators.keys import IntegrityError, key_checked
 from hazelake.session import configure
 from hazelake.sources import files
+from hazelake.sources.scratch import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGING_PREFIX = "_staged-"
+_SPARK_STAGING_PREFIX = ".spark-staging-"
+_DAMAGED = "_damaged"
+_SETTINGS = "_settings.json"
+
+LOCATION_BUCKETS = 8
 
 # Looks at the rows that are about to be stored, and raises if they must not be.
 Check = Callable[[DataFrame], None]
@@ -42,7 +51,11 @@ class Partitioning(NamedTuple):
 
 
 BY_EVENT_DATE = Partitioning("event_date", "event_date")
-BY_LOCATION_BUCKET = Partitioning("bucket", "pmod(hash(location_id), 8)")
+
+
+def by_location_bucket(buckets: int = LOCATION_BUCKETS) -> Partitioning:
+    """Subfolders by a hash of the location. Their names hold the count, so a wrong one shows."""
+    return Partitioning(f"bucket_of_{buckets:d}", f"pmod(hash(location_id), {buckets:d})")
 
 
 def by_day_of(column: str) -> Partitioning:
@@ -83,6 +96,8 @@ class Table:
 
         The files of other partitions are not even listed.
         """
+        if files.exists(self.spark, f"{self.path}/{_DAMAGED}"):
+            raise IntegrityError(f"{self.path} lost a partition in a failed commit; rebuild it")
         paths = [self.path]
         if partitions is not None:
             paths = [f"{self.path}/{name}" for name in sorted(self._stored_folders(partitions))]
@@ -95,9 +110,21 @@ class Table:
         """The partitions of this table that `rows` belong in."""
         return partition_values(rows, F.expr(self.partitioning.sql))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild the folder from `rows`, which must not come from this table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
+    def dates(self) -> list[datetime.date]:
+        """The stored partitions of a table that is partitioned by a date, oldest first."""
+        values = {name.partition("=")[2] for name in self._stored_folders(None)}
+        return sorted(map(datetime.date.fromisoformat, values - {_NULL_PARTITION}))
+
+    def settings(self) -> dict:
+        """What the table was built with, for the jobs that update it."""
+        return json.loads(files.read_bytes(self.spark, f"{self.path}/{_SETTINGS}") or "{}")
+
+    def overwrite(self, rows: DataFrame, **settings) -> None:
+        """Rebuild the whole table as `replace` does, but unchecked, and note its `settings`."""
+        self._store(rows, None, None)
+        if settings:
+            content = json.dumps(settings).encode()
+            files.write_bytes(self.spark, f"{self.path}/{_SETTINGS}", content)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to what the table holds."""
@@ -109,19 +136,13 @@ class Table:
     ) -> None:
         """Make `rows` the contents of the given partitions, or of the whole table.
 
-        The rows, which may be computed from this table, are staged and checked first, so a
-        failure leaves the old contents readable. The staged copy stays until Spark has swapped
-        in every partition, which lets `recover` finish a swap that was cut short.
+        The rows, which may be computed from this table, are written once, beside the old ones.
+        Spark swaps the partitions in only if the whole job and the key check within it succeed,
+        so a failure leaves the old contents readable. A `check` costs a staged copy to look at.
         """
-        self.recover()
-        stage = files.OwnFolder(self.spark, self.path, _STAGING_PREFIX)
-        try:
-            self._stage(stage.path, rows, partitions, check)
-        except Exception:
-            stage.remove()
-            raise
-        self._publish(stage.path)
-        stage.remove()
+        guard = key_checked(rows, self.key, self.required) if self.key else nullcontext(rows)
+        with guard as checked:
+            self._store(checked, partitions, check)
 
     def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows with the given `keys` and store `rows`, whose keys are among them.
@@ -136,39 +157,80 @@ class Table:
 
     def recover(self) -> None:
         """Finish a replacement that passed its checks but stopped before it was complete."""
-        for name in files.child_names(self.spark, self.path, _STAGING_PREFIX):
-            stage = f"{self.path}/{name}"
-            markers = files.child_names(self.spark, stage, "")
-            if "checked" in markers and "published" not in markers:
-                self._publish(stage)
-
-    def _stage(
-        self, stage: str, rows: DataFrame, partitions: Collection | None, check: Check | None
+        for stage in self._unfinished(_SPARK_STAGING_PREFIX, "_SUCCESS"):
+            if names := files.child_names(self.spark, stage, self.partitioning.column):
+                reader = self.spark.read.schema(self.schema).option("basePath", stage)
+                self._swap_in(reader.parquet(*[f"{stage}/{name}" for name in names]))
+            files.touch(self.spark, f"{stage}/published")
+        for stage in self._unfinished(_STAGING_PREFIX, "checked"):
+            self._publish(stage)
+
+    def _unfinished(self, prefix: str, ready: str) -> Iterator[str]:
+        for name in files.child_names(self.spark, self.path, prefix):
+            markers = files.child_names(self.spark, f"{self.path}/{name}", "")
+            if ready in markers and "published" not in markers:
+                yield f"{self.path}/{name}"
+
+    def _store(self, rows: DataFrame, partitions: Collection | None, check: Check | None) -> None:
+        self.recover()
+        names = set(files.child_names(self.spark, self.path, ""))
+        stored = {name for name in names if name.startswith(f"{self.partitioning.column}=")}
+        visible = {name for name in names if not name.startswith(("_", "."))}
+        if visible != stored or names & {_DAMAGED, "_spark_metadata"}:
+            self._start_over(rows, partitions, check)
+        elif stored or check:
+            replaced = stored if partitions is None else stored & self._folder_names(partitions)
+            self._replace_folders(rows, replaced, check)
+        else:
+            self._writer(rows).mode("append").save()
+
+    def _start_over(
+        self, rows: DataFrame, partitions: Collection | None, check: Check | None
     ) -> None:
-        rows.select(self.schema.names).write.parquet(f"{stage}/rows")
-        staged = self._staged_rows(stage)
-        if self.key:
-            check_key(staged, self.key, self.required)
+        """The folder has another layout, or is damaged, so no partition of it can be kept."""
+        if partitions is not None:
+            raise IntegrityError(f"{self.path} is not partitioned by {self.partitioning.column}")
+        rows = materialize(rows)
         if check:
-            check(staged)
-        for name in self._vacated_folders(staged, partitions):
-            files.touch(self.spark, f"{stage}/vacated/{name}")
-        files.touch(self.spark, f"{stage}/checked")
+            check(rows)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
 
-    def _publish(self, stage: str) -> None:
-        writer = self._writer(self._staged_rows(stage))
+    def _replace_folders(self, rows: DataFrame, replaced: set[str], check: Check | None) -> None:
+        stage = files.OwnFolder(self.spark, self.path, _STAGING_PREFIX)
+        try:
+            filled = self._stage(stage.path, rows, check) if check else self._swap_in(rows)
+        except Exception:
+            stage.remove()
+            if replaced - self._stored_folders(None):
+                files.touch(self.spark, f"{self.path}/{_DAMAGED}")
+            raise
+        for name in replaced - self._folder_names(filled):
+            files.touch(self.spark, f"{stage.path}/vacated/{name}")
+        files.touch(self.spark, f"{stage.path}/checked")
+        self._publish(stage.path)
+        stage.remove()
+
+    def _stage(self, stage: str, rows: DataFrame, check: Check) -> list:
+        rows.select(self.schema.names).write.parquet(f"{stage}/rows")
+        check(self._staged_rows(stage))
+        return self.partitions_of(self._staged_rows(stage))
+
+    def _swap_in(self, rows: DataFrame) -> list:
+        """Overwrite just the partitions that get rows, and return those."""
+        filled = Observation()
+        writer = self._writer(rows, filled)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        return list(filled.get["partitions"])
+
+    def _publish(self, stage: str) -> None:
+        """Swap in the staged copy if there is one, and empty the partitions that got no rows."""
+        if files.exists(self.spark, f"{stage}/rows"):
+            self._swap_in(self._staged_rows(stage))
         for name in files.child_names(self.spark, f"{stage}/vacated", self.partitioning.column):
             nothing = empty_rows(self.spark, self.schema).drop(self.partitioning.column)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
         files.touch(self.spark, f"{stage}/published")
 
-    def _vacated_folders(self, staged: DataFrame, partitions: Collection | None) -> set[str]:
-        """Replaced partitions that get no rows, which a dynamic overwrite would leave as is."""
-        if folders := self._stored_folders(partitions):
-            folders -= self._folder_names(self.partitions_of(staged))
-        return folders
-
     def _stored_folders(self, partitions: Collection | None) -> set[str]:
         stored = set(files.child_names(self.spark, self.path, f"{self.partitioning.column}="))
         return stored if partitions is None else stored & self._folder_names(partitions)
@@ -180,7 +242,7 @@ class Table:
     def _staged_rows(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, filled: Observation | None = None) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks.
 
         Files are sorted by the key, so that a lookup can skip most of their row groups.
@@ -188,5 +250,8 @@ class Table:
         column, sql = self.partitioning
         placed = rows.select(self.schema.names).withColumn(column, F.expr(sql))
         dealt = self.distribute(placed) if self.distribute else placed.hint("rebalance", column)
+        if filled:
+            value = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+            dealt = dealt.observe(filled, F.collect_set(value).alias("partitions"))
         writer = dealt.sortWithinPartitions(column, *self.key).write.format("parquet")
         return writer.partitionBy(column).option("path", self.path)

@@ -4,11 +4,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from hazelake.lake.bronze import parse_messages
-from hazelake.sources.live_table import SLOTS, LiveTable
-from hazelake.sources.table import Partitioning, Table
+from hazelake.sources.live_table import SLOTS, LiveLayout, LiveTable
 from hazelake.sources.topic import Topic
 
 
@@ -54,6 +52,8 @@ class UpsertJob(StreamJob):
     must stay the same for as long as the folder is in use.
     """
 
+    layout: LiveLayout
+
     def __init__(self, topic: Topic, folder: str, fold_every: int = SLOTS) -> None:
         super().__init__(topic, f"{folder}/checkpoint")
         self.folder = folder
@@ -89,18 +89,10 @@ class UpsertJob(StreamJob):
         """All tables that `apply` writes to."""
         return [self.table]
 
-    def live_table(
-        self, name: str, schema: StructType, partitioning: Partitioning, key: tuple, **options
-    ) -> LiveTable:
-        """A table in the job's folder."""
-        base = Table(self.spark, f"{self.folder}/{name}/base", schema, partitioning)
-        changes_path = f"{self.folder}/{name}/changes"
-        return LiveTable(base, changes_path, key, slots=self.fold_every, **options)
-
     @property
-    @abstractmethod
     def table(self) -> LiveTable:
         """The table that holds the job's result."""
+        return self.layout.open(self.spark, self.folder, self.fold_every)
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ from hazelake.functions.time import DAY_SECONDS, floor_time, minutes, seconds_be
 from hazelake.lake.silver import is_usable
 from hazelake.operators.ordered import total_so_far
 from hazelake.schemas import INT, LONG, TIMESTAMP, struct_of
-from hazelake.sources.live_table import LiveTable, among
+from hazelake.sources.live_table import KeyFilter, LiveLayout
 from hazelake.sources.table import by_month_of
 from hazelake.streaming.jobs import UpsertJob
 
@@ -32,10 +32,9 @@ class FeedHealth(UpsertJob):
     The counters live in Spark's state store, which holds one small row per hour and partition.
     """
 
-    @property
-    def table(self) -> LiveTable:
-        key = ("hour_start", "topic_partition")
-        return self.live_table("health", FEED_HEALTH, by_month_of("hour_start"), key)
+    layout = LiveLayout(
+        "health", FEED_HEALTH, by_month_of("hour_start"), ("hour_start", "topic_partition")
+    )
 
     def transform(self, bronze: DataFrame) -> DataFrame:
         readable, usable = F.col("readable"), is_usable()
@@ -60,14 +59,13 @@ class SensorSessions(UpsertJob):
     A late message may extend a session or join two, which are then replaced by the joined one.
     """
 
-    @property
-    def table(self) -> LiveTable:
-        key = ("sensor_id", "session_start")
-        return self.live_table("sessions", SESSIONS, by_month_of("session_start"), key)
+    layout = LiveLayout(
+        "sessions", SESSIONS, by_month_of("session_start"), ("sensor_id", "session_start")
+    )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         spells = self.cached(_spells(rows))
-        stored = self.table.lookup_before(batch_id, among(spells, "sensor_id"))
+        stored = self.table.lookup_before(batch_id, _within_reach_of(spells))
         self.table.write_batch(batch_id, _session_changes(stored, spells))
 
 
@@ -88,6 +86,20 @@ def _spells(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach_of(spells: DataFrame) -> KeyFilter:
+    """Keeps the sessions that end at most the gap before their sensor's first new spell.
+
+    A session's end never moves back, so its current version passes if any does. The bound for the
+    whole batch is a literal, which lets the scan skip older row groups.
+    """
+    bound = F.min("session_start") - minutes(SESSION_GAP_MINUTES)
+    bounds = spells.groupBy(F.col("sensor_id").alias("active_id")).agg(bound.alias("bound"))
+    earliest = F.timestamp_micros(F.lit(spells.agg(F.unix_micros(bound)).first()[0]))
+    in_reach = F.expr("sensor_id = active_id AND session_end >= bound")
+    recent = F.col("session_end") >= earliest
+    return lambda sessions: sessions.filter(recent).join(bounds, in_reach, "left_semi")
+
+
 def _session_changes(stored: DataFrame, spells: DataFrame) -> DataFrame:
     """The sessions that hold a new spell, and a deletion for each stored one they absorb."""
     periods = stored.withColumn("is_new", F.lit(False)).unionByName(

@@ -1,6 +1,10 @@
 """The streaming jobs, run over a replay of a dataset's recorded topic in scratch space."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazelake.lake.bronze import DATED_READING, parse_messages
 from hazelake.schemas import READING
@@ -10,7 +14,7 @@ from hazelake.sources.topic import FolderTopic
 from hazelake.streaming import monitoring, readings
 from hazelake.streaming.appends import BronzeIngest, ClosedWindows
 from hazelake.streaming.jobs import StreamJob, UpsertJob
-from hazelake.streaming.replay import replay, replay_outage, replay_polls
+from hazelake.streaming.replay import replay, replay_outage, replay_polls, replay_with_exports
 
 
 def stream_live_collector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,19 @@ def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_upserting(spark, data_dir, monitoring.SensorSessions)
 
 
+def live_dashboard_export(
+    spark: SparkSession, data_dir: str, cut_offs: Sequence[str] = ("2025-09-02", "2025-09-03")
+) -> DataFrame:
+    """The maps that are exported from the running stream at each cut-off and at its end."""
+    messages = read_input(spark, data_dir, "topic_messages")
+    exports = replay_with_exports(messages, scratch_path(spark, "stream"), cut_offs)
+    maps = [
+        files["latest_map"].select(F.lit(number).alias("export_no"), "*")
+        for number, files in enumerate(exports, 1)
+    ]
+    return reduce(DataFrame.unionByName, maps).drop("latest_window", "category")
+
+
 def _replay_appending(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     job = kind(topic, scratch_path(spark, "table"), scratch_path(spark, "checkpoint"))

@@ -20,8 +20,8 @@ from hazelake.lake.silver import READING_KEY, VERSION, clean_readings
 from hazelake.operators.newest import with_fallback_to_history
 from hazelake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from hazelake.serving.views import DAY_KEY, LOCATION_KEY
-from hazelake.sources.live_table import SLOTS, LiveTable, among
-from hazelake.sources.table import BY_EVENT_DATE, BY_LOCATION_BUCKET, by_month_of
+from hazelake.sources.live_table import SLOTS, LiveLayout, LiveTable, among
+from hazelake.sources.table import BY_EVENT_DATE, LOCATION_BUCKETS, by_location_bucket, by_month_of
 from hazelake.sources.topic import Topic
 from hazelake.streaming.jobs import UpsertJob
 
@@ -54,9 +54,7 @@ _COUNTRY_KEY = ("country", "window_start")
 class LiveSilver(UpsertJob):
     """Keeps the silver table current, letting newer versions of a reading replace older ones."""
 
-    @property
-    def table(self) -> LiveTable:
-        return _silver_of(self)
+    layout = LiveLayout("silver", BRONZE, BY_EVENT_DATE, READING_KEY, VERSION)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self.table.write_batch(batch_id, clean_readings(rows))
@@ -68,7 +66,7 @@ class DerivedFromSilver(UpsertJob):
     @property
     def silver(self) -> LiveTable:
         """The clean readings so far."""
-        return _silver_of(self)
+        return LiveSilver.layout.open(self.spark, self.folder, self.fold_every)
 
     def tables(self) -> list[LiveTable]:
         return [self.silver, self.table]
@@ -85,9 +83,7 @@ class DerivedFromSilver(UpsertJob):
 class LiveGold(DerivedFromSilver):
     """Keeps the 15-minute PM2.5 windows current. A window that loses all readings disappears."""
 
-    @property
-    def table(self) -> LiveTable:
-        return self.live_table("gold", GOLD, BY_EVENT_DATE, WINDOW_KEY)
+    layout = LiveLayout("gold", GOLD, BY_EVENT_DATE, WINDOW_KEY)
 
     def revise(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         in_touched = among(with_window_start(arrived), *WINDOW_KEY)
@@ -98,9 +94,7 @@ class LiveGold(DerivedFromSilver):
 class ExceedanceAlerts(DerivedFromSilver):
     """Raises, changes and withdraws an alert for each location and day above a health limit."""
 
-    @property
-    def table(self) -> LiveTable:
-        return self.live_table("alerts", ALERTS, by_month_of("date"), DAY_KEY)
+    layout = LiveLayout("alerts", ALERTS, by_month_of("date"), DAY_KEY)
 
     def revise(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         touched_days = among(located(arrived), "location_id", "event_date")
@@ -119,9 +113,13 @@ class ExceedanceAlerts(DerivedFromSilver):
 class LiveMap(DerivedFromSilver):
     """Keeps each location's newest position and newest PM2.5 value."""
 
-    @property
-    def table(self) -> LiveTable:
-        return self.live_table("map", LIVE_MAP, BY_LOCATION_BUCKET, LOCATION_KEY)
+    layout = LiveLayout("map", LIVE_MAP, by_location_bucket(), LOCATION_KEY)
+
+    def __init__(
+        self, topic: Topic, folder: str, fold_every: int = SLOTS, buckets: int = LOCATION_BUCKETS
+    ) -> None:
+        super().__init__(topic, folder, fold_every)
+        self.layout = self.layout._replace(partitioning=by_location_bucket(buckets))
 
     def revise(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         touched = located(arrived).select(*READING_KEY)
@@ -130,11 +128,15 @@ class LiveMap(DerivedFromSilver):
         candidates = touched.unionByName(stored.select("location_id", shown))
         readings = self.silver.lookup(among(candidates, *READING_KEY), _dates(candidates, "ts_ts"))
 
-        def from_history(locations: DataFrame) -> DataFrame:
-            return _map_rows(self.silver.lookup(among(locations, "location_id")))
+        def from_history(locations: DataFrame, dates: list) -> DataFrame:
+            theirs, on_dates = among(locations, "location_id"), F.col("event_date").isin(dates)
+            earlier = self.silver.lookup_in(dates, lambda rows: theirs(rows.filter(on_dates)))
+            return _map_rows(theirs(readings).unionByName(earlier))
 
         revised = self.cached(_map_rows(readings))
-        return with_fallback_to_history(stored, revised, "location_id", "pm25_at", from_history)
+        return with_fallback_to_history(
+            stored, revised, "location_id", "pm25_at", self.silver.dates, from_history
+        )
 
 
 class CountryMeans(DerivedFromSilver):
@@ -146,9 +148,7 @@ class CountryMeans(DerivedFromSilver):
         super().__init__(topic, folder, fold_every)
         self.locations = locations
 
-    @property
-    def table(self) -> LiveTable:
-        return self.live_table("means", COUNTRY_MEANS, by_month_of("window_start"), _COUNTRY_KEY)
+    layout = LiveLayout("means", COUNTRY_MEANS, by_month_of("window_start"), _COUNTRY_KEY)
 
     def revise(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """Readings are summed per quarter-hour before they are copied into four sliding hours."""
@@ -183,10 +183,6 @@ class CountryMeans(DerivedFromSilver):
         return with_window_start(with_country(located(readings), self.locations))
 
 
-def _silver_of(job: UpsertJob) -> LiveTable:
-    return job.live_table("silver", BRONZE, BY_EVENT_DATE, READING_KEY, version=VERSION)
-
-
 def _dates(rows: DataFrame, time: str) -> DataFrame:
     return rows.select(F.to_date(time).alias("event_date"))
 

@@ -1,5 +1,7 @@
 """Running a streaming job over a recording of its input, to rebuild its table or rehearse it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from hazelake.sources.scratch import materialize
 from hazelake.sources.topic import FolderTopic
 from hazelake.streaming.appends import BronzeIngest
 from hazelake.streaming.collector import follow_pages
+from hazelake.streaming.exports import export_live_dashboard
 from hazelake.streaming.jobs import StreamJob
+from hazelake.streaming.readings import LiveGold
 
 REPLAY_BATCHES = 3
 
@@ -65,6 +69,25 @@ def replay_outage(messages: DataFrame, folder: str, started_at: str, stopped_at:
     )
 
 
+def replay_with_exports(
+    messages: DataFrame, folder: str, cut_offs: Sequence[str]
+) -> list[dict[str, DataFrame]]:
+    """Export the dashboard at each ISO-8601 cut-off and at the end, while live gold runs."""
+    spark, live = messages.sparkSession, f"{folder}/live"
+    passed = [F.col("appended_at") >= F.lit(time).cast("timestamp") for time in cut_offs]
+    period = sum((is_past.cast("int") for is_past in passed), F.lit(1))
+    topic, exports = FolderTopic(spark, f"{folder}/topic"), []
+    running = LiveGold(topic, live).start(every="0 seconds")
+    try:
+        for number in range(1, len(cut_offs) + 2):
+            topic.append(messages.filter(period == number))
+            running.processAllAvailable()
+            exports.append(export_live_dashboard(spark, live, f"{folder}/export-{number}"))
+    finally:
+        running.stop()
+    return exports
+
+
 def _landed(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(*_LANDING_KEY).agg(
         F.count("*").alias("messages"),

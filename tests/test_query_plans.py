@@ -6,12 +6,12 @@ import pytest
 
 from hazelake.catalog import QUERIES
 from hazelake.collectors.history import history_readings
-from hazelake.dashboard.scope import dashboard_scope
+from hazelake.dashboard.scope import dashboard_scope, stored_scope
 from hazelake.lake.gold import gold_table
 from hazelake.lake.inputs import archive_gold, topic_bronze
 from hazelake.lake.silver import clean_readings
 from hazelake.sources.dataset import read_inputs
-from tests.builders import DAY, gold
+from tests.builders import DAY, at, gold, spoil, values
 
 
 @pytest.fixture
@@ -52,6 +52,15 @@ def test_recent_periods_skip_older_partitions(spark, folder, plan):
     assert re.search(r"PartitionFilters: .*>= 2025-07-02", text)
 
 
+def test_the_newest_plausible_window_is_found_without_reading_old_dates(spark, folder):
+    table = gold_table(spark, folder)
+    table.overwrite(gold(spark, (1, DAY, 900.0), (1, 0, 1.0), (1, -99 * DAY, 2.0)))
+    spoil(f"{folder}/event_date={at(-99 * DAY).date()}")
+    scope = stored_scope(table)
+    assert scope.newest_epoch_second == at(0).timestamp()
+    assert values(scope.last_30_days(), "pm25_avg") == [1.0]
+
+
 @pytest.mark.parametrize(
     "name", ["latest_window_view", "kpi_strip", "watchlist_trend", "clipped_location_baseline"]
 )

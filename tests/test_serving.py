@@ -8,7 +8,19 @@ from hazelake.lake.gold import pm25_windows
 from hazelake.lake.silver import merge_into_silver, silver_table
 from hazelake.operators.keys import IntegrityError
 from hazelake.serving import incremental, views, windows
-from tests.builders import DAY, at, batch, bronze, data_files, day, gold, reading, rows, values
+from tests.builders import (
+    DAY,
+    at,
+    batch,
+    bronze,
+    data_files,
+    day,
+    gold,
+    reading,
+    rows,
+    spoil,
+    values,
+)
 
 
 def test_a_load_replaces_all_rows_and_sets_aside_those_without_a_location(spark, folder):
@@ -123,3 +135,26 @@ def test_the_daily_view_catches_up_after_a_stop_that_followed_the_merge(
     merge_into_silver(silver, news)
     incremental.update_daily_view(view, silver, merge_into_silver(silver, news))
     assert rows(view.read()) == rows(views.daily_view(pm25_windows(silver.read())))
+
+
+def test_the_search_for_an_earlier_window_stops_where_it_finds_one(spark, folder):
+    days_of = {1: [0, -20, -101, -300], 2: [-100, -102]}
+    stored = [reading(n * DAY, location=id_) for id_, days in days_of.items() for n in days]
+    silver = silver_table(spark, f"{folder}/silver")
+    view = views.stored_views(spark, folder, buckets=3).latest
+    silver.overwrite(bronze(spark, *stored))
+    view.overwrite(views.latest_view(pm25_windows(silver.read())))
+    spoil(f"{silver.path}/event_date={day(-300)}")
+    news = batch(spark, reading(0, parameter_id=1), reading(-100 * DAY, location=2, parameter_id=1))
+    incremental.update_latest_view(view, silver, merge_into_silver(silver, news))
+    last_seen = dict(rows(view.read(), "location_id", "last_seen"))
+    assert last_seen == {1: at(-20 * DAY), 2: at(-102 * DAY)}
+
+
+def test_the_exceedance_view_reads_only_the_months_that_it_needs(spark, folder):
+    stored = views.stored_views(spark, folder)
+    three_months = gold(spark, *[(1, n * DAY, 20.0) for n in (0, -30, -32)])
+    stored.daily.overwrite(views.daily_view(three_months))
+    spoil(f"{stored.daily.path}/month=2025-06-01")
+    views.refresh_exceedances(stored, day(0))
+    assert rows(stored.exceedance.read()) == [(1, 2, 0, 20.0)]

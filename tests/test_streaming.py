@@ -10,6 +10,7 @@ from hazelake.lake.gold import pm25_windows
 from hazelake.lake.inputs import topic_bronze
 from hazelake.lake.silver import usable_readings
 from hazelake.sources.topic import FolderTopic
+from hazelake.streaming import monitoring
 from hazelake.streaming.appends import BronzeIngest, ClosedWindows
 from hazelake.streaming.collector import follow_pages
 from hazelake.streaming.monitoring import FeedHealth, SensorSessions
@@ -85,6 +86,18 @@ def test_a_closed_window_is_appended_once_and_later_readings_are_dropped(folder,
     assert rows(send(job, reading(6, 99.0), appended=2 * HOUR)) == closed
 
 
+def test_an_open_window_takes_every_reading_however_early_or_late(folder, topic, send):
+    job = ClosedWindows(topic, f"{folder}/gold", f"{folder}/checkpoint", lateness_minutes=HOUR)
+    send(job, reading(1, 10.0), reading(70, 7.0), reading(200, 5.0), appended=70)
+    send(job, reading(12, 20.0), reading(5, 30.0), reading(1, 40.0, ingested=9), appended=70)
+    closed = send(job, reading(DAY), appended=DAY)
+    assert rows(closed, "window_start", "pm25_avg", "samples") == [
+        (at(0), 30.0, 3),
+        (at(60), 7.0, 1),
+        (at(195), 5.0, 1),
+    ]
+
+
 def test_closed_windows_of_the_recorded_topic_are_unique_and_hold_only_its_readings(
     spark, data_dir
 ):
@@ -157,3 +170,17 @@ def test_a_late_message_joins_two_sessions_and_counts_once_if_its_batch_is_repla
         send(job, reading(90))
     job.catch_up()
     assert rows(job.read()) == [(1, at(0), at(180), 4), (1, at(271), at(271), 1)]
+
+
+def test_only_sessions_within_reach_of_a_batch_are_sorted_again(folder, topic, send):
+    job, looked_at, session_changes = SensorSessions(topic, folder), [], monitoring._session_changes
+    send(job, reading(0), reading(DAY), reading(DAY, sensor_id=2))
+
+    def watch(stored, spells):
+        looked_at.extend(rows(stored, "sensor_id", "session_start"))
+        return session_changes(stored, spells)
+
+    with mock.patch.object(monitoring, "_session_changes", watch):
+        sessions = send(job, reading(DAY + 90), reading(0, sensor_id=3))
+    assert looked_at == [(1, at(DAY))]
+    assert values(sessions, "messages") == [1, 1, 1, 2]

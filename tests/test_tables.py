@@ -4,13 +4,15 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from hazelake.operators.keys import IntegrityError
 from hazelake.schemas import DATE, LONG, STRING, struct_of
 from hazelake.sources import scratch
 from hazelake.sources.live_table import LiveTable
-from hazelake.sources.table import Table, by_month_of
-from tests.builders import data_files, day, frame, rows, values
+from hazelake.sources.table import Partitioning, Table, by_month_of
+from tests.builders import data_files, day, failing, frame, rows, values
 
 NOTES = struct_of(id=LONG, event_date=DATE, note=STRING)
 CHANGES = "id long, event_date date, note string, deleted boolean"
@@ -61,6 +63,55 @@ def test_an_interrupted_replacement_is_finished_once(spark, table):
     assert values(table.read(), "id") == [4, 5]
 
 
+def test_a_failed_job_leaves_the_table_as_it_was(table):
+    for write in (table.overwrite, table.replace):
+        with pytest.raises(SparkRuntimeException):
+            write(failing(table.read()))
+        assert rows(table.read()) == STORED
+
+
+def test_a_replacement_stages_no_copy(table):
+    with mock.patch.object(DataFrameWriter, "parquet") as stage:
+        table.replace(table.read().replace("old", "new"))
+    stage.assert_not_called()
+    assert values(table.read(), "note") == ["new"] * 3
+
+
+def test_no_rows_empty_the_whole_table(table):
+    table.replace(table.read().filter("id > 9"))
+    table.replace(table.read().limit(0))
+    assert rows(table.read()) == []
+
+
+def test_a_commit_that_was_killed_half_way_is_finished_once(spark, table):
+    written = frame(spark, NOTES, [(4, day(0), "new")]).write.partitionBy("event_date")
+    written.parquet(f"{table.path}/.spark-staging-killed")
+    table.append(frame(spark, NOTES, [(5, day(0), "later")]))
+    table.recover()
+    assert values(table.read(), "id") == [2, 3, 4, 5]
+
+
+def test_a_partition_lost_in_a_commit_stops_readers_until_a_rebuild(spark, folder, table):
+    def lose_a_partition(*_):
+        Path(f"{table.path}/event_date={day(0)}").rename(f"{folder}/elsewhere")
+        raise OSError("the file system refused to rename a partition")
+
+    with mock.patch.object(Table, "_swap_in", lose_a_partition), pytest.raises(OSError):
+        table.replace(frame(spark, NOTES, STORED))
+    with pytest.raises(IntegrityError, match="rebuild"):
+        table.read()
+    table.overwrite(frame(spark, NOTES, STORED))
+    assert rows(table.read()) == STORED
+
+
+def test_another_partitioning_takes_a_rebuild(spark, table):
+    by_parity = Table(spark, table.path, NOTES, Partitioning("parity", "id % 2"))
+    with pytest.raises(IntegrityError, match="not partitioned by parity"):
+        by_parity.replace(table.read(), [0, 1])
+    by_parity.replace(table.read())
+    assert values(by_parity.read([1]), "id") == [1, 3]
+
+
 def test_an_upsert_inserts_updates_and_deletes(spark, folder):
     table = Table(spark, folder, NOTES, by_month_of("event_date"), key=("id",))
     table.overwrite(frame(spark, NOTES, [(n, day(20 * n), "old") for n in range(4)]))
@@ -83,6 +134,34 @@ def test_a_live_table_is_the_same_across_folds_and_replayed_batches(spark, folde
     assert rows(live.base.read(), "id", "note") == [(1, "b"), (4, "d")]
 
 
+def test_a_snapshot_has_only_finished_batches_and_never_overlaps_a_fold(spark, folder):
+    live = LiveTable(Table(spark, f"{folder}/base", NOTES), f"{folder}/changes", ("id",), slots=2)
+    batches = [frame(spark, CHANGES, [(key, day(0), "a", False)]) for key in range(3)]
+    live.write_batch(0, batches[0])
+    batches[1].write.parquet(f"{live.changes_path}/slot-1")
+    assert values(live.snapshot(), "id") == [0]
+    live.write_batch(1, batches[1])
+
+    def fold_meanwhile(current):
+        if not live.base.exists():
+            live.begin_batch(2)
+            with pytest.raises(TimeoutError):
+                live.snapshot(wait_seconds=0)
+            live.write_batch(2, batches[2])
+        return current
+
+    assert values(live.snapshot(fold_meanwhile), "id") == [0, 1, 2]
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    store = scratch.LatestPass()
+    first = store.materialize(spark.range(3))
+    first_files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert all(file.exists() for file in first_files)
+    assert values(store.materialize(first.filter("id > 0")), "id") == [1, 2]
+    assert not any(file.exists() for file in first_files)
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = scratch.materialize(spark.range(3))
@@ -90,9 +169,10 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert all(Path(shared).name in file for file in stored.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock()
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(cluster, "rows")
