@@ -5,7 +5,7 @@ Pairs of points are never listed, so a crowded town does not blow up a shuffle.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +18,10 @@ from hazelake.sources.scratch import materialize
 
 POINTS_PER_BLOCK = 256
 
-_BLOCKS_PER_TASK = 8
+_PARTNERS_PER_TASK = 2048
 _AXES = ("x", "y", "z")
 _CUBE = [f"_cube_{axis}" for axis in _AXES]
+_CELL = [f"_cell_{axis}" for axis in _AXES]
 
 
 def with_neighbour_median(
@@ -44,13 +45,13 @@ def with_neighbour_median(
     around = _in_cubes_around(placed, "_point", "_point", reach, cube_edge)
     candidates = around.join(placed.select(area).distinct(), area, "left_semi")
     blocks = materialize(_sorted_blocks(candidates, area, value, points_per_block))
-    sites = placed.select(*area, "_point").distinct()
+    sites = materialize(_in_cells(placed.select(*area, "_point").distinct(), area, cube_edge))
     middles = _middle_values(sites, blocks, area, reach)
 
     own, middle, neighbours = F.col(value), F.col("_middle"), F.col("_total") - 1
     lower, upper = [F.when(own > middle[i], middle[i]).otherwise(middle[i + 1]) for i in range(2)]
     median = F.when(neighbours % 2 == 1, lower).when(neighbours > 0, (lower + upper) / 2)
-    return join_on(placed, middles, sites.columns).select(
+    return join_on(placed, middles, [*area, "_point"]).select(
         *points.columns, neighbours.alias("neighbours"), median.alias("neighbour_median")
     )
 
@@ -81,6 +82,48 @@ def _sorted_blocks(candidates: DataFrame, area: Sequence[str], value: str, size:
     return blocks.agg(F.sort_array(F.collect_list(member)).alias("_members"))
 
 
+def _in_cells(sites: DataFrame, area: Sequence[str], cube_edge: float) -> DataFrame:
+    """Number the sites, and cut each area into the more cells the more sites it has.
+
+    The cube root of their number along each edge balances the work for cells and for sites.
+    """
+    edges = sites.groupBy(*area).agg((cube_edge / F.ceil(F.cbrt(F.count("*")))).alias("_edge"))
+    cell = {c: F.floor(F.col(f"_point.{axis}") / F.col("_edge")) for c, axis in zip(_CELL, _AXES)}
+    placed = join_on(sites, edges, area).withColumns(cell).drop("_edge")
+    return placed.withColumn("_site", F.monotonically_increasing_id())
+
+
+def _counts_in_reach(
+    sites: DataFrame, blocks: DataFrame, area: Sequence[str], reach: float
+) -> DataFrame:
+    """The `_count` of candidates that each `_site` reaches in each `_block`.
+
+    Candidates first meet the box around the sites of a cell. Those that all of it reaches are
+    counted once for the cell, and those that none of it reaches are dropped. Only the thin ring
+    in between is tested site by site.
+    """
+    cell = [*area, *_CELL]
+    boxes = sites.groupBy(*cell).agg(F.min("_site").alias("_box"), *_bounding_box("_point"))
+    candidates = blocks.select(*area, "_block", F.explode("_members.point").alias("_other"))
+    meetings = salted_join(
+        boxes,
+        candidates,
+        area,
+        where=_distance_to_box("_other", "_box_low", "_box_high") <= reach,
+        partners_per_chunk=_PARTNERS_PER_TASK,
+    )
+    in_ring = _distance_across_box("_other", "_box_low", "_box_high") > reach
+    tallies = meetings.groupBy("_box", "_block", F.when(in_ring, F.col("_other")).alias("_other"))
+    reached = salted_join(
+        join_on(sites, boxes, cell).select("_box", "_site", "_point"),
+        materialize(tallies.count()),
+        ["_box"],
+        where=F.isnull("_other") | (_distance("_point", "_other") <= reach),
+        partners_per_chunk=_PARTNERS_PER_TASK,
+    )
+    return reached.groupBy("_site", "_block").agg(F.sum("count").alias("_count"))
+
+
 def _middle_values(
     sites: DataFrame, blocks: DataFrame, area: Sequence[str], reach: float
 ) -> DataFrame:
@@ -89,23 +132,21 @@ def _middle_values(
     A site first only counts what it reaches in each block. That tells which blocks hold the
     middle values, and just those are opened again.
     """
-    site = sites.columns
-    squares = " + ".join(f"pow(member.point.{axis} - _point.{axis}, 2)" for axis in _AXES)
-    in_reach = F.expr(f"filter(_members, member -> {squares} <= {reach**2}D).value")
     count = F.col("_count")
-    total = F.sum(count).over(Window.partitionBy(site))
-    before = total_so_far(count, site, ["_block"]) - count
+    total = F.sum(count).over(Window.partitionBy("_site"))
+    before = total_so_far(count, ["_site"], ["_block"]) - count
     holding_middle = (
-        salted_join(sites, blocks, area, partners_per_chunk=_BLOCKS_PER_TASK)
-        .select(*site, "_block", F.size(in_reach).alias("_count"))
+        _counts_in_reach(sites, blocks, area, reach)
         .withColumns({"_total": total, "_index": F.floor(total / 2) - 1 - before})
         .filter(F.col("_index").between(-2, count - 1))
+        .join(sites, "_site")
     )
+    in_reach = F.filter("_members", lambda member: _distance("_point", member["point"]) <= reach)
     middle = [F.max(F.get("_values", F.col("_index") + step)) for step in range(3)]
     return (
         join_on(holding_middle, blocks, [*area, "_block"])
-        .withColumn("_values", in_reach)
-        .groupBy(*site, "_total")
+        .withColumn("_values", in_reach["value"])
+        .groupBy(*area, "_point", "_total")
         .agg(F.array(*middle).alias("_middle"))
     )
 
@@ -152,9 +193,26 @@ def _bounding_box(point: str) -> list[Column]:
     ]
 
 
+def _distance(point: str, other: Column | str) -> Column:
+    other = F.col(other) if isinstance(other, str) else other
+    return _length([F.col(point)[axis] - other[axis] for axis in _AXES])
+
+
 def _distance_to_box(point: str, low: str, high: str) -> Column:
     gaps = [f"greatest({low}.{a} - {point}.{a}, {point}.{a} - {high}.{a}, 0D)" for a in _AXES]
-    return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
+    return _length(map(F.expr, gaps))
+
+
+def _distance_across_box(point: str, low: str, high: str) -> Column:
+    """To the farthest corner."""
+    gaps = [f"greatest({point}.{a} - {low}.{a}, {high}.{a} - {point}.{a})" for a in _AXES]
+    return _length(map(F.expr, gaps))
+
+
+def _length(gaps: Iterable[Column]) -> Column:
+    """All distances share this formula, so rounding cannot put a point outside its box's bounds."""
+    x, y, z = gaps
+    return F.sqrt(x * x + y * y + z * z)
 
 
 def _in_own_cube(rows: DataFrame, point: str, edge: float) -> DataFrame:
