@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hazelake.lake import bronze, gold, silver
 from hazelake.lake.inputs import archive_bronze, archive_silver, stored_silver, topic_bronze
+from hazelake.lake.retraction import retract_sensors
 from hazelake.operators.joins import join_on
+from hazelake.sources.dataset import read_input
 from hazelake.sources.scratch import scratch_path
 
 
@@ -67,3 +69,12 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = silver.merge_into_silver(readings, topic_bronze(spark, data_dir))
     gold.update_gold(table, readings, merged)
     return table.read()
+
+
+def sensor_retraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that change when all unlisted sensors are withdrawn from silver and gold."""
+    readings, archive = stored_silver(spark, data_dir), archive_bronze(spark, data_dir)
+    windows = gold.build_gold(readings.read(), scratch_path(spark, "gold"))
+    reporting = read_input(spark, data_dir, "measurements").select("sensor_id").distinct()
+    unlisted = reporting.subtract(read_input(spark, data_dir, "api_sensors").select("id"))
+    return retract_sensors(archive, readings, windows, unlisted)

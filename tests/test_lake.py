@@ -7,6 +7,8 @@ import pytest
 from hazelake.lake import gold, silver
 from hazelake.lake.bronze import bronze_table, parse_messages
 from hazelake.lake.compaction import compact_bronze
+from hazelake.lake.retraction import retract_sensors
+from hazelake.operators.keys import IntegrityError
 from hazelake.schemas import READING
 from hazelake.sources.table import Table
 from tests.builders import (
@@ -28,6 +30,8 @@ def test_a_payload_that_is_no_json_object_gives_nulls(spark):
     # These damaged payloads are made up for the test.
     broken = [None, "", "null", "7", '[{"value": 1}]', '{"value": 1', '{"value": 1} x']
     broken += ["{'value': 1}", '{"value": 1}{"value": 1}', '{"value": 1}}', '{"value": NaN}']
+    broken += ['{"value":7},"x":1', '{"value":7},"complete":true} junk', '{"value":7}] junk']
+    broken += ['{"value":7},"content":{"value":9}', '{"value":7},{"value":9}']
     found = rows(parse_messages(messages(spark, *broken)), "readable", *READING.names)
     assert found == [(False, *[None] * 9)] * len(broken)
 
@@ -45,6 +49,11 @@ def test_a_mistyped_field_spoils_nothing_else(spark):
     assert values(parsed, "source")[-1].replace(" ", "") == '{"a":1}'
 
 
+def test_a_number_too_large_for_a_double_is_null(spark):
+    parsed = parse_messages(messages(spark, '{"value": 1e999, "lat": -1e999, "lon": 1e308}'))
+    assert rows(parsed, "value", "lat", "lon") == [(None, None, 1e308)]
+
+
 def test_silver_checks_time_position_and_range(spark):
     kept = [{"value": 0.0}, {"value": 1000.0}, {"lat": 0.0, "lon": 0.0}, {"location_id": None}]
     failed = [{"value": value} for value in (-0.01, 1000.01, float("nan"), None)]
@@ -109,6 +118,50 @@ def test_a_merge_rewrites_only_the_dates_it_changes_and_only_once(spark, folder)
     assert data_files(folder) == after_merge
 
 
+def test_a_merge_keeps_to_the_key_and_the_window_length_of_its_tables(spark, folder):
+    archive = measurements(spark, reading(20, 1.0), reading(20, 2.0, sensor_id=2))
+    archive.write.parquet(f"{folder}/archive")
+    key = silver.SENSOR_READING_KEY
+    built = silver.build_silver(spark, [f"{folder}/archive"], f"{folder}/silver", key)
+    gold.build_gold(built.read(), f"{folder}/gold", window_minutes=60)
+
+    table, hourly = silver.silver_table(spark, built.path), gold.gold_table(spark, f"{folder}/gold")
+    correction = batch(spark, reading(20, 9.0))
+    gold.update_gold(hourly, table, silver.merge_into_silver(table, correction))
+    assert rows(table.read(), "sensor_id", "value") == [(1, 9.0), (2, 2.0)]
+    assert rows(hourly.read()) == [(day(0), 1, at(0), at(60), 5.5, 2)]
+
+    unlabelled = silver.silver_table(spark, f"{folder}/copy")
+    unlabelled.overwrite(table.read())
+    with pytest.raises(IntegrityError, match="another key"):
+        silver.merge_into_silver(unlabelled, correction)
+
+
+def test_a_retraction_restores_displaced_readings_also_after_a_stop(spark, folder):
+    faulty = {"sensor_id": 9, "ingested": 5}
+    readings = [reading(0, 1.0), reading(0, 8.0, **faulty), reading(1, 3.0, sensor_id=None)]
+    readings += [reading(15, 4.0, None), reading(15, 0.0, None, parameter_id=1, **faulty)]
+    archive = bronze(spark, *readings, reading(DAY, 7.0, **faulty), reading(2 * DAY, 6.0))
+    table = silver.silver_table(spark, f"{folder}/silver")
+    table.overwrite(silver.clean_readings(archive))
+    windows = gold.build_gold(table.read(), f"{folder}/gold")
+    untouched = {file for file in data_files(folder) if str(day(2)) in file.parent.name}
+    arguments = archive, table, windows, spark.range(9, 10).toDF("sensor_id")
+
+    with mock.patch.object(Table, "_publish", side_effect=OSError), pytest.raises(OSError):
+        retract_sensors(*arguments)
+    assert rows(retract_sensors(*arguments)) == [
+        (None, at(15), "insert", None, None, 4.0, 1),
+        (1, at(0), "update", 5.5, 2, 2.0, 2),
+        (1, at(DAY), "delete", 7.0, 1, None, None),
+    ]
+    assert values(table.read(), "value") == [1.0, 3.0, 4.0, 6.0]
+    assert values(windows.read(), "pm25_avg") == [2.0, 4.0, 6.0]
+    files = data_files(folder)
+    assert rows(retract_sensors(*arguments)) == []
+    assert untouched < files == data_files(folder)
+
+
 def test_only_plain_gold_mixes_pollutants(spark):
     readings = [reading(0, 10.0), reading(14.99, 20.0), reading(15, 1.0, location=None)]
     readings += [reading(5, 30.0, parameter_id=1), reading(6, 40.0, parameter_id=None)]
