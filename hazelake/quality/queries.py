@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.dashboard.scope import archive_scope
 from hazelake.lake.inputs import archive_bronze, archive_gold, archive_silver
-from hazelake.quality import arrivals, catalog, payloads, reconciliation, rules
+from hazelake.quality import arrivals, catalog, payloads, reconciliation, restatements, rules
 from hazelake.serving.queries import AS_OF
 from hazelake.sources.dataset import read_input, read_inputs
 from hazelake.sources.scratch import materialize, scratch_path
@@ -86,3 +86,8 @@ def view_export_reconciliation(
 def location_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each location is covered, and whether that is enough for the trend sheet."""
     return reconciliation.window_coverage(archive_scope(spark, data_dir))
+
+
+def daily_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily average as the next midnight's refresh knew it, against its final value."""
+    return restatements.daily_restatements(archive_bronze(spark, data_dir))
