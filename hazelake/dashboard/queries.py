@@ -1,11 +1,14 @@
 """The dashboard's exports and sheets, run on a dataset folder with files in scratch space."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.dashboard import assets, exports, sheets
 from hazelake.dashboard.layouts import read_export
 from hazelake.dashboard.scope import archive_scope, dashboard_scope
 from hazelake.dashboard.sheets import ROLLING_POINTS
+from hazelake.dashboard.workbook import draw_workbook
 from hazelake.lake.gold import WINDOW_KEY, located
 from hazelake.lake.inputs import archive_gold, gold_and_positions
 from hazelake.sources.dataset import read_input
@@ -47,6 +50,19 @@ def export_newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_snapshot(gold, scratch_path(spark, "exports")).windows
 
 
+def dashboard_sheets_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = ROLLING_POINTS,
+    threshold: str = "WHO",
+    locations: Sequence[int] | None = None,
+) -> DataFrame:
+    """Export the dashboard, then draw its trend, calendar and leaderboard from the files alone."""
+    folder = scratch_path(spark, "exports")
+    exports.export_dashboard(*gold_and_positions(spark, data_dir), folder)
+    return draw_workbook(spark, folder, k, threshold, locations).marks()
+
+
 def kpi_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: active locations, 24-hour median, exceedance days, last ingest."""
     gold, positions = gold_and_positions(spark, data_dir)
