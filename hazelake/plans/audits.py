@@ -1,9 +1,12 @@
 """Figures from the stored outputs of a run, for checking the outputs against each other."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.functions.air_quality import exceeds
+from hazelake.lake.gold import located
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.plans.runs import Published
 
@@ -20,6 +23,26 @@ def layer_counts(lake: Lakehouse) -> DataFrame:
     return bronze.join(silver, "event_date", "left").join(gold, "event_date", "left").fillna(0)
 
 
+def location_figures(lake: Lakehouse, published: Published) -> DataFrame:
+    """What each table, view and the daily file hold for every location with clean readings."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return located(rows).groupBy("location_id").agg(F.count("*").alias(name))
+
+    views = published.views
+    parts = [
+        counted(lake.silver.read(), "silver_rows"),
+        counted(lake.gold.read(), "gold_rows"),
+        counted(lake.serving.read(), "serving_rows"),
+        counted(views.daily.read(), "view_days"),
+        views.exceedance.read().select("location_id", "who_exceed_days", "avg_pm25_30d"),
+        views.latest.read().selectExpr("location_id", "last_seen", "pm25_avg AS latest_pm25"),
+        counted(published.files["daily"], "file_days"),
+    ]
+    figures = reduce(lambda left, right: left.join(right, "location_id", "left"), parts)
+    return figures.fillna(0, [name for name, kind in figures.dtypes if kind == "bigint"])
+
+
 def daily_view_against_file(published: Published) -> DataFrame:
     """For each date, the locations in the daily view and file, and those above the WHO limit."""
 

@@ -3,12 +3,14 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazelake.collectors.history import history_readings
 from hazelake.collectors.live import live_readings
 from hazelake.dashboard.assets import with_places
 from hazelake.dashboard.exports import inventory
 from hazelake.lake.inputs import gold_and_positions
+from hazelake.operators.batches import consecutive_parts
 from hazelake.plans import audits, runs
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving.queries import AS_OF
@@ -26,6 +28,25 @@ def lakehouse_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.layer_counts(lake)
 
 
+def lakehouse_incremental_run(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF, updates: int = 3
+) -> DataFrame:
+    """Build everything from the archive, apply the topic in daily updates, and audit the outputs.
+
+    The build counts back from `as_of`, and each update from one day later than the run before it.
+    """
+    lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    runs.rebuild_layers(lake, [input_path(data_dir, "measurements")])
+    published = runs.run_serving(lake, as_of)
+    topic = FolderTopic(spark, lake.path("topic"))
+    messages = read_input(spark, data_dir, "topic_messages")
+    parts = consecutive_parts(messages, F.unix_micros("appended_at"), updates)
+    for days, part in enumerate(parts, 1 + updates - len(parts)):
+        topic.append(part)
+        published = runs.run_update(lake, topic, as_of + datetime.timedelta(days=days))
+    return audits.location_figures(lake, published)
+
+
 def refresh_then_export(
     spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF
 ) -> DataFrame:
