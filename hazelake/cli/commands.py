@@ -2,32 +2,46 @@
 
 import datetime
 import json
+from collections.abc import Sequence
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazelake.catalog import QUERIES
+from hazelake.cli.arguments import query_arguments
 from hazelake.collectors.history import history_readings
 from hazelake.collectors.listings import BoundingBox, Selection
 from hazelake.collectors.publishing import publish
 from hazelake.dashboard.assets import SNAPSHOT_ROWS
 from hazelake.dashboard.exports import export_dashboard, export_snapshot
+from hazelake.dashboard.sheets import ROLLING_POINTS
+from hazelake.dashboard.workbook import draw_workbook
 from hazelake.functions.air_quality import PM25
 from hazelake.functions.time import WINDOW_MINUTES
 from hazelake.lake.bronze import bronze_table
 from hazelake.lake.compaction import compact_bronze
-from hazelake.lake.gold import build_gold, build_plain_gold, read_windows
-from hazelake.lake.silver import READING_KEY, SENSOR_READING_KEY, build_silver, read_readings
+from hazelake.lake.gold import build_gold, build_plain_gold, gold_table, read_windows
+from hazelake.lake.retraction import retract_sensors
+from hazelake.lake.silver import (
+    READING_KEY,
+    SENSOR_READING_KEY,
+    build_silver,
+    read_readings,
+    silver_table,
+)
 from hazelake.plans import runs
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving.views import refresh_views
 from hazelake.serving.windows import load_serving_table, serving_database_table, serving_table
 from hazelake.sources.dataset import read_input, read_inputs
+from hazelake.sources.table import LOCATION_BUCKETS
 from hazelake.sources.topic import FolderTopic, KafkaTopic, Topic
 from hazelake.streaming import monitoring, readings
 from hazelake.streaming.appends import ALLOWED_LATENESS_MINUTES, BronzeIngest, ClosedWindows
 from hazelake.streaming.collector import follow_pages
+from hazelake.streaming.exports import export_live_dashboard
 
 LIVE_TABLES = {
     "silver": readings.LiveSilver,
@@ -100,6 +114,20 @@ def average(
     build(read_readings(spark, silver), gold, window_minutes)
 
 
+def retract(
+    spark: SparkSession,
+    sources: list[str],
+    silver: str,
+    gold: str,
+    sensors: list[int],
+    output: str | None = None,
+) -> None:
+    """Withdraw sensors from silver and gold, and list the windows that changed."""
+    withdrawn = spark.range(1).select(F.explode(F.lit(sensors)).alias("sensor_id"))
+    tables = silver_table(spark, silver), gold_table(spark, gold)
+    _deliver(retract_sensors(read_readings(spark, *sources), *tables, withdrawn), output)
+
+
 def load(
     spark: SparkSession, gold: str, table: str, rejects: str, connection: Path | None = None
 ) -> None:
@@ -127,11 +155,28 @@ def snapshot(spark: SparkSession, gold: str, exports: str, rows: int = SNAPSHOT_
     export_snapshot(read_windows(spark, gold), exports, rows)
 
 
+def sheets(
+    spark: SparkSession,
+    exports: str,
+    k: int = ROLLING_POINTS,
+    threshold: str = "WHO",
+    locations: list[int] | None = None,
+    output: str | None = None,
+) -> None:
+    """Draw the trend, the calendar and the leaderboard from exported files."""
+    for name, rows in draw_workbook(spark, exports, k, threshold, locations)._asdict().items():
+        _deliver(rows, output and f"{output}/{name}")
+
+
 def rebuild(
-    spark: SparkSession, root: str, archive: str | None = None, as_of: datetime.date | None = None
+    spark: SparkSession,
+    root: str,
+    archive: str | None = None,
+    as_of: datetime.date | None = None,
+    buckets: int = LOCATION_BUCKETS,
 ) -> None:
     """Rebuild all tables and files of a lakehouse from its bronze."""
-    lake = Lakehouse(spark, root)
+    lake = Lakehouse(spark, root, buckets)
     if archive:
         runs.run_batch(lake, read_readings(spark, archive))
     else:
@@ -139,9 +184,15 @@ def rebuild(
     runs.run_serving(lake, as_of)
 
 
-def update(spark: SparkSession, root: str, topic: str, as_of: datetime.date | None = None) -> None:
+def update(
+    spark: SparkSession,
+    root: str,
+    topic: str,
+    as_of: datetime.date | None = None,
+    buckets: int = LOCATION_BUCKETS,
+) -> None:
     """Carry the topic's new messages through all tables and files of a lakehouse."""
-    runs.run_update(Lakehouse(spark, root), _open_topic(spark, topic), as_of)
+    runs.run_update(Lakehouse(spark, root, buckets), _open_topic(spark, topic), as_of)
 
 
 def follow(
@@ -164,6 +215,16 @@ def follow(
     _deliver(job.read(), output)
 
 
+def peek(spark: SparkSession, live_table: str, folder: str, output: str | None = None) -> None:
+    """Read the finished batches of a live table, also while its stream runs."""
+    _deliver(LIVE_TABLES[live_table].layout.open_existing(spark, folder).snapshot(), output)
+
+
+def export_live(spark: SparkSession, folder: str, exports: str) -> None:
+    """Write the dashboard's four CSV files from live gold, also while its stream runs."""
+    export_live_dashboard(spark, folder, exports)
+
+
 def settle(
     spark: SparkSession,
     topic: str,
@@ -183,9 +244,16 @@ def sql(spark: SparkSession, root: str, statement: str, output: str | None = Non
     _deliver(spark.sql(statement), output)
 
 
-def report(spark: SparkSession, query: str, data: str, output: str | None = None) -> None:
+def report(
+    spark: SparkSession,
+    query: str,
+    data: str,
+    arguments: Sequence[str] = (),
+    output: str | None = None,
+) -> None:
     """Run one of the library's queries on a dataset folder."""
-    _deliver(QUERIES[query](spark, data), output)
+    function = QUERIES[query]
+    _deliver(function(spark, data, **query_arguments(function, arguments)), output)
 
 
 COMMANDS = (
@@ -195,13 +263,17 @@ COMMANDS = (
     compact,
     clean,
     average,
+    retract,
     load,
     refresh,
     export,
     snapshot,
+    sheets,
     rebuild,
     update,
     follow,
+    peek,
+    export_live,
     settle,
     sql,
     report,

@@ -10,6 +10,7 @@ from pathlib import Path
 from hazelake.catalog import QUERIES
 from hazelake.cli.commands import COMMANDS, LIVE_TABLES
 from hazelake.collectors.listings import BoundingBox
+from hazelake.functions.air_quality import DAILY_LIMITS
 from hazelake.session import build_session
 
 
@@ -22,9 +23,11 @@ def bounding_box(text: str) -> BoundingBox:
 OPTIONS = {
     "all_pollutants": {"action": "store_true", "help": "average all pollutants together"},
     "archive": {"help": "raw measurements that first replace the batch-loaded bronze table"},
+    "arguments": {"nargs": "+", "metavar": "NAME=VALUE", "help": "arguments of the query"},
     "as_of": {"type": datetime.date.fromisoformat, "help": "date to count back from; else today"},
     "box": {"type": bounding_box, "metavar": "W,S,E,N", "help": "bounding box in degrees"},
     "bronze": {"help": "folder of the bronze table"},
+    "buckets": {"type": int, "help": "subfolders of a per-location table (default: %(default)s)"},
     "by_sensor": {"action": "store_true", "help": "keep every sensor and pollutant of a location"},
     "checkpoint": {"help": "folder in which the stream keeps its position"},
     "connection": {"type": Path, "help": "JSON file with a JDBC `url` and its properties"},
@@ -36,8 +39,10 @@ OPTIONS = {
     "folder": {"help": "folder for the job's tables and checkpoint"},
     "from_end": {"action": "store_true", "help": "at the first start, skip what the topic holds"},
     "gold": {"help": "folder of the gold table"},
+    "k": {"type": int, "help": "points in the rolling mean, 1 to 32 (default: %(default)s)"},
     "lateness_minutes": {"type": int, "help": "how long a window waits (default: %(default)s)"},
-    "live_table": {"choices": LIVE_TABLES, "help": "the table to keep current"},
+    "live_table": {"choices": LIVE_TABLES, "help": "the kind of live table"},
+    "locations": {"type": int, "nargs": "+", "metavar": "ID", "help": "those to show; else all"},
     "max_locations": {"type": int, "help": "most locations to take; else all"},
     "max_sensors": {"type": int, "help": "most sensors to take per location; else all"},
     "output": {"help": "new Parquet folder for the result; else its first rows are printed"},
@@ -47,11 +52,13 @@ OPTIONS = {
     "rejects": {"help": "folder for the windows without a location"},
     "root": {"help": "folder of the lakehouse"},
     "rows": {"type": int, "help": "number of windows (default: %(default)s)"},
+    "sensors": {"type": int, "nargs": "+", "metavar": "ID", "help": "all withdrawn so far"},
     "silver": {"help": "folder of the silver table"},
     "sources": {"nargs": "+", "metavar": "FOLDER", "help": "bronze tables or raw archives"},
     "start": {"help": "first time to take, in ISO-8601; else 365 days before the end"},
     "statement": {"help": "Spark SQL"},
     "table": {"help": "folder of the serving table, or its name in the connected database"},
+    "threshold": {"choices": DAILY_LIMITS, "help": "health limit (default: %(default)s)"},
     "topic": {"help": "kafka://host:port/name?option=value, or a folder that stands in for it"},
     "views": {"help": "folder of the serving views"},
     "window_minutes": {"type": int, "help": "length of a window (default: %(default)s)"},
@@ -63,8 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("hazelake", description="Air-quality data jobs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
-        purpose = command.__doc__
-        subparser = subparsers.add_parser(command.__name__, help=purpose, description=purpose)
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
     return parser

@@ -1,24 +1,44 @@
 """Whole runs, started from the command line as a scheduler would start them."""
 
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
+from hazelake.catalog import QUERIES
+from hazelake.cli.arguments import query_arguments
 from hazelake.cli.parser import main
-from hazelake.plans import runs
+from hazelake.collectors.listings import BoundingBox, Selection
+from hazelake.lake.gold import build_gold
+from hazelake.plans import audits, runs
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.plans.queries import api_to_dashboard_run
+from hazelake.serving import incremental
 from hazelake.sources.dataset import input_path
 from hazelake.sources.topic import FolderTopic
+from hazelake.streaming.readings import LiveGold
 from tests import builders as make
-from tests.builders import DAY, csv_lines, data_files, day, reading, rows
+from tests.builders import DAY, at, csv_lines, data_files, day, reading, rows, values
 
 
 def run(command: str, **options) -> None:
     main([command, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
 
 
+def contents(lake: Lakehouse) -> tuple[dict, dict]:
+    tables = {name: rows(table.drop("loaded_at")) for name, table in lake.tables().items()}
+    files = Path(lake.path("exports")).iterdir()
+    return tables, {file.name: sorted(csv_lines(file)) for file in files}
+
+
+@contextmanager
+def stopping_at(module, step: str):
+    with mock.patch.object(module, step, side_effect=OSError("stopped on purpose")):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 @pytest.fixture(scope="module")
 def fetched(spark, tmp_path_factory):
     """A dataset of pages with five readings: one is in both feeds and one has no location."""
@@ -74,11 +94,6 @@ def test_the_single_jobs_chain_through_their_folders(spark, fetched, folder):
 def test_an_update_equals_a_rebuild_and_spares_untouched_dates(spark, folder, capsys):
     lake, topic = Lakehouse(spark, f"{folder}/lake"), FolderTopic(spark, f"{folder}/topic")
 
-    def contents():
-        tables = {name: rows(table.drop("loaded_at")) for name, table in lake.tables().items()}
-        files = Path(lake.path("exports")).iterdir()
-        return tables, {file.name: sorted(csv_lines(file)) for file in files}
-
     archive = [reading(-40 * DAY, location=3), reading(0), reading(DAY), reading(DAY, location=2)]
     make.measurements(spark, *archive).write.parquet(f"{folder}/archive")
     run("rebuild", root=lake.root, archive=f"{folder}/archive", as_of=day(2))
@@ -88,11 +103,11 @@ def test_an_update_equals_a_rebuild_and_spares_untouched_dates(spark, folder, ca
     news += [reading(DAY, lat=11.0, ingested=1), reading(-50 * DAY, location=3, lat=12.0)]
     topic.append(make.messages(spark, *news, reading(2 * DAY, location=None), None))
     run("update", root=lake.root, topic=topic.path, as_of=day(2))
-    updated = contents()
+    updated = contents(lake)
     assert untouched < data_files(lake.gold.path)
 
     run("rebuild", root=lake.root, as_of=day(2))
-    assert contents() == updated
+    assert contents(lake) == updated
     run("sql", root=lake.root, statement="SELECT aqi_category(max(pm25_avg)) FROM serving")
     assert "USG" in capsys.readouterr().out
 
@@ -106,3 +121,143 @@ def test_nothing_is_exported_if_the_refresh_fails(spark, folder):
     with mock.patch.object(runs, "refresh_views", side_effect=OSError), pytest.raises(OSError):
         runs.refresh_and_export(make.gold(spark, (1, 0, 1.0)), make.bronze(spark), folder)
     assert list(Path(folder).iterdir()) == []
+
+
+def test_an_update_that_stops_before_each_step_in_turn_still_equals_a_rebuild(spark, folder):
+    lake, topic = Lakehouse(spark, f"{folder}/lake"), FolderTopic(spark, f"{folder}/topic")
+    archive = [reading(0), reading(DAY), reading(DAY, location=2)]
+    runs.run_batch(lake, make.measurements(spark, *archive))
+    runs.run_serving(lake, day(2))
+    exported = csv_lines(lake.path("exports/daily"))
+    news = [reading(0, 50.0), reading(DAY, location=2, parameter_id=1), reading(2 * DAY, 30.0)]
+    topic.append(make.messages(spark, *news, first_id=100))
+
+    for module, step in [
+        (runs, "merge_into_silver"),
+        (runs, "update_gold"),
+        (incremental, "upsert_serving_windows"),
+        (incremental, "update_daily_view"),
+        (incremental, "update_latest_view"),
+        (runs, "update_positions"),
+        (runs, "refresh_exceedances"),
+    ]:
+        with stopping_at(module, step):
+            runs.run_update(lake, topic, day(2))
+    assert csv_lines(lake.path("exports/daily")) == exported
+    assert rows(audits.location_figures(lake, runs.run_update(lake, topic, day(2)))) == [
+        (1, 3, 3, 3, 3, 2, 30.0, at(2 * DAY), 30.0, 3),
+        (2, 1, 0, 0, 0, 0, None, None, None, 0),
+    ]
+    updated = contents(lake)
+    run("rebuild", root=lake.root, as_of=day(2))
+    assert contents(lake) == updated
+
+
+def test_an_update_refuses_gold_of_another_window_length_before_it_writes(spark, folder):
+    lake = Lakehouse(spark, folder)
+    build_gold(make.bronze(spark, reading()), lake.gold.path, window_minutes=60)
+    with pytest.raises(ValueError, match="15 minutes"):
+        runs.run_update(lake, FolderTopic(spark, f"{folder}/topic"))
+    assert [path.name for path in Path(folder).iterdir()] == ["gold"]
+
+
+def test_a_batch_run_gives_the_same_counts_after_a_stop_and_when_repeated(spark, folder):
+    readings = [reading(0), reading(0), reading(1), reading(DAY, parameter_id=1), reading(ts="n/a")]
+    lake, archive = Lakehouse(spark, folder), make.measurements(spark, *readings)
+    with stopping_at(runs, "build_gold"):
+        runs.run_batch(lake, archive)
+    for _ in range(2):
+        runs.run_batch(lake, archive)
+        counts = rows(audits.layer_counts(lake))
+        assert counts == [(None, 1, 0, 0, 0), (day(0), 3, 2, 1, 2), (day(1), 1, 1, 0, 0)]
+
+
+def test_the_topic_reaches_the_leaderboard_once_whichever_stage_stops(spark, folder):
+    make.measurements(spark, reading(0, 10.0), reading(0, 16.0, 2)).write.parquet(f"{folder}/old")
+    lake, topic = Lakehouse(spark, f"{folder}/lake"), FolderTopic(spark, f"{folder}/topic")
+    topic.append(make.messages(spark, reading(0, 20.0), reading(DAY, 40.0), None))
+    for step in ("build_silver", "build_gold", "export_leaderboard"):
+        with stopping_at(runs, step):
+            runs.run_topic_to_leaderboard(lake, topic, f"{folder}/old")
+    runs.run_topic_to_leaderboard(lake, topic, f"{folder}/old")
+    assert csv_lines(lake.path("exports/exceedance_30d"))[1:] == ["1,2,1,30.0,2", "2,1,0,16.0,1"]
+    assert lake.streamed_bronze.read().count() == 3
+
+
+def test_a_second_daily_run_replaces_the_views_and_the_files(spark, folder):
+    earlier = make.gold(spark, (9, -40 * DAY, 20.0))
+    runs.refresh_and_export(earlier, make.bronze(spark), folder, day(-40))
+    gold = make.gold(spark, (1, 0, 10.0), (1, 15, 600.0), (2, 0, 16.0), (2, DAY, 501.0))
+    published = runs.refresh_and_export(gold, make.bronze(spark), folder, day(1))
+    compared = rows(audits.daily_view_against_file(published))
+    assert compared == [(day(0), 2, 2, 2, 1), (day(1), 1, 0, 1, 0)]
+    assert {id_ for view in published.views for id_ in values(view.read(), "location_id")} == {1, 2}
+
+
+def test_live_tables_are_read_and_exported_while_their_stream_runs(spark, folder):
+    topic, live = FolderTopic(spark, f"{folder}/topic"), f"{folder}/live"
+    topic.append(make.messages(spark, reading(0, 20.0), reading(1, 40.0)))
+    running = LiveGold(topic, live).start(every="0 seconds")
+    try:
+        running.processAllAvailable()
+        run("peek", live_table="gold", folder=live, output=f"{folder}/gold")
+        run("export-live", folder=live, exports=folder)
+        assert running.isActive
+    finally:
+        running.stop()
+    assert rows(spark.read.parquet(f"{folder}/gold"), "pm25_avg", "samples") == [(30.0, 2)]
+    assert csv_lines(f"{folder}/daily")[1:] == ["1,2025-08-01,30.0,2,0,1"]
+    with pytest.raises(FileNotFoundError, match="alerts"):
+        run("peek", live_table="alerts", folder=live)
+
+
+def test_sheets_are_drawn_from_files_with_the_viewers_choices(spark, tmp_path):
+    # These exports, with their columns out of order, are made up for the test.
+    exports = {
+        "ts_15min": "pm25_avg,window_start,location_id\n1,2025-08-01,1\n3,2025-08-02,1\n"
+        "9,2025-08-03,1\n99,2025-08-03,2",
+        "daily": "date,location_id,pm25_daily_avg\n2025-08-01,1,4\n2025-08-01,2,99",
+        "exceedance_30d": "epa_exceed_days,avg_pm25,location_id\n3,1,1\n"
+        + "".join(f"0,99,{number}\n" for number in range(2, 30)),
+    }
+    for name, text in exports.items():
+        (tmp_path / name).write_text(text)
+    run("sheets", exports=tmp_path, k=2, threshold="EPA", locations=1, output=tmp_path)
+
+    def sheet(name, *columns):
+        return rows(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    assert sheet("trend", "rolling_pm25") == [(1.0,), (2.0,), (6.0,)]
+    assert sheet("calendar", "weekday", "month", "pm25_mean") == [("Friday", 7, 4.0)]
+    assert sheet("leaderboard", "location_id", "exceed_days") == [(1, 3)]
+    with pytest.raises(Exception, match="exceedance_30d lacks the column who_exceed_days"):
+        run("sheets", exports=tmp_path)
+    with pytest.raises(Exception, match="elsewhere/ts_15min"):
+        run("sheets", exports=tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="from 1 to 32"):
+        run("sheets", exports=tmp_path, k=33)
+
+
+def test_sensors_are_withdrawn_by_their_ids(spark, folder):
+    archive, silver, gold = [f"{folder}/{name}" for name in ("archive", "silver", "gold")]
+    make.measurements(spark, reading(0, 1.0), reading(0, 9.0, sensor_id=7)).write.parquet(archive)
+    run("clean", sources=archive, silver=silver)
+    run("average", silver=silver, gold=gold)
+    run("retract", sources=archive, silver=silver, gold=gold, sensors=7)
+    assert values(spark.read.parquet(gold), "pm25_avg") == [1.0]
+
+
+def test_a_report_takes_the_arguments_of_its_query(spark, fetched, folder):
+    arguments = ["--arguments", "country=", "box=19,9,21,11", f"--output={folder}/found"]
+    main(["report", "--query=locations_in_area", f"--data={fetched}", *arguments])
+    assert values(spark.read.parquet(f"{folder}/found"), "location_id") == [1]
+
+    def parsed(query, assignment):
+        return list(query_arguments(QUERIES[query], [assignment]).values())
+
+    assert parsed("exceedance_30d_view", "as_of=2025-08-02") == [day(1)]
+    assert parsed("dashboard_sheets_from_exports", "locations=3,4") == [[3, 4]]
+    selection = Selection(2, None, BoundingBox(1, 2, 3, 4), 9)
+    assert parsed("history_backfill_publish", "selection=2,,1:2:3:4,9") == [selection]
+    with pytest.raises(ValueError, match=r"takes the arguments \['k'\]"):
+        parsed("trend_rolling_mean", "n=4")
