@@ -43,7 +43,9 @@ def datasets():
 
 @pytest.fixture(scope="session")
 def data_dir(request, datasets):
-    return f"{datasets}/{request.config.getoption('dataset', 'sf0.001')}"
+    """The dataset that the test asks for as a parameter, or else the one of the whole run."""
+    name = getattr(request, "param", request.config.getoption("dataset", "sf0.001"))
+    return f"{datasets}/{name}"
 
 
 @pytest.fixture(scope="session")

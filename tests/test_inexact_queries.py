@@ -11,6 +11,7 @@ from tests.comparison import assert_matches_sql
 # With fewer rows than these, a good model can lose to a plain guess by chance.
 ENOUGH_FORECASTS = 500
 ENOUGH_PROFILES = 50
+on_enough_data = pytest.mark.parametrize("data_dir", ["sf0.1"], indirect=True)
 
 ACTIVE_COUNTS = """
 SELECT grain, period_start, count(DISTINCT location_id), count(DISTINCT sensor_id)
@@ -97,16 +98,18 @@ def test_quantiles_are_within_half_a_percent_in_rank(query, exact):
             assert np.less_equal(levels, estimate).sum() >= (share - 0.005) * count - 1
 
 
+@on_enough_data
 def test_the_forecast_covers_the_held_out_days_and_beats_the_previous_day(query, database):
     result = query("next_day_pm25_forecast")
     assert_matches_sql(result.drop("predicted"), database, with_shared_tables(HELD_OUT_DAYS))
     days = result.toArrow().to_pandas()
     assert days.predicted.between(0, 1000).all()
-    if len(days) >= ENOUGH_FORECASTS:
-        errors = days[["predicted", "previous"]].sub(days.actual, axis=0).abs().mean()
-        assert errors.predicted < errors.previous
+    assert len(days) >= ENOUGH_FORECASTS
+    errors = days[["predicted", "previous"]].sub(days.actual, axis=0).abs().mean()
+    assert errors.predicted < errors.previous
 
 
+@on_enough_data
 def test_the_risk_covers_the_held_out_days_and_beats_plain_guesses(query, exact):
     result = query("next_day_exceedance_risk")
     assert rows(result.drop("probability")) == [
@@ -114,24 +117,25 @@ def test_the_risk_covers_the_held_out_days_and_beats_plain_guesses(query, exact)
     ]
     days = result.toArrow().to_pandas()
     assert days.probability.between(0, 1).all()
-    if len(days) >= ENOUGH_FORECASTS:
-        errors = days[["probability", "exceeded_before"]].sub(days.exceeded, axis=0).pow(2).mean()
-        assert errors.probability < min(errors.exceeded_before, days.exceeded.var(ddof=0))
+    assert len(days) >= ENOUGH_FORECASTS
+    errors = days[["probability", "exceeded_before"]].sub(days.exceeded, axis=0).pow(2).mean()
+    assert errors.probability < min(errors.exceeded_before, days.exceeded.var(ddof=0))
 
 
+@on_enough_data
 def test_profiles_are_exact_and_their_clusters_tight(query, exact):
     found = rows(query("daily_profile_clusters"))
     assert [row[:2] for row in found] == [
         (location, pytest.approx(np.divide(levels, np.mean(levels))))
         for location, levels in exact(BLOCK_MEDIANS)
     ]
-    if len(found) >= ENOUGH_PROFILES:
-        _, profiles, clusters = map(np.array, zip(*found))
-        centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(4)])
-        nearest = np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(axis=1)
-        assert np.mean(nearest == clusters) >= 0.95
-        spread = np.square(profiles - profiles.mean(axis=0)).sum()
-        assert np.square(profiles - centres[clusters]).sum() <= spread / 2
+    assert len(found) >= ENOUGH_PROFILES
+    _, profiles, clusters = map(np.array, zip(*found))
+    centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(4)])
+    nearest = np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(axis=1)
+    assert np.mean(nearest == clusters) >= 0.95
+    spread = np.square(profiles - profiles.mean(axis=0)).sum()
+    assert np.square(profiles - centres[clusters]).sum() <= spread / 2
 
 
 def test_the_serving_table_holds_the_located_windows_with_a_load_time(query, database):
