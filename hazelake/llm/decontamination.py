@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.llm.cgk import LEAD, WindowIndex, allowed_edits, random_symbols
-from hazelake.llm.documents import identity, whole_text, without
+from hazelake.llm.documents import identity, unicode_text, without
 from hazelake.llm.tasks import Batches, map_batches, offsets_of, text_chunks
 from hazelake.llm.words import places_in, plain_words
 from hazelake.operators.ordered import running_total
@@ -59,7 +59,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     used in full. Ids on both sides may be null or repeated; every row counts. If either table is
     empty there are no leaks.
     """
-    texts = docs.select(identity(), whole_text())
+    texts = docs.select(identity(), unicode_text())
     schema = "identity struct<doc_id long, version long>, " + ", ".join(f"{c} long" for c in _LEAK)
     spark = docs.sparkSession
     found = []
@@ -189,7 +189,7 @@ def _padded_rows(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
+    items = benchmark.select(F.col("item_id").cast("long"), unicode_text())
     sized = items.withColumn("size", F.octet_length("text")).filter("size > 0")
     numbered = running_total(sized, [], ["item_id", "text"], "size", "end")
     block = ((F.col("end") - F.col("size")) / block_bytes).cast("long")

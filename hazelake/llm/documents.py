@@ -33,6 +33,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def unicode_text() -> Column:
+    """The same for code that decodes it: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def identity() -> Column:
     """A join key that is never null and tells apart different texts under one id.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.llm import pfor, storage
-from hazelake.llm.documents import doc_id, whole_text
+from hazelake.llm.documents import doc_id, unicode_text
 from hazelake.llm.shards import ShardReader, ShardWriter
 from hazelake.llm.tasks import Batches, map_batches, ranges_of_size, task_count, text_chunks
 from hazelake.llm.tokenizer import DocumentEncoder
@@ -53,7 +53,7 @@ def write_token_store(
         raise FileExistsError(f"{folder} already holds a token store")
     order = ["doc_id", F.xxhash64("text")]
     in_order = (
-        docs.select(doc_id(), whole_text())
+        docs.select(doc_id(), unicode_text())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order, "text")
     )

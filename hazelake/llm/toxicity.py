@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.llm.documents import doc_id, identity, whole_text, without
+from hazelake.llm.documents import doc_id, identity, unicode_text, without
 from hazelake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from hazelake.llm.tasks import Batches, expand, map_batches, map_texts, text_chunks
 from hazelake.llm.words import places_in, plain_words
@@ -59,13 +59,13 @@ class ToxicityModel:
         the lower on a tie. A null or empty text scores like any text without a known term, and a
         long one counts in full. Ids may be null or repeated. An empty table gives no rows.
         """
-        scored = self._scored(docs.select(doc_id(), whole_text()))
+        scored = self._scored(docs.select(doc_id(), unicode_text()))
         toxic = (F.col("expected_severity") > max_severity).alias("toxic")
         return scored.select("doc_id", toxic, "expected_severity", "grade", "grade_probabilities")
 
     def drop_toxic(self, docs: DataFrame, max_severity: float = MAX_SEVERITY) -> DataFrame:
         """The rows that `score` does not call toxic, with all their columns."""
-        scored = self._scored(docs.select(identity(), whole_text()))
+        scored = self._scored(docs.select(identity(), unicode_text()))
         return without(docs, scored.filter(F.col("expected_severity") > max_severity))
 
     def _scored(self, texts: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def _examples(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
     )
-    labelled = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
+    labelled = docs.select(doc_id(), unicode_text()).join(F.broadcast(sample), "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "grade").agg(F.min("text").alias("text")))
     terms = _select_terms(examples, training)
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hazelake.llm.documents import TABLES
@@ -51,8 +52,10 @@ def test_every_stage_takes_effect_and_keeps_all_columns(spark, dataset, folder,
     ]
 
 
-@pytest.mark.parametrize("rows", [[], [(None,) * 5]])
+@pytest.mark.parametrize("rows", [[], [(None,) * 5, (1, "ff20c3", None, None, None)]])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_no_rows_and_a_row_of_nulls_pass_through(spark, dataset, name, rows):
-    docs = corpus(spark, rows, TABLES["documents"])
+def test_no_rows_nulls_and_broken_bytes_pass_through(spark, dataset, name, rows):
+    # The bytes, which are no UTF-8, are made up for the test.
+    broken = F.unhex("text").cast("string")
+    docs = corpus(spark, rows, TABLES["documents"]).withColumn("text", broken)
     assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, dataset).collect()) == len(rows)
