@@ -1,4 +1,4 @@
-"""Catalogs of known licences: rows of a `license` identifier and one `text` that stands for it."""
+"""Catalogs of known licences: rows of a `license` identifier and the `digest` of a text of it."""
 
 from collections.abc import Iterator
 from importlib.resources import files
@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazelake.llm.licenses import digest_catalog
+
 # SPDX identifiers, with the names by which notices call them.
 LICENSE_NAMES = {
     "0BSD": "the BSD Zero Clause License",
@@ -42,18 +44,50 @@ NOTICE_OPENINGS = (
     "License:",
 )
 
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} Public License as published by the Free Software Foundation, either version {} of "
+    "the License, or (at your option) any later version."
+)
+
+# The first paragraphs of the headers that licences recommend for source files.
+HEADERS = {
+    "AGPL-3.0": _GNU_HEADER.format("Affero General", 3),
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at"
+    ),
+    "GPL-2.0": _GNU_HEADER.format("General", 2),
+    "GPL-3.0": _GNU_HEADER.format("General", 3),
+    "LGPL-3.0": _GNU_HEADER.format("Lesser General", 3),
+}
+
+# What `digest_catalog` gives for the entire texts of licences too long to be kept here.
+LONG_LICENSES = {
+    "Apache-2.0": "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+    "CC0-1.0": "39d45f9c62b038145006a228a201a41f601ba17dc8b3133443fa291466ba1913",
+    "GFDL-1.3": "cc84a6c6a2b84e8cde0619ed37d987e1a9b39e53ddcaf34f4735e2138dfe6e4a",
+    "GPL-2.0": "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b",
+    "GPL-3.0": "819b06c3996f37850917e7a4bd9811c4ff2e4e1b9fa0722a8cfb495eab6588cf",
+    "LGPL-2.1": "b62d04c0ab535d82cb96aefa3f4237155d798a1f839aca5ae98ba49f03f3bc7b",
+    "LGPL-3.0": "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",
+    "MPL-2.0": "2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b",
+}
+
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, and the usual notices of `LICENSE_NAMES`."""
-    identifiers, texts = zip(*_full_texts(), *_notices())
-    return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
+    """The most common licences in full, and the usual notices of `LICENSE_NAMES`."""
+    identifiers, texts = zip(*_full_texts(), *_notices(), *HEADERS.items())
+    short = spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
+    long = pa.table({"license": list(LONG_LICENSES), "digest": list(LONG_LICENSES.values())})
+    return digest_catalog(short).unionByName(spark.createDataFrame(long))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one file `<identifier>.txt` for each licence, as the SPDX list provides."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     identifier = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return texts.select(identifier.alias("license"), F.col("value").alias("text"))
+    return digest_catalog(texts.select(identifier.alias("license"), F.col("value").alias("text")))
 
 
 def _full_texts() -> Iterator[tuple[str, str]]:

@@ -50,18 +50,27 @@ _IGNORED = f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_RIGHTS_RESERVED}|{_LIST_NUMBER}
 _SEPARATORS = r"[^\p{L}\p{N}\n](?:[^\p{L}\p{N}\n]++|(?<! ))"
 
 
+def digest_catalog(texts: DataFrame) -> DataFrame:
+    """The `license` and `digest` of each known `text`. One without words stands for nothing."""
+    lines = texts.select("license", _canonical_lines(whole_text()).alias("lines"))
+    worded = lines.filter(F.col("lines").rlike(r"\S"))
+    return worded.select("license", _digest(F.col("lines")).alias("digest"))
+
+
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each document: `doc_id`, the `digest` of its entire text, its `license` and `notices`.
 
     `license` is the catalog's identifier if the entire text is a known one. `notices` are the
-    sorted identifiers of which an entire line or paragraph is a known text. Where catalog texts
-    tie, the first identifier in sort order counts; entries with a null or no words are ignored.
+    sorted identifiers of which an entire line or paragraph is a known text. Where entries of
+    the catalog tie, the first identifier in sort order counts; those with a null are ignored.
 
     A null or empty text has the digest of no words and no licence; a long one is hashed in full.
     Ids may be null, and rows that repeat both id and text give one row. An empty table gives no
     rows, and an empty catalog no licences. Only digests are shuffled.
     """
-    found = _digests(docs).join(_known_digests(catalog), "digest", "left")
+    # Once the catalog is stored Spark knows its size, and broadcasts it only if that allows.
+    known = materialize(catalog.groupBy("digest").agg(F.min("license").alias("license")))
+    found = _digests(docs).join(known, "digest", "left")
     entire = F.col("place") == 0
     return (
         found.filter(entire | F.col("license").isNotNull())
@@ -83,14 +92,6 @@ def _digests(docs: DataFrame) -> DataFrame:
     return each.select("identity", "place", _digest(F.col("unit")).alias("digest"))
 
 
-def _known_digests(catalog: DataFrame) -> DataFrame:
-    """Stored, so that Spark knows their size and builds the hash join's table from them."""
-    lines = catalog.select("license", _canonical_lines(whole_text()).alias("lines")).dropna()
-    worded = lines.filter(F.col("lines").rlike(r"\S"))
-    by_digest = worded.groupBy(_digest(F.col("lines")).alias("digest"))
-    return materialize(by_digest.agg(F.min("license").alias("license")))
-
-
 def _canonical_lines(text: Column) -> Column:
     """The canonical words of a text, still on their lines."""
     terms = F.regexp_replace(F.lower(text), _IGNORED, "")

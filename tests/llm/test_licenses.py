@@ -3,14 +3,18 @@
 import hashlib
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
-from hazelake.llm.license_catalog import built_in_catalog, read_catalog
-from hazelake.llm.licenses import scan_licenses
+import pytest
+
+from hazelake.llm.license_catalog import LONG_LICENSES, built_in_catalog, read_catalog
+from hazelake.llm.licenses import digest_catalog, scan_licenses
 from hazelake.llm.queries import known_licenses
 from tests.llm.corpora import corpus, prose, tuples
 
 FOLDER = files("hazelake.llm") / "license_texts"
 TEXTS = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in FOLDER.iterdir()}
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -38,6 +42,17 @@ def test_every_layout_of_every_licence_is_recognised(spark):
     assert tuples(result, "doc_id", "license") == list(enumerate(name for name, _ in cases))
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system keeps no licence texts")
+def test_the_digests_of_long_licences_and_their_headers_are_current(spark):
+    names = [name.removesuffix(".0") if "GPL" in name else name for name in LONG_LICENSES]
+    texts = [(SYSTEM_FOLDER / name).read_text("utf-8") for name in names]
+    texts[0] = texts[0].replace("[yyyy] [name of copyright owner]", "2020 A. Person")
+    result = scan_licenses(corpus(spark, enumerate(texts)), built_in_catalog(spark))
+    assert tuples(result, "doc_id", "license") == list(enumerate(LONG_LICENSES))
+    with_header = result.filter("array_contains(notices, license)")
+    assert tuples(with_header, "license") == [("Apache-2.0",), ("GPL-2.0",), ("GPL-3.0",)]
+
+
 def test_other_terms_are_another_licence(spark):
     mit = TEXTS["MIT"]
     altered = [mit + "Not for sale.", mit.replace("sell", "not sell"), mit[:-30], mit * 2]
@@ -64,7 +79,7 @@ def test_odd_rows_and_an_own_catalog(spark, tmp_path, as_on_a_cluster):
     for name, text in own.items():
         (tmp_path / f"{name}.txt").write_text(text)
     nulls = spark.createDataFrame([(None, "other"), ("None", None)], "license string, text string")
-    catalog = read_catalog(spark, str(tmp_path)).union(nulls)
+    catalog = read_catalog(spark, str(tmp_path)).union(digest_catalog(nulls))
     docs = corpus(spark, [(1, None), (2, ""), *[(3, "other")] * 2, (None, "Do, as you like")])
 
     def digest(words):
