@@ -8,7 +8,6 @@ from hazelake.dashboard.scope import Scope
 from hazelake.functions.air_quality import category, exceed_day_counts, exceeds
 from hazelake.functions.time import weekday_name
 from hazelake.lake.gold import WINDOW_KEY, located
-from hazelake.operators.ordered import number_rows
 from hazelake.operators.ranking import top_rows
 from hazelake.serving.views import daily_means
 
@@ -89,11 +88,6 @@ def worst_first() -> list[Column]:
     return [F.desc("who_exceed_days"), *highest_first()]
 
 
-def with_places(board: DataFrame) -> DataFrame:
-    """Add `place`, numbering all rows of the leaderboard from 1."""
-    return number_rows(board, [], worst_first(), "place")
-
-
 def newest_snapshot(gold: DataFrame, rows: int = SNAPSHOT_ROWS) -> DataFrame:
     """The newest gold windows, numbered by `row_no` from the oldest of them."""
     oldest_first = ["window_start", "location_id"]

@@ -11,6 +11,7 @@ from hazelake.dashboard.sheets import ROLLING_POINTS
 from hazelake.dashboard.workbook import draw_workbook
 from hazelake.lake.gold import WINDOW_KEY, located
 from hazelake.lake.inputs import archive_gold, gold_and_positions
+from hazelake.operators.ordered import number_in_file_order
 from hazelake.sources.dataset import read_input
 from hazelake.sources.scratch import materialize, scratch_path
 
@@ -41,7 +42,8 @@ def export_latest_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_exceedance_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all locations ranked by their recent days above the WHO limit."""
     scope = archive_scope(spark, data_dir)
-    return assets.with_places(exports.export_leaderboard(scope, scratch_path(spark, "exports")))
+    board = exports.export_leaderboard(scope, scratch_path(spark, "exports"))
+    return number_in_file_order(board, "place")
 
 
 def export_newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

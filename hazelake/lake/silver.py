@@ -68,11 +68,13 @@ def clean_readings(bronze: DataFrame, key: Sequence[str] = READING_KEY) -> DataF
 
 def readings_by_sensor(bronze: DataFrame) -> DataFrame:
     """Clean readings that keep every sensor and pollutant, with their number of `versions`."""
-    winner = F.max(F.struct(*VERSION, "value", "lat", "lon"))
+    version = [*VERSION, "value", "lat", "lon"]
     return (
         usable_readings(bronze)
+        .select(*SENSOR_READING_KEY, *version)
+        .distinct()
         .groupBy(*SENSOR_READING_KEY)
-        .agg(winner.alias("winner"), F.count_distinct("message_id").alias("versions"))
+        .agg(F.max(F.struct(*version)).alias("winner"), F.count("*").alias("versions"))
         .select(
             "location_id",
             "sensor_id",

@@ -43,7 +43,14 @@ def total_so_far(amount: Column, keys: Sequence[str], order: Order) -> Column:
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1. Without `keys` the whole table is one group."""
-    return _numbered(rows, keys, order, name).drop(GROUP_SIZE)
+    return _numbered(sort_into_slices(rows, [*keys, *order]), keys, name).drop(GROUP_SIZE)
+
+
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 as they lie in the sorted files that they are read from, with no sort."""
+    piece = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    sliced = rows.withColumns({SLICE: piece, POSITION: F.monotonically_increasing_id()})
+    return _numbered(materialize(sliced), [], name).drop(GROUP_SIZE)
 
 
 def running_total(
@@ -70,7 +77,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     spread over slices as long as its rows differ in some other column.
     """
     present = rows.filter(F.col(value).isNotNull())
-    return _numbered(present, keys, [value, F.hash(*rows.columns)], RANK)
+    return _numbered(sort_into_slices(present, [*keys, value, F.hash(*rows.columns)]), keys, RANK)
 
 
 def quantile(value: str, share: float) -> Column:
@@ -85,8 +92,8 @@ def _value_at(value: str, rank: Column) -> Column:
     return F.max(F.when(F.col(RANK) == rank, F.col(value)))
 
 
-def _numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    sliced = sort_into_slices(rows, [*keys, *order])
+def _numbered(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    columns = sliced.drop(SLICE, POSITION).columns
     stretch = [*keys, SLICE]
     offsets = (
         sliced.groupBy(*stretch)
@@ -98,7 +105,7 @@ def _numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) ->
         )
     )
     number = F.col(POSITION) + F.col("_offset")
-    return join_on(sliced, offsets, stretch).select(*rows.columns, number.alias(name), GROUP_SIZE)
+    return join_on(sliced, offsets, stretch).select(*columns, number.alias(name), GROUP_SIZE)
 
 
 def _total_before(amount: Column, keys: Sequence[str]) -> Column:

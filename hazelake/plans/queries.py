@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hazelake.collectors.history import history_readings
 from hazelake.collectors.live import live_readings
-from hazelake.dashboard.assets import with_places
 from hazelake.dashboard.exports import inventory
 from hazelake.lake.inputs import gold_and_positions
 from hazelake.operators.batches import consecutive_parts
+from hazelake.operators.ordered import number_in_file_order
 from hazelake.plans import audits, runs
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving.queries import AS_OF
@@ -62,7 +62,7 @@ def topic_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, lake.path("topic"))
     topic.append(read_input(spark, data_dir, "topic_messages"))
     archive_path = input_path(data_dir, "measurements")
-    return with_places(runs.run_topic_to_leaderboard(lake, topic, archive_path))
+    return number_in_file_order(runs.run_topic_to_leaderboard(lake, topic, archive_path), "place")
 
 
 def api_to_dashboard_run(

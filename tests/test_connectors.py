@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from hazelake.operators.keys import IntegrityError
+from hazelake.operators.ordered import number_in_file_order
 from hazelake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from hazelake.sources.csv_files import read_csv, write_csv
 from hazelake.sources.jdbc import JdbcTable
@@ -57,6 +58,13 @@ def test_csv_names_match_in_any_case_and_a_file_that_cannot_be_bound_is_named(sp
         read_csv(spark, [str(tmp_path)], SITES).count()
 
 
+def test_an_export_keeps_its_order_across_parts_and_splits(spark, folder, as_on_a_cluster, setting):
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    written = write_csv(spark.range(500).orderBy("id", ascending=False), folder)
+    assert len(written.inputFiles()) > 1
+    assert rows(number_in_file_order(written, "place")) == [(n, 500 - n) for n in range(500)]
+
+
 def test_a_failed_job_leaves_the_earlier_export(spark, folder):
     write_csv(spark.range(2), folder)
     with pytest.raises(SparkRuntimeException):

@@ -56,8 +56,8 @@ def test_rounding_noise_does_not_decide_a_place(spark):
     means = [(1, 0, 0.3), (2, 0, 0.1 + 0.2), (3, 0, 0.300001)]
     means += [(4, 0, 1 / 1024 - 1e-17), (5, 0, 1 / 1024 + 1e-17)]
     board = frame(spark, "location_id long, who_exceed_days long, avg_pm25 double", means)
-    places = rows(assets.with_places(board), "place", "location_id")
-    assert places == list(enumerate([3, 1, 2, 4, 5], 1))
+    ranked = board.orderBy(assets.worst_first()).collect()
+    assert [row.location_id for row in ranked] == [3, 1, 2, 4, 5]
 
 
 def test_the_files_read_back_as_they_were_written(spark, folder):
