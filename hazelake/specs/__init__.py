@@ -6,9 +6,11 @@ define. `{instant:ts}`, `{number:json}`, `{category:pm25}` and `{ranked:mean}` s
 expressions in the files of those names.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 # The prefixes under which `layers.sql` is defined: for the archive, the topic, and both together.
 _FEEDS = ("", "topic_", "combined_")
@@ -17,8 +19,7 @@ _EXPRESSION = re.compile(r"\{(\w+):(\w[^{}]*)\}")
 
 def specification(query: Callable) -> str | None:
     """The DuckDB statement for a query function, or none if its result is not fixed exactly."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_tables(statement.read_text("utf-8")) if statement.is_file() else None
 
 
