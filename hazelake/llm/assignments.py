@@ -78,7 +78,7 @@ class Program:
         """The literals that flow into an assignment, other than through the `visited` ones.
 
         Those on the way are added to `visited`, which ends cycles, and lets a caller follow many
-        assignments without reading a shared chain twice. A bare word that is never assigned to is
+        assignments without reading a shared chain twice. A lone word that is never assigned to is
         a literal itself, as in `mode: fast`.
         """
         found, stack = [], [number]
@@ -93,11 +93,12 @@ class Program:
 
     def _resolved(self, number: int) -> Iterator[Operand | int]:
         """The operands of an assignment, with each use replaced by the assignment that it means."""
-        for operand in self.assignments[number].operands:
-            numbers = self._numbers_of.get(operand.name, [])
-            if numbers:
+        operands = self.assignments[number].operands
+        for operand in operands:
+            is_lone_word = len(operands) == 1 and self._text[operand.start] not in "${"
+            if numbers := self._numbers_of.get(operand.name):
                 yield numbers[max(bisect_left(numbers, number) - 1, 0)]
-            elif operand.name is None or self._text[operand.start] not in "${":
+            elif operand.name is None or is_lone_word:
                 yield operand
 
 
@@ -110,16 +111,20 @@ def _assignments(text: str) -> Iterator[Assignment]:
 
 
 def _expression(text: str, position: int) -> Iterator[Operand]:
-    while token := _OPERAND.match(text, position):
+    """A chain of strings and names, or else one bare value."""
+    token, is_first = _OPERAND.match(text, position), True
+    while token:
         start, end = token.span(token.lastgroup)
-        quoted = token.lastgroup != "bare"
-        if not quoted and (use := _REFERENCE.fullmatch(text, start, end)):
+        if token.lastgroup != "bare":
+            yield from _interpolated(text[start:end], start, quoted=True)
+        elif use := _REFERENCE.fullmatch(text, start, end):
             yield Operand(start, end, name=use[1])
         else:
-            yield from _interpolated(text[start:end], start, quoted)
-        if not (plus := _PLUS.match(text, token.end())):
+            if is_first:
+                yield from _interpolated(text[start:end], start, quoted=False)
             return
-        position = plus.end()
+        plus = _PLUS.match(text, token.end())
+        token, is_first = plus and _OPERAND.match(text, plus.end()), False
 
 
 def _interpolated(content: str, offset: int, quoted: bool) -> Iterator[Operand]:
