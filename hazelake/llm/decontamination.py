@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.llm.cgk import LEAD, WindowIndex, allowed_edits, random_symbols
-from hazelake.llm.documents import identity, unicode_text, without
-from hazelake.llm.tasks import Batches, map_batches, offsets_of, text_chunks
+from hazelake.llm.documents import IDENTITY, identity, unicode_text
+from hazelake.llm.tasks import Batches, filter_texts, map_batches, offsets_of, text_chunks
 from hazelake.llm.words import places_in, plain_words
 from hazelake.operators.ordered import running_total
 from hazelake.sources.scratch import materialize
@@ -60,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     empty there are no leaks.
     """
     texts = docs.select(identity(), unicode_text())
-    schema = "identity struct<doc_id long, version long>, " + ", ".join(f"{c} long" for c in _LEAK)
+    schema = ", ".join([f"identity {IDENTITY}", *(f"{name} long" for name in _LEAK)])
     spark = docs.sparkSession
     found = []
     for items in _blocks(benchmark, search.block_bytes):
@@ -89,7 +89,15 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, search))
+    index = None
+    for items in _blocks(benchmark, search.block_bytes):
+        if index:
+            # What one block leaves is stored, so that a task never holds two indexes.
+            docs = materialize(docs)
+            index.unpersist()
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, search))
+        docs = filter_texts(docs, unicode_text(), partial(_are_clean, index))
+    return docs
 
 
 class BenchmarkIndex:
@@ -199,6 +207,10 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield in_block.sort_by([("item_id", "ascending"), ("text", "ascending")])
 
 
+def _are_clean(index: Broadcast, texts: pa.Array) -> np.ndarray:
+    return np.bincount(index.value.search(texts)[:, 0], minlength=len(texts)) == 0
+
+
 def _search_chunks(index: Broadcast, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         texts, items, *passage = index.value.search(chunk["text"]).T

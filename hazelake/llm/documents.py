@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hazelake.session import configure
 from hazelake.sources.dataset import input_path
-from hazelake.sources.scratch import materialize
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -17,6 +16,9 @@ TABLES = {
     "benchmark": "item_id long, text string",
 }
 
+# As nullable as a stored copy is, so that joining one needs no cast and keeps its partitioning.
+IDENTITY = "struct<doc_id long, version long>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset folder, read with its declared schema."""
@@ -43,19 +45,9 @@ def identity() -> Column:
 
     It sorts by `doc_id`, null first. Rows that repeat both id and text share it.
     """
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("version")).alias("identity")
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(IDENTITY).alias("identity")
 
 
 def whole_row() -> Column:
     """All columns as the struct `row`, out of the way of an operator's own; `row.*` undoes it."""
     return F.struct("*").alias("row")
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `identity` is not among the `rejected`.
-
-    Those are stored first, so Spark knows their size and moves the texts only if they are many.
-    """
-    identities = materialize(rejected.select("identity"))
-    rows = docs.select(identity(), whole_row())
-    return rows.join(identities, "identity", "left_anti").select("row.*")

@@ -58,8 +58,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of `near_duplicates`, that of its id, with all columns."""
     members = _members(docs, shingle_words, max_distance, CHUNK_ROWS)
-    leaders = members.filter("identity = leader").select("identity")
-    rows = docs.select(identity(), whole_row()).join(leaders, "identity", "left_semi")
+    leaders = members.filter("identity = leader").select("identity").distinct()
+    rows = docs.select(identity(), whole_row()).join(leaders.hint("shuffle_hash"), "identity")
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     return rows.withColumn("copy", copy).filter("copy = 1").select("row.*")
 

@@ -10,7 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,20 @@ def map_texts(rows: DataFrame, function: Callable[[pa.Array], Sequence], columns
     return map_batches(rows, apply, schema)
 
 
+def filter_texts(
+    rows: DataFrame, text: Column, keeps: Callable[[pa.Array], np.ndarray]
+) -> DataFrame:
+    """The rows whose `text` the function `keeps`. No other column leaves the JVM."""
+    _prepare(rows.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        return pa.chunked_array([keeps(c["text"]) for c in chunks], pa.bool_()).combine_chunks()
+
+    return rows.filter(is_kept(text))
+
+
 def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows in chunks that hold `CHUNK_BYTES` of `text`, plus one text at most."""
     for batch in batches:

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.llm.documents import doc_id, identity, unicode_text, without
+from hazelake.llm.documents import doc_id, unicode_text
 from hazelake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from hazelake.llm.tasks import Batches, expand, map_batches, map_texts, text_chunks
+from hazelake.llm.tasks import Batches, expand, filter_texts, map_batches, map_texts, text_chunks
 from hazelake.llm.words import places_in, plain_words
 from hazelake.sources.scratch import materialize
 
@@ -59,18 +59,14 @@ class ToxicityModel:
         the lower on a tie. A null or empty text scores like any text without a known term, and a
         long one counts in full. Ids may be null or repeated. An empty table gives no rows.
         """
-        scored = self._scored(docs.select(doc_id(), unicode_text()))
+        columns = "expected_severity double, grade int, grade_probabilities array<double>"
+        scored = map_texts(docs.select(doc_id(), unicode_text()), self._predict, columns)
         toxic = (F.col("expected_severity") > max_severity).alias("toxic")
         return scored.select("doc_id", toxic, "expected_severity", "grade", "grade_probabilities")
 
     def drop_toxic(self, docs: DataFrame, max_severity: float = MAX_SEVERITY) -> DataFrame:
         """The rows that `score` does not call toxic, with all their columns."""
-        scored = self._scored(docs.select(identity(), unicode_text()))
-        return without(docs, scored.filter(F.col("expected_severity") > max_severity))
-
-    def _scored(self, texts: DataFrame) -> DataFrame:
-        columns = "expected_severity double, grade int, grade_probabilities array<double>"
-        return map_texts(texts, self._predict, columns)
+        return filter_texts(docs, unicode_text(), lambda t: self._predict(t)[0] <= max_severity)
 
     def _predict(self, texts: pa.Array) -> list:
         grades = self.regression.grades

@@ -1,5 +1,6 @@
 """Each stage of the pipeline acts on what the one before it kept. All texts are made up."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -11,6 +12,8 @@ from hazelake.llm.token_store import read_token_store
 from hazelake.sources.scratch import materialize
 from tests.llm.corpora import assert_extra_columns_survive, corpus, prose, tuples
 
+TEXT_SHUFFLE = r"\) Exchange\nInput .*\b(?:text|row)#"
+
 ITEM = prose(1, 30)
 CLEAN = [(n, prose(n + 2, 40), "large" if n < 160 else "small") for n in range(200)]
 TOXIC = [(n, f"{prose(n + 2, 40)} grobnik", "large") for n in range(200, 230)]
@@ -30,13 +33,17 @@ def dataset(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_keeps_all_columns(spark, dataset, folder, encode):
+def test_every_stage_takes_effect_and_keeps_all_columns(spark, dataset, folder, encode, capsys):
     docs = first = corpus(spark, [*ROWS, ROWS[1]], TABLES["documents"])
-    ids = {}
+    ids, text_shuffles = {}, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, dataset))
+        result = stage(spark, docs, dataset)
+        result.explain("formatted")
+        text_shuffles.append(len(re.findall(TEXT_SHUFFLE, capsys.readouterr().out)))
+        docs = materialize(result)
         assert_extra_columns_survive(docs, first)
         ids[name] = Counter(row.doc_id for row in docs.collect())
+    assert text_shuffles == [0, 1, 0, 1]
     assert ids["toxicity"] == Counter([1, *range(200), *range(300, 305)])
     assert ids["near_dedup"] == Counter([*range(200), 302, 303])
     assert ids["decontamination"] == Counter([*range(200), 303])

@@ -94,12 +94,12 @@ def test_odd_rows_in_one_block_or_several(spark, block_bytes):
 
 
 def test_only_leaking_rows_go_and_empty_tables_leak_nothing(spark):
-    docs = corpus(spark, [(1, prose(1, 30)), (1, "clean"), (None, None)])
-    items = corpus(spark, [(1, prose(1, 20))], ITEMS)
-    kept = drop_contaminated(docs, items)
+    docs = corpus(spark, [(1, prose(1, 30)), (1, "clean"), (None, None), (2, prose(2, 20))])
+    items = corpus(spark, [(1, prose(1, 20)), (2, prose(2, 20))], ITEMS)
+    kept = drop_contaminated(docs, items, Search(block_bytes=100))
     assert tuples(kept, "doc_id", "text") == [(None, None), (1, "clean")]
     assert_extra_columns_survive(kept, docs)
-    assert drop_contaminated(docs, corpus(spark, [], ITEMS)).count() == 3
+    assert drop_contaminated(docs, corpus(spark, [], ITEMS)).count() == 4
     assert contamination(corpus(spark, []), items).count() == 0
 
 
