@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazelake.functions.air_quality import is_pm25
-from hazelake.functions.time import WINDOW_MINUTES, floor_time
+from hazelake.functions.time import WINDOW_MINUTES, minutes
 from hazelake.lake.bronze import bronze_table
 from hazelake.lake.gold import as_gold, gold_table, window_figures
 from hazelake.lake.silver import VERSION, usable_readings
@@ -35,10 +35,10 @@ class BronzeIngest(StreamJob):
 class ClosedWindows(StreamJob):
     """Appends each 15-minute PM2.5 window to the gold table at `path` once it is final.
 
-    A window closes once both the newest reading and the topic's own clock are `lateness_minutes`
-    past its end, so a sensor whose clock runs fast closes nothing early. Until then it takes every
-    reading, and corrections replace earlier values as in silver. Readings for a closed window are
-    dropped, and state is kept only for the open ones.
+    A window closes when a reading is seen that is `lateness_minutes` newer than its end. Until
+    then it takes every reading, and corrections replace earlier values as in silver. Readings for
+    a closed window are dropped, and state is kept only for the open ones. A reading from a clock
+    that runs fast waits in its own window, but closes no other early.
     """
 
     def __init__(
@@ -56,8 +56,7 @@ class ClosedWindows(StreamJob):
         # Spark goes by the smaller of two watermarks. Ticks have no pollutant and reach no window.
         lateness = f"{self.lateness_minutes} minutes"
         readings = usable_readings(bronze).withWatermark("ts_ts", lateness)
-        ticks = bronze.select(floor_time("appended_at", 1).alias("ts_ts"))
-        ticks = ticks.withWatermark("ts_ts", lateness)
+        ticks = self._ticks(bronze).withWatermark("ts_ts", lateness)
         both = readings.unionByName(ticks, allowMissingColumns=True)
         # The instant is a plain number here, so that lateness is judged by the window alone.
         window = F.window("ts_ts", f"{WINDOW_MINUTES} minutes")
@@ -77,6 +76,12 @@ class ClosedWindows(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _ticks(self, bronze: DataFrame) -> DataFrame:
+        """Times known to have come: none after its append, and none from a clock far ahead."""
+        credible = F.col("ts_ts") <= F.col("appended_at") + minutes(self.lateness_minutes)
+        time = F.least("ts_ts", "appended_at").alias("ts_ts")
+        return usable_readings(bronze).filter(credible).select(time)
+
 
 def _append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
     writer = rows.select(table.schema.names).writeStream.format("parquet").outputMode("append")

@@ -88,8 +88,8 @@ def test_a_closed_window_is_appended_once_and_later_readings_are_dropped(folder,
 
 def test_an_open_window_takes_every_reading_however_early_or_late(folder, topic, send):
     job = ClosedWindows(topic, f"{folder}/gold", f"{folder}/checkpoint", lateness_minutes=HOUR)
-    send(job, reading(1, 10.0), reading(70, 7.0), reading(200, 5.0), appended=70)
-    send(job, reading(12, 20.0), reading(5, 30.0), reading(1, 40.0, ingested=9), appended=70)
+    send(job, reading(1, 10.0), reading(70, 7.0), reading(200, 5.0), appended=135)
+    send(job, reading(12, 20.0), reading(5, 30.0), reading(1, 40.0, ingested=9), appended=135)
     closed = send(job, reading(DAY), appended=DAY)
     assert rows(closed, "window_start", "pm25_avg", "samples") == [
         (at(0), 30.0, 3),
