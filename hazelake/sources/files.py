@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from pathlib import PurePosixPath
 
@@ -54,6 +55,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+class Witnesses:
+    """One file from each named subfolder of `parent`, to tell later which were rewritten."""
+
+    def __init__(self, spark: SparkSession, parent: str, names: Iterable[str]) -> None:
+        self._file_system, location = _resolve(spark, parent)
+        self._files = {}
+        for name in names:
+            if listing := self._file_system.listStatus(location.suffix(f"/{name}")):
+                self._files[name] = listing[0].getPath()
+
+    def untouched(self) -> set[str]:
+        """The subfolders that still hold their file."""
+        return {name for name, file in self._files.items() if self._file_system.exists(file)}
+
+
 class OwnFolder:
     """A new, uniquely named folder below `parent`. Only such a folder can be removed."""
 

@@ -10,7 +10,7 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -198,29 +198,32 @@ class Table:
     def _replace_folders(self, rows: DataFrame, replaced: set[str], check: Check | None) -> None:
         stage = files.OwnFolder(self.spark, self.path, _STAGING_PREFIX)
         try:
-            filled = self._stage(stage.path, rows, check) if check else self._swap_in(rows)
+            if check:
+                vacated = replaced - self._stage(stage.path, rows, check)
+            else:
+                old_files = files.Witnesses(self.spark, self.path, replaced)
+                self._swap_in(rows)
+                vacated = old_files.untouched()
         except Exception:
             stage.remove()
             if replaced - self._stored_folders(None):
                 files.touch(self.spark, f"{self.path}/{_DAMAGED}")
             raise
-        for name in replaced - self._folder_names(filled):
+        for name in vacated:
             files.touch(self.spark, f"{stage.path}/vacated/{name}")
         files.touch(self.spark, f"{stage.path}/checked")
         self._publish(stage.path)
         stage.remove()
 
-    def _stage(self, stage: str, rows: DataFrame, check: Check) -> list:
+    def _stage(self, stage: str, rows: DataFrame, check: Check) -> set[str]:
+        """Store and check a copy of the rows, and return the folders that they will fill."""
         rows.select(self.schema.names).write.parquet(f"{stage}/rows")
         check(self._staged_rows(stage))
-        return self.partitions_of(self._staged_rows(stage))
+        return self._folder_names(self.partitions_of(self._staged_rows(stage)))
 
-    def _swap_in(self, rows: DataFrame) -> list:
-        """Overwrite just the partitions that get rows, and return those."""
-        filled = Observation()
-        writer = self._writer(rows, filled)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-        return list(filled.get["partitions"])
+    def _swap_in(self, rows: DataFrame) -> None:
+        """Overwrite just the partitions that get rows."""
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def _publish(self, stage: str) -> None:
         """Swap in the staged copy if there is one, and empty the partitions that got no rows."""
@@ -242,7 +245,7 @@ class Table:
     def _staged_rows(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
-    def _writer(self, rows: DataFrame, filled: Observation | None = None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks.
 
         Files are sorted by the key, so that a lookup can skip most of their row groups.
@@ -250,8 +253,5 @@ class Table:
         column, sql = self.partitioning
         placed = rows.select(self.schema.names).withColumn(column, F.expr(sql))
         dealt = self.distribute(placed) if self.distribute else placed.hint("rebalance", column)
-        if filled:
-            value = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
-            dealt = dealt.observe(filled, F.collect_set(value).alias("partitions"))
         writer = dealt.sortWithinPartitions(column, *self.key).write.format("parquet")
         return writer.partitionBy(column).option("path", self.path)
