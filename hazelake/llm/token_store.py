@@ -21,9 +21,8 @@ from hazelake.llm.documents import doc_id, unicode_text
 from hazelake.llm.shards import ShardReader, ShardWriter
 from hazelake.llm.tasks import Batches, map_batches, ranges_of_size, task_count, text_chunks
 from hazelake.llm.tokenizer import DocumentEncoder
-from hazelake.operators.ordered import running_total
+from hazelake.operators.ordered import total_so_far
 from hazelake.sources import files
-from hazelake.sources.scratch import materialize
 
 SHARD_TOKENS = 2**26
 
@@ -58,9 +57,9 @@ def write_token_store(
         .sortWithinPartitions(*order, "text")
     )
     write = partial(_write_shards, f"{folder}/shards", encoder, percentile, shard_tokens)
-    written = materialize(map_batches(in_order, write, _WRITTEN))
-    ends = running_total(written, [], ["shard"], "n_tokens", "start")
-    manifest = ends.withColumn("start", F.col("start") - F.col("n_tokens"))
+    # One short row for each file is little enough for one task, and makes the manifest one file.
+    start = total_so_far(F.col("n_tokens"), [], ["shard"]) - F.col("n_tokens")
+    manifest = map_batches(in_order, write, _WRITTEN).withColumn("start", start)
     manifest.write.parquet(f"{folder}/manifest")
 
 
