@@ -66,6 +66,8 @@ def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, stop in ranges_of_size(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
             yield batch.slice(first, stop - first)
+    # A worker outlives its task, and Arrow would keep what it freed for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def ranges_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
