@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hazelake.llm.tasks import expand, offsets_of
+from hazelake.llm.tasks import expand, offsets_of, ranges_of_size
 
 # Walks from nearby starts merge, so a match is also found from this many symbols before it.
 LEAD = 8
@@ -24,6 +24,7 @@ LEAD = 8
 _SAMPLES = 4
 _STEPS_PER_SYMBOL = 2
 _WINDOWS_AT_ONCE = 2**16
+_COLLISIONS_AT_ONCE = 2**17
 _TRIALS = 1000
 _MAX_TABLES = 500
 
@@ -97,13 +98,13 @@ class _Table:
         self._occupied = np.zeros(2**self._slot_bits, bool)
         self._occupied[self._slots(keys)] = True
 
-    def collisions(self, ground: Ground) -> tuple[np.ndarray, np.ndarray]:
-        """The places of windows, each with a pattern that has the same key."""
+    def buckets(self, ground: Ground) -> np.ndarray:
+        """Rows of a window's place and the range of `patterns` that have its key, if any do."""
         keys = self._walk.keys(ground)
         places = np.flatnonzero(self._occupied.take(self._slots(keys)))
         first = np.searchsorted(self._keys, keys[places])
-        owners, ranks = expand(np.searchsorted(self._keys, keys[places], side="right") - first)
-        return places[owners], self.patterns[first[owners] + ranks]
+        stop = np.searchsorted(self._keys, keys[places], side="right")
+        return np.c_[places, first, stop][first < stop]
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return keys * np.uint32(0x9E3779B1) >> 32 - self._slot_bits
@@ -138,17 +139,33 @@ class WindowIndex:
                 raise ValueError(f"a recall of {recall} is out of reach at {edit_share} edits")
             self._tables.append(table := _Table(Walk.draw(random, self._window), ground, offsets))
             entered[table.patterns] = True
-            places, matched = table.collisions(trials)
-            found[trial_at[places][matched == originals[trial_at[places]]]] = True
+            ranks = np.full(len(patterns), -1)
+            ranks[table.patterns] = np.arange(len(table.patterns))
+            places, first, stop = table.buckets(trials).T
+            wanted = ranks[originals[trial_at[places]]]
+            found[trial_at[places[(first <= wanted) & (wanted < stop)]]] = True
 
     def candidates(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places in `symbols`, each with a pattern that collides there, a stretch at a time."""
+        """Places in `symbols`, each with a pattern that collides there.
+
+        Patterns that begin alike share their buckets, so one window may collide with very many.
+        All collisions are returned, but in portions of a bounded number plus one bucket at most.
+        """
         reach = _WINDOWS_AT_ONCE + self._window * _STEPS_PER_SYMBOL
-        for first in range(0, len(symbols), _WINDOWS_AT_ONCE):
-            ground = Ground.of(symbols[first : first + reach])
-            places, patterns = np.hstack([table.collisions(ground) for table in self._tables])
-            own = places < _WINDOWS_AT_ONCE
-            yield first + places[own], patterns[own]
+        patterns = np.concatenate([table.patterns for table in self._tables])
+        for start in range(0, len(symbols), _WINDOWS_AT_ONCE):
+            buckets = self._buckets(Ground.of(symbols[start : start + reach]))
+            places, first, stop = buckets[buckets[:, 0] < _WINDOWS_AT_ONCE].T
+            for low, high in ranges_of_size(stop - first, _COLLISIONS_AT_ONCE):
+                owners, ranks = expand(stop[low:high] - first[low:high])
+                yield start + places[low + owners], patterns[first[low + owners] + ranks]
+
+    def _buckets(self, ground: Ground) -> np.ndarray:
+        """The buckets of all tables in order of place, as ranges of all their patterns in a row."""
+        shifts = offsets_of([len(table.patterns) for table in self._tables])
+        each = [table.buckets(ground) + [0, by, by] for table, by in zip(self._tables, shifts)]
+        buckets = np.concatenate(each)
+        return buckets[np.argsort(buckets[:, 0])]
 
 
 def allowed_edits(length, edit_share: float):

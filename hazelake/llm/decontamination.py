@@ -28,6 +28,7 @@ LONGEST_WINDOW = 64
 
 _FOREIGN = -1
 _CELLS_AT_ONCE = 2**19
+_SLOTS_PER_WORD = 8
 _LEAK = ["item_id", "edits", "first_word", "n_words"]
 
 
@@ -126,9 +127,9 @@ class BenchmarkIndex:
         bounds = offsets_of(np.diff(offsets) + LEAD)
         matches = [np.empty((0, 5), np.int64)]
         for candidates in self._candidates(self._symbols[words], bounds):
-            matches += (self._verify(words, bounds, *some.T) for some in self._batches(candidates))
-        ranked = np.unique(np.concatenate(matches), axis=0)
-        return ranked[np.unique(ranked[:, :2], axis=0, return_index=True)[1]]
+            verified = [self._verify(words, bounds, *some.T) for some in self._batches(candidates)]
+            matches.append(_least_rows(np.concatenate(verified), key_columns=2))
+        return _least_rows(np.concatenate(matches), key_columns=2)
 
     def _parts_by_length(self) -> Iterator[zip]:
         """The items, starts and words of parts, in classes whose lengths are less than 2 to 1."""
@@ -148,7 +149,7 @@ class BenchmarkIndex:
             for places, parts in index.candidates(symbols):
                 texts = np.searchsorted(bounds, places, side="right") - 1
                 first = places - bounds[texts] - LEAD - starts[parts]
-                yield np.unique(np.c_[texts, owners[parts], first - first % LEAD], axis=0)
+                yield _least_rows(np.c_[texts, owners[parts], first - first % LEAD], key_columns=3)
 
     def _batches(self, candidates: np.ndarray) -> Iterator[np.ndarray]:
         """Candidates from the longest item down, as many at a time as bounded memory allows."""
@@ -166,8 +167,10 @@ class BenchmarkIndex:
         widths = np.clip(firsts + lengths + allowed + 3 * LEAD, 0, sizes) - starts
         passages = _padded_rows(words, origins + starts, widths)
         patterns = _padded_rows(self._words, self._offsets[items], lengths)
-        edits, begin, end = closest_passages(patterns, lengths, passages)
-        return np.c_[texts, items, edits, starts + begin, end - begin][edits <= allowed]
+        near = _absent_words(patterns, passages) <= allowed
+        edits, begin, end = closest_passages(patterns[near], lengths[near], passages[near])
+        matches = np.c_[texts[near], items[near], edits, starts[near] + begin, end - begin]
+        return matches[edits <= allowed[near]]
 
 
 def closest_passages(
@@ -190,6 +193,21 @@ def closest_passages(
     return *np.divmod(cells.min(axis=1), unit), cells.argmin(axis=1)
 
 
+def _absent_words(patterns: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For each row, a cheap lower bound on the edits: words that the passage surely lacks."""
+    rows, n_slots = np.arange(len(passages))[:, None], _SLOTS_PER_WORD * passages.shape[1] + 1
+    seen = np.zeros((len(passages), n_slots), bool)
+    seen[rows, passages % n_slots] = True
+    return np.count_nonzero(~seen[rows, patterns % n_slots] & (patterns != _FOREIGN), axis=1)
+
+
+def _least_rows(rows: np.ndarray, key_columns: int) -> np.ndarray:
+    """In sorted order, the least of the rows that agree in their first `key_columns`."""
+    rows = rows[np.lexsort(rows.T[::-1])]
+    keys = rows[:, :key_columns]
+    return rows[np.diff(keys, axis=0, prepend=keys[:1] - 1).any(axis=1)]
+
+
 def _padded_rows(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     places = np.arange(lengths.max())
     rows = words.take(starts[:, None] + places, mode="clip")

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,21 @@ def test_verbatim_items_of_any_length_are_found_anywhere_in_a_long_text():
         assert found[0].tolist() == [0, 0, 0, before, 1]
 
 
+def test_items_that_share_a_template_are_told_apart_in_bounded_memory():
+    template = prose(0, 40)
+    items = [*(f"{template} {prose(n + 1, 20)}" for n in range(300)), prose(999, 31)]
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), Search())
+    texts = [*items[:3], *(f"{template} {prose(n + 1000, 20)}" for n in range(100))]
+    tracemalloc.start()
+    try:
+        found = index.search(pa.array(texts))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [[n, n, 0, 0, 60] for n in range(3)]
+    assert peak_bytes < 50 * 2**20
+
+
 @pytest.mark.parametrize("block_bytes", [200, 10_000])
 def test_odd_rows_in_one_block_or_several(spark, block_bytes):
     item, other = prose(1, 20), prose(2, 20)
