@@ -5,11 +5,14 @@ non-zero vector over GF(2) with `radius` + 1 entries. Each non-zero vector v giv
 positions whose vector has an odd product with v. The vectors of `radius` positions cannot span the
 space, so some v is orthogonal to them all: its mask hides all those positions, and fingerprints
 that differ only there fall into the same bucket.
+
+The same holds within a bucket for a second family of masks. So a bucket that a large group of near
+copies overfills is covered again, which halves its hidden bits and still separates no close pair.
 """
 
 import random
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +26,18 @@ BITS = 64
 MAX_RADIUS = 8
 CHUNK_ROWS = 2048
 
+# After so many halvings next to no bit is hidden.
+_LEVELS = 5
+
 
-def covering_masks(radius: int) -> list[int]:
-    """The 2^(radius + 1) - 1 masks, as signed longs. Each shows about half of the bits."""
+def covering_masks(radius: int, seed: int = 0) -> list[int]:
+    """A family of 2^(radius + 1) - 1 masks, as signed longs. Each shows about half of the bits."""
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must be from 0 to {MAX_RADIUS}")
     vectors = range(1, 2 ** (radius + 1))
-    dealt = random.Random(0).sample(vectors, len(vectors))
-    of_bit = [dealt[bit % len(dealt)] for bit in range(BITS)]
+    choose = random.Random(seed)
+    dealt = choose.sample(vectors, len(vectors))
+    of_bit = [dealt[turn % len(dealt)] for turn in choose.sample(range(BITS), BITS)]
     masks = (sum((u & v).bit_count() % 2 << bit for bit, u in enumerate(of_bit)) for v in vectors)
     return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
 
@@ -40,26 +47,46 @@ def hamming_links(fingerprints: DataFrame, radius: int, chunk_rows: int = CHUNK_
 
     A task compares the fingerprints of a bucket and returns just a spanning forest. A crowded
     bucket is dealt into chunks of about `chunk_rows`, and each two chunks meet as a tile of their
-    own, so that all comparisons are still made but no task holds the bucket.
+    own, so that no task holds the bucket. One with more chunks than there are masks is covered
+    again instead, which copies its rows less often and spares most of the comparisons.
     """
-    masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(radius)))
+    tiles = reduce(DataFrame.unionByName, _tiles_by_level(fingerprints, radius, chunk_rows))
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    return map_batches(in_order, partial(_forests, radius), "a long, b long")
+
+
+def _tiles_by_level(fingerprints: DataFrame, radius: int, chunk_rows: int) -> Iterator[DataFrame]:
+    """Every level hands its overfull buckets to the next. The last tiles all that it is given."""
+    pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
+    for level in range(_LEVELS):
+        masks = covering_masks(radius, seed=level)
+        entries = _into_buckets(pending, masks)
+        sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks"))
+        crowded = materialize(sizes.filter("chunks > 2"))
+        sized = entries.join(crowded, "bucket", "left")
+        overfull = F.zeroifnull("chunks") > len(masks)
+        if level == _LEVELS - 1 or crowded.filter(overfull).isEmpty():
+            yield _into_tiles(sized)
+            return
+        yield _into_tiles(sized.filter(~overfull))
+        pending = materialize(sized.filter(overfull).select("fingerprint", "mask").distinct())
+
+
+def _into_buckets(rows: DataFrame, masks: list[int]) -> DataFrame:
+    """A copy of each row for each of the `masks`, which adds to the bits that its `mask` shows."""
+    family = F.array(*(F.lit(mask).cast("long") for mask in masks))
+    shown = F.col("mask").bitwiseOR(F.col("added")).alias("mask")
     bucket = F.xxhash64("mask", F.col("mask").bitwiseAND(F.col("fingerprint")))
-    entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    entries = entries.select("fingerprint", bucket.alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks"))
-    crowded = materialize(sizes.filter("chunks > 2"))
+    copies = rows.withColumn("added", F.explode(family))
+    return copies.select("fingerprint", shown).withColumn("bucket", bucket)
+
 
+def _into_tiles(entries: DataFrame) -> DataFrame:
+    """A bucket whose number of `chunks` is null is one tile."""
     own = F.pmod(F.xxhash64("fingerprint"), F.col("chunks"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), own)
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    tiles = (
-        entries.join(crowded, "bucket", "left")
-        .withColumn("other", F.explode_outer(others))
-        .select(tile.alias("tile"), "fingerprint")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "fingerprint")
-    )
-    return map_batches(tiles, partial(_forests, radius), "a long, b long")
+    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
+    return entries.withColumn("other", F.explode_outer(others)).select(tile, "fingerprint")
 
 
 def _forests(radius: int, batches: Batches) -> Batches:

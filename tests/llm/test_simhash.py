@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -49,9 +50,10 @@ def distance(a, b):
     return ((a ^ b) % 2**64).bit_count()
 
 
+@pytest.mark.parametrize("seed", range(3))
 @pytest.mark.parametrize("radius", range(5))
-def test_some_mask_hides_any_choice_of_bits(radius):
-    masks = np.array(covering_masks(radius)).view(np.uint64)
+def test_some_mask_hides_any_choice_of_bits(radius, seed):
+    masks = np.array(covering_masks(radius, seed)).view(np.uint64)
     bits = [1 << bit for bit in range(64)]
     changes = np.fromiter(map(sum, combinations(bits, radius)), np.uint64)
     assert np.any([changes & mask == 0 for mask in masks], axis=0).all()
@@ -72,6 +74,18 @@ def test_links_connect_what_all_pairs_do(spark, as_on_a_cluster, setting, chunk_
     assert smallest_in_reach(values, hamming_links(rows, 4, chunk_rows).collect()) == expected
 
 
+def test_overfull_buckets_are_covered_again_and_lose_no_link(spark, as_on_a_cluster):
+    choose = random.Random(0)
+    values = {sum(1 << bit for bit in choose.sample(range(63), 3)) for _ in range(600)}
+    rows = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    expected = smallest_in_reach(values, (p for p in combinations(values, 2) if distance(*p) <= 2))
+    assert 10 < len(set(expected.values())) < 500
+    with mock.patch("hazelake.llm.covering.covering_masks", wraps=covering_masks) as families:
+        links = hamming_links(rows, radius=2, chunk_rows=1).collect()
+    assert families.call_count > 2
+    assert smallest_in_reach(values, links) == expected
+
+
 def test_odd_rows(spark):
     found = near_duplicates(corpus(spark, ODD_ROWS)).collect()
     components = [1, 1, 1, 4, 4, 5, 5, 6, 7, 7, 8, None]
