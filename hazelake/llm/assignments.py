@@ -33,6 +33,7 @@ _TARGET = re.compile(
     | (?<![\w.]) (?<![\w.]-) (?P<variable>{_NAME}) (?:["']\]?)? [ \t]*+
       (?: : [ \t]*+ &?[A-Za-z]\w*+ (?:\[[\w, ]*+\])? [ \t]++ (?==) )?
       (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+
+    | (?<=--) {_NAME}  # No target: passed over, or it would be read again from each double dash.
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -105,8 +106,7 @@ class Program:
 def _assignments(text: str) -> Iterator[Assignment]:
     """The search goes on inside each value, which may hold assignments too, as a URL does."""
     for target in _TARGET.finditer(text):
-        operands = tuple(_expression(text, target.end()))
-        if operands:
+        if target.lastgroup and (operands := tuple(_expression(text, target.end()))):
             yield Assignment(target[target.lastgroup], operands)
 
 
