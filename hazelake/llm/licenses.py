@@ -40,7 +40,8 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*+"
+# It stops at every kind of line end, or a run of them would be read again from each one.
+_LINE_START = r"(?m)^[^\p{L}\p{N}\n\r\x85\p{Zl}\p{Zp}(©]*+"
 # A wrapped clause may also begin with "copyright" or "(c)", but a sign or year does not follow.
 _COPYRIGHT_LINE = r"(?:copyright:?\h*+(?:\(c\)|[©<\[{\d])|\(c\)\h*+\d{4}|©).*"
 _RIGHTS_RESERVED = r"all rights reserved\b"

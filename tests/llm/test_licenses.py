@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+import time
 from importlib.resources import files
 from pathlib import Path
 
@@ -74,6 +75,14 @@ def test_notices_are_whole_lines_or_paragraphs(spark):
     ]
 
 
+def test_long_runs_of_any_line_end_are_read_once(spark):
+    texts = [end * 150_000 + TEXTS["MIT"] for end in "\r\x85\u2028\u2029"]
+    result = scan_licenses(corpus(spark, enumerate(texts)), built_in_catalog(spark))
+    began = time.monotonic()
+    assert tuples(result, "license") == [("MIT",)] * len(texts)
+    assert time.monotonic() - began < 30
+
+
 def test_odd_rows_and_an_own_catalog(spark, tmp_path, as_on_a_cluster):
     own = {"Own-2": "Do as\nyou like.", "Own-1": "DO AS YOU LIKE", "Blank": "-"}
     for name, text in own.items():
