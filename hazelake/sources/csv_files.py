@@ -14,8 +14,10 @@ from hazelake.functions.parsing import once
 from hazelake.schemas import STRING, struct_of
 from hazelake.session import configure
 from hazelake.sources import files
+from hazelake.sources.scratch import materialize
 
 ROWS_PER_PART = 250_000
+WHOLE_FILE_BYTES = 32 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -50,39 +52,71 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, paths: list[str], schema: StructType, required: Sequence[str] = ()
+    spark: SparkSession,
+    paths: list[str],
+    schema: StructType,
+    required: Sequence[str] = (),
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Read export files of any column layout in one pass, binding cells by their file's header.
+    """Read export files of any column layout and size, binding cells by their file's header.
 
     Names match whatever their case and padding. A column that a file lacks and a cell that does
-    not fit its type are null. A file without one of the `required` columns, by default the first
-    of the schema, fails the job with its name. A task holds one whole file at a time.
+    not fit its type are null. Empty lines and repeats of the header are no records. A file without
+    one of the `required` columns, by default the first of the schema, fails the job with its name.
+
+    A file of up to `whole_file_bytes` is read once, by one task. A larger one is split over tasks
+    and gives the same rows, but its first split is read once more for the header.
     """
-    lines = F.array_remove(F.split("value", r"\r?\n"), "")
-    names = F.transform(
-        _cells(F.get("lines", 0)),
-        lambda name: F.lower(F.btrim(name, F.lit(f" \t{_BYTE_ORDER_MARK}"))),
-    )
-    whole_files = (
-        configure(spark)
-        .read.text(paths, wholetext=True)
-        .select("_metadata.file_path", once(lines).alias("lines"))
-        .withColumn("names", once(names))
-    )
-    missing = F.array_except(F.lit(list(required or schema.names[:1])), "names")
-    complaint = F.concat_ws(" ", "file_path", F.lit("lacks the column"), missing)
-    records = F.slice("lines", 2, F.size("lines"))
-    checked = F.when(F.size(missing) > 0, F.raise_error(complaint)).otherwise(records)
-    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
-    cells = (
-        whole_files.withColumn("places", once(places))
-        .select("places", F.explode(checked).alias("line"))
-        .select("places", once(_cells(F.col("line"))).alias("cells"))
-    )
+    places = _places(schema.names, required or schema.names[:1])
+    fits = F.col("_metadata.file_size") <= whole_file_bytes
+    whole = _whole_records(configure(spark).read.text(paths, wholetext=True).filter(fits), places)
+    split = _split_records(spark.read.text(paths, lineSep="\n").filter(~fits), places)
+    cells = whole.unionByName(split).select("places", once(_cells(F.col("line"))).alias("cells"))
     texts = [F.nullif(F.get("cells", F.col("places")[n]), F.lit("")) for n in range(len(schema))]
     return cells.select([text.try_cast(f.dataType).alias(f.name) for text, f in zip(texts, schema)])
 
 
+def _places(wanted: Sequence[str], required: Sequence[str]) -> Column:
+    """Where each of the `wanted` columns is among the `names` of a file, or -1."""
+    missing = F.array_except(F.lit(list(required)), "names")
+    complaint = F.concat_ws(" ", "file_path", F.lit("lacks the column"), missing)
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in wanted])
+    return F.when(F.size(missing) > 0, F.raise_error(complaint)).otherwise(places)
+
+
+def _whole_records(contents: DataFrame, places: Column) -> DataFrame:
+    """The `line` and `places` of each record, from a row for each file."""
+    lines, header = F.array_remove(F.split("value", r"\r?\n"), ""), F.get("lines", 0)
+    return (
+        contents.select("_metadata.file_path", once(lines).alias("lines"))
+        .withColumn("names", once(_names(header)))
+        .withColumn("places", once(places))
+        .select("places", F.explode(F.array_remove("lines", header)).alias("line"))
+    )
+
+
+def _split_records(texts: DataFrame, places: Column) -> DataFrame:
+    """The same from a row for each line. Stored headers tell Spark whether to broadcast them."""
+    line = F.rtrim("value", F.lit("\r")).alias("line")
+    lines = texts.select("_metadata.file_path", "_metadata.file_block_start", line)
+    order = F.struct(F.col("line") == "", F.monotonically_increasing_id())
+    headers = (
+        lines.filter("file_block_start = 0")
+        .withColumn("order", order)
+        .groupBy("file_path")
+        .agg(F.min_by("line", "order").alias("header"))
+        .withColumn("names", once(_names(F.col("header"))))
+        .select("file_path", "header", places.alias("places"))
+    )
+    bound = lines.join(materialize(headers), "file_path")
+    return bound.filter("line NOT IN ('', header)").select("places", "line")
+
+
+def _names(header: Column) -> Column:
+    padding = F.lit(f" \t{_BYTE_ORDER_MARK}")
+    return F.transform(_cells(header), lambda name: F.lower(F.btrim(name, padding)))
+
+
 def _cells(line: Column) -> Column:
     def unquoted(cell: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

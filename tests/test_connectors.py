@@ -58,6 +58,18 @@ def test_csv_names_match_in_any_case_and_a_file_that_cannot_be_bound_is_named(sp
         read_csv(spark, [str(tmp_path)], SITES).count()
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10_000])
+def test_csv_files_give_the_same_rows_whole_or_split(spark, tmp_path, setting, whole_file_bytes):
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    lines = ["", "level,id", *(f"{n}.5,{n}" for n in range(200)), "", "level,id", ",200"]
+    (tmp_path / "large.csv").write_text("\r\n".join(lines))
+    (tmp_path / "small.csv").write_text("id\n201\n")
+    found = read_csv(spark, [str(tmp_path)], SITES, whole_file_bytes=whole_file_bytes)
+    assert rows(found, "id", "level") == [(n, n + 0.5 if n < 200 else None) for n in range(202)]
+    with pytest.raises(SparkRuntimeException, match="small.csv lacks the column level"):
+        read_csv(spark, [str(tmp_path)], SITES, ["level"], whole_file_bytes).count()
+
+
 def test_an_export_keeps_its_order_across_parts_and_splits(spark, folder, as_on_a_cluster, setting):
     setting("spark.sql.files.maxPartitionBytes", "200")
     written = write_csv(spark.range(500).orderBy("id", ascending=False), folder)
