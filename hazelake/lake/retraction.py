@@ -9,6 +9,7 @@ from hazelake.functions.air_quality import is_pm25
 from hazelake.lake.bronze import BRONZE
 from hazelake.lake.gold import WINDOW_KEY, pm25_windows, stored_window_minutes, with_window_start
 from hazelake.lake.silver import clean_readings, stored_key
+from hazelake.lake.withdrawals import note_withdrawn, withdrawn_sensors, without_sensors
 from hazelake.operators.joins import join_on
 from hazelake.sources.scratch import materialize
 from hazelake.sources.table import Table, partition_values
@@ -19,21 +20,22 @@ log = logging.getLogger(__name__)
 def retract_sensors(bronze: DataFrame, silver: Table, gold: Table, sensors: DataFrame) -> DataFrame:
     """Make silver and gold equal a rebuild without the `sensor_id` values of `sensors`.
 
-    Readings that those had displaced return from `bronze`, which stays as it is. So `sensors` must
-    also name the sensors that were withdrawn earlier. Returns each window whose readings changed,
-    with its `action` and its old and new figures.
+    Readings that those had displaced return from `bronze`, which stays as it is. Silver remembers
+    the sensors, so no later merge, rebuild or retraction lets them back in. Returns each window
+    whose readings changed, with its `action` and its old and new figures.
 
     Only the dates on which silver holds a withdrawn reading are rewritten. Silver is rewritten
     last, so a rerun after a stop finds the same dates again, and one after a success finds none.
     """
     key, window_minutes = stored_key(silver), stored_window_minutes(gold)
-    withdrawn = materialize(sensors.select("sensor_id").dropna().distinct())
+    note_withdrawn(silver, materialize(sensors.select("sensor_id")))
+    withdrawn = withdrawn_sensors(silver)
     silver.recover()
     leaving = materialize(silver.read().join(withdrawn, "sensor_id", "left_semi"))
     dates = partition_values(leaving)
 
     def others(readings: DataFrame) -> DataFrame:
-        return readings.join(withdrawn, "sensor_id", "left_anti").select(BRONZE.names)
+        return without_sensors(readings, withdrawn).select(BRONZE.names)
 
     rivals = join_on(bronze.filter(F.col("event_date").isin(dates)), leaving, key, "left_semi")
     returning = materialize(clean_readings(others(rivals), key))

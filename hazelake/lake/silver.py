@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.lake.bronze import BRONZE, as_bronze
+from hazelake.lake.withdrawals import note_withdrawn, withdrawn_sensors, without_sensors
 from hazelake.operators.joins import join_on
 from hazelake.operators.keys import IntegrityError
 from hazelake.operators.ordered import number_rows
@@ -107,12 +108,18 @@ def range_scan(silver: DataFrame, start: str, end: str) -> DataFrame:
 def build_silver(
     spark: SparkSession, sources: Sequence[str], target: str, key: Sequence[str] = READING_KEY
 ) -> Table:
-    """Rebuild the silver table at `target` from raw archives or bronze folders."""
+    """Rebuild the silver table at `target` from raw archives or bronze folders.
+
+    Sensors that were withdrawn from the table stay withdrawn.
+    """
     if not sources or target in sources:
         raise ValueError(f"{target} must be built from other folders, not from {list(sources)}")
     bronze = read_readings(spark, *sources)
     silver = silver_table(spark, target)
-    silver.overwrite(clean_readings(bronze, key), key=list(key))
+    withdrawn = withdrawn_sensors(silver)
+    silver.overwrite(clean_readings(without_sensors(bronze, withdrawn), key), key=list(key))
+    # Rebuilding a damaged table clears its whole folder, the list included.
+    note_withdrawn(silver, withdrawn)
     return silver
 
 
@@ -127,10 +134,12 @@ def merge_into_silver(silver: Table, batch: DataFrame) -> DataFrame:
     Returns the batch's own clean readings with an `outcome` each: `inserted`, `replaced`, or
     `kept` if the stored version stays. `stored_parameter_id` is that version's pollutant. Stored
     rows win exact ties, so merging a batch again changes nothing. The key is the table's own.
+    Readings of sensors that were withdrawn from the table are left out.
     """
     silver.recover()
     key = stored_key(silver)
-    incoming = materialize(clean_readings(batch, key).select(BRONZE.names))
+    admitted = without_sensors(batch, withdrawn_sensors(silver))
+    incoming = materialize(clean_readings(admitted, key).select(BRONZE.names))
     stored = silver.read(partition_values(incoming))
     rivals = stored.select(
         *key,

@@ -162,6 +162,24 @@ def test_a_retraction_restores_displaced_readings_also_after_a_stop(spark, folde
     assert untouched < files == data_files(folder)
 
 
+def test_a_withdrawn_sensor_stays_out_of_later_retractions_merges_and_rebuilds(spark, tmp_path):
+    sources, target = [f"{tmp_path}/archive"], f"{tmp_path}/silver"
+    rivals = [reading(0, float(sensor), sensor_id=sensor, ingested=sensor) for sensor in (1, 8, 9)]
+    measurements(spark, *rivals).write.parquet(sources[0])
+    table = silver.build_silver(spark, sources, target)
+    windows = gold.build_gold(table.read(), f"{tmp_path}/gold")
+    for sensor in (8, 9):
+        named = spark.range(sensor, sensor + 1).toDF("sensor_id")
+        retract_sensors(silver.read_readings(spark, *sources), table, windows, named)
+    assert values(windows.read(), "pm25_avg") == [1.0]
+
+    silver.merge_into_silver(table, batch(spark, reading(1, 9.0, sensor_id=9), reading(2, 2.0)))
+    assert values(table.read(), "value") == [1.0, 2.0]
+    (tmp_path / "silver" / "_damaged").touch()
+    for _ in range(2):
+        assert values(silver.build_silver(spark, sources, target).read(), "value") == [1.0]
+
+
 def test_only_plain_gold_mixes_pollutants(spark):
     readings = [reading(0, 10.0), reading(14.99, 20.0), reading(15, 1.0, location=None)]
     readings += [reading(5, 30.0, parameter_id=1), reading(6, 40.0, parameter_id=None)]
