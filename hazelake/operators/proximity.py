@@ -14,13 +14,19 @@ from hazelake.functions.geo import cartesian_km, chord_km
 from hazelake.operators.graphs import with_components
 from hazelake.operators.joins import join_on, salted_join
 from hazelake.operators.ordered import POSITION, sort_into_slices, total_so_far
+from hazelake.operators.sieve import matching_rows
 from hazelake.sources.scratch import materialize
 
 POINTS_PER_BLOCK = 256
 
 _PARTNERS_PER_TASK = 2048
+# A district is a cube this many reaches wide, so a point is near fewer than two on average.
+_DISTRICT_REACHES = 8
+# A district is crowded if the points in and near it fill more blocks than this.
+_QUIET_BLOCKS = 4
 _AXES = ("x", "y", "z")
 _CUBE = [f"_cube_{axis}" for axis in _AXES]
+_DISTRICT = [f"_district_{axis}" for axis in _AXES]
 _CELL = [f"_cell_{axis}" for axis in _AXES]
 
 
@@ -33,25 +39,27 @@ def with_neighbour_median(
 ) -> DataFrame:
     """Add the number of other points within `km`, `neighbours`, and their `neighbour_median`.
 
-    The median is exact. The points at one position share one search, themselves included;
-    leaving one of them out only shifts the median among the three middle values.
+    The median is exact. In a quiet district each point goes through one short list of candidates,
+    which takes a single shuffle. A crowded district is searched in blocks, by many tasks.
     """
     reach = chord_km(km)
-    cube_edge = 2 * reach
-    area = [*scope, *_CUBE]
-    placed = materialize(
-        _in_own_cube(points.withColumn("_point", cartesian_km()), "_point", cube_edge)
-    )
-    around = _in_cubes_around(placed, "_point", "_point", reach, cube_edge)
-    candidates = around.join(placed.select(area).distinct(), area, "left_semi")
-    blocks = materialize(_sorted_blocks(candidates, area, value, points_per_block))
-    sites = materialize(_in_cells(placed.select(*area, "_point").distinct(), area, cube_edge))
-    middles = _middle_values(sites, blocks, area, reach)
-
+    district = [*scope, *_DISTRICT]
+    nearby = _in_districts_around(materialize(points), reach)
+    is_crowded = F.col("count") > _QUIET_BLOCKS * points_per_block
+    crowded = materialize(nearby.groupBy(district).count().filter(is_crowded).select(district))
+    if crowded.isEmpty():
+        found = _search_lists(nearby, value, district, reach)
+    else:
+        quiet, busy = [join_on(nearby, crowded, district, how) for how in ("anti", "semi")]
+        found = _search_lists(quiet, value, district, reach).unionByName(
+            _search_blocks(busy, value, district, reach, points_per_block)
+        )
+
+    # A point finds itself too. Leaving it out only shifts the median among the middle three.
     own, middle, neighbours = F.col(value), F.col("_middle"), F.col("_total") - 1
     lower, upper = [F.when(own > middle[i], middle[i]).otherwise(middle[i + 1]) for i in range(2)]
     median = F.when(neighbours % 2 == 1, lower).when(neighbours > 0, (lower + upper) / 2)
-    return join_on(placed, middles, [*area, "_point"]).select(
+    return found.select(
         *points.columns, neighbours.alias("neighbours"), median.alias("neighbour_median")
     )
 
@@ -74,12 +82,69 @@ def with_regions(
     return with_components(members, "_hub", links, name, scope).drop("_hub", "_point")
 
 
+def _in_districts_around(points: DataFrame, reach: float) -> DataFrame:
+    """A copy of each point for every district that it is near. One of them is `_at_home`."""
+    edge = _DISTRICT_REACHES * reach
+    placed = points.withColumn("_point", cartesian_km())
+    home = F.array(*[F.floor(F.col(f"_point.{axis}") / edge) for axis in _AXES])
+    return (
+        _in_cubes_around(placed, "_point", "_point", reach, edge)
+        .withColumn("_at_home", F.array(*_CUBE) == home)
+        .withColumnsRenamed(dict(zip(_CUBE, _DISTRICT)))
+        .drop("_point")
+    )
+
+
+def _search_lists(
+    nearby: DataFrame, value: str, district: Sequence[str], reach: float
+) -> DataFrame:
+    """The points at home, with the `_total` of values in reach and the three in their `_middle`."""
+    members = F.collect_list(_member(value)).over(Window.partitionBy(*district))
+    total = F.size("_values").cast("long")
+    middle = [F.get("_values", F.floor(total / 2) + step) for step in (-1, 0, 1)]
+    return (
+        nearby.repartition(*district)
+        .withColumn("_point", cartesian_km())
+        .withColumn("_members", members)
+        .filter("_at_home")
+        .withColumn("_values", F.sort_array(_values_in_reach(reach)))
+        .select(*nearby.columns, total.alias("_total"), F.array(*middle).alias("_middle"))
+    )
+
+
+def _search_blocks(
+    nearby: DataFrame, value: str, district: Sequence[str], reach: float, points_per_block: int
+) -> DataFrame:
+    """The same for any number of points. Those at one position share one search."""
+    cube_edge = 2 * reach
+    area = [*district, *_CUBE]
+    placed = materialize(
+        _in_own_cube(nearby.withColumn("_point", cartesian_km()), "_point", cube_edge)
+    )
+    at_home = placed.filter("_at_home")
+    around = _in_cubes_around(placed, "_point", "_point", reach, cube_edge)
+    candidates = matching_rows(around, at_home.select(area).distinct())
+    blocks = materialize(_sorted_blocks(candidates, area, value, points_per_block))
+    sites = materialize(_in_cells(at_home.select(*area, "_point").distinct(), area, cube_edge))
+    middles = _middle_values(sites, blocks, area, reach)
+    return join_on(at_home, middles, [*area, "_point"]).select(*nearby.columns, "_total", "_middle")
+
+
+def _member(value: str) -> Column:
+    return F.struct(F.col(value).alias("value"), F.col("_point").alias("point"))
+
+
+def _values_in_reach(reach: float) -> Column:
+    """The values of those `_members` that `_point` reaches."""
+    in_reach = F.filter("_members", lambda member: _distance("_point", member["point"]) <= reach)
+    return in_reach["value"]
+
+
 def _sorted_blocks(candidates: DataFrame, area: Sequence[str], value: str, size: int) -> DataFrame:
     """Each area's candidates in the order of their values, as lists of at most `size` members."""
     ordered = sort_into_slices(candidates, [*area, value, F.hash(*candidates.columns)])
-    member = F.struct(F.col(value).alias("value"), F.col("_point").alias("point"))
     blocks = ordered.groupBy(*area, F.expr(f"{POSITION} DIV {size:d}").alias("_block"))
-    return blocks.agg(F.sort_array(F.collect_list(member)).alias("_members"))
+    return blocks.agg(F.sort_array(F.collect_list(_member(value))).alias("_members"))
 
 
 def _in_cells(sites: DataFrame, area: Sequence[str], cube_edge: float) -> DataFrame:
@@ -141,11 +206,10 @@ def _middle_values(
         .filter(F.col("_index").between(-2, count - 1))
         .join(sites, "_site")
     )
-    in_reach = F.filter("_members", lambda member: _distance("_point", member["point"]) <= reach)
     middle = [F.max(F.get("_values", F.col("_index") + step)) for step in range(3)]
     return (
         join_on(holding_middle, blocks, [*area, "_block"])
-        .withColumn("_values", in_reach["value"])
+        .withColumn("_values", _values_in_reach(reach))
         .groupBy(*area, "_point", "_total")
         .agg(F.array(*middle).alias("_middle"))
     )

@@ -174,6 +174,20 @@ def test_neighbour_medians_are_exact_across_blocks_and_all_over_the_globe(spark,
     ]
 
 
+@pytest.mark.parametrize(("points_per_block", "has_joins"), [(1, True), (256, False)])
+def test_only_crowded_districts_take_joins(spark, capsys, points, points_per_block, has_joins):
+    pairs = pairs_within_10_km(points)
+    around = [[b for a, b in pairs if a == number != b] for number in range(len(points))]
+    records = [(*point, float(point[0])) for point in points]
+    places = frame(spark, "id long, lat double, lon double, level double", records)
+    found = with_neighbour_median(places, "level", 10, points_per_block=points_per_block)
+    found.explain()
+    assert ("Join" in capsys.readouterr().out) == has_joins
+    assert rows(found, "id", "neighbours", "neighbour_median") == [
+        (number, len(near), np.median(near) if near else None) for number, near in enumerate(around)
+    ]
+
+
 def test_regions_equal_the_components_of_all_nearby_pairs(spark, points):
     places = frame(spark, "id long, lat double, lon double", points)
     expected = smallest_connected(range(len(points)), pairs_within_10_km(points))
