@@ -62,3 +62,10 @@ def test_upserting_served_windows(spark, folder, silver, merged):
     with little_shuffled(spark):
         incremental.upsert_serving_windows(table, silver, merged)
     assert values(table.read(), "pm25_avg") == [30.0]
+
+
+def test_updating_the_daily_view(spark, folder, silver, merged):
+    view = views.stored_views(spark, folder).daily
+    with little_shuffled(spark):
+        incremental.update_daily_view(view, silver, merged)
+    assert values(view.read(), "pm25_daily_avg") == [30.0]
