@@ -69,3 +69,11 @@ def test_updating_the_daily_view(spark, folder, silver, merged):
     with little_shuffled(spark):
         incremental.update_daily_view(view, silver, merged)
     assert values(view.read(), "pm25_daily_avg") == [30.0]
+
+
+def test_retracting_a_sensor(spark, folder, archive, silver):
+    gold = build_gold(silver.read(), f"{folder}/gold")
+    with little_shuffled(spark):
+        changes = retract_sensors(archive, silver, gold, bronze(spark, reading()))
+    assert values(changes, "action") == ["delete"]
+    assert silver.read().count() == BYSTANDERS
