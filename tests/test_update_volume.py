@@ -77,3 +77,10 @@ def test_retracting_a_sensor(spark, folder, archive, silver):
         changes = retract_sensors(archive, silver, gold, bronze(spark, reading()))
     assert values(changes, "action") == ["delete"]
     assert silver.read().count() == BYSTANDERS
+
+
+def test_merging_into_silver(spark, silver):
+    with little_shuffled(spark):
+        merge_into_silver(silver, batch(spark, reading(value=30.0), reading(1, 31.0)))
+    assert values(silver.read().filter("location_id = 1"), "value") == [30.0, 31.0]
+    assert silver.read().count() == BYSTANDERS + 2
