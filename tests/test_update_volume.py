@@ -84,3 +84,10 @@ def test_merging_into_silver(spark, silver):
         merge_into_silver(silver, batch(spark, reading(value=30.0), reading(1, 31.0)))
     assert values(silver.read().filter("location_id = 1"), "value") == [30.0, 31.0]
     assert silver.read().count() == BYSTANDERS + 2
+
+
+def test_updating_the_latest_view(spark, folder, silver, merged):
+    view = views.stored_views(spark, folder).latest
+    with little_shuffled(spark):
+        incremental.update_latest_view(view, silver, merged)
+    assert values(view.read(), "pm25_avg") == [30.0]
