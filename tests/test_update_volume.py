@@ -91,3 +91,13 @@ def test_updating_the_latest_view(spark, folder, silver, merged):
     with little_shuffled(spark):
         incremental.update_latest_view(view, silver, merged)
     assert values(view.read(), "pm25_avg") == [30.0]
+
+
+def test_updating_gold(spark, folder, archive, silver, merged):
+    gold = build_gold(archive, f"{folder}/gold")
+    with little_shuffled(spark), mock.patch("hazelake.lake.gold.pm25_windows") as averaging:
+        averaging.side_effect = pm25_windows
+        update_gold(gold, silver, merged)
+    assert averaging.call_args.args[0].count() == 1
+    assert values(gold.read().filter("location_id = 1"), "pm25_avg") == [30.0]
+    assert values(gold.read(), "samples") == [1, BYSTANDERS]
