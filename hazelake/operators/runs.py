@@ -55,17 +55,32 @@ def summarise_runs(
 def _pieces(
     sliced: DataFrame, stretch: Sequence[str], time: str, compared: Sequence[str], breaks: Breaks
 ) -> DataFrame:
-    """The runs within each stretch. Its first and its last are `_at_edge` and may go on beyond."""
-    is_last = F.isnull(F.lead(time).over(Window.partitionBy(*stretch).orderBy(time)))
-    ends = [
-        F.struct(*[pick(name, time).alias(name) for name in (time, *compared)]).alias(end)
-        for end, pick in (("first", F.min_by), ("last", F.max_by))
-    ]
-    at_edge = (F.col("run_no") == 1) | F.max("_is_last")
+    """The runs within each stretch. Its first and its last are `_at_edge` and may go on beyond.
+
+    A run is read off its last row as the sorted rows pass by. Most runs are a single row, so
+    grouping them would keep an entry in memory for nearly every row.
+    """
+    in_order = Window.partitionBy(*stretch).orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    run_no, following = F.col("run_no"), F.lead("run_no").over(in_order)
+    marks = {
+        "last": F.struct(time, *compared),
+        "_row_no": F.count("*").over(so_far),
+        "_starts": ~run_no.eqNullSafe(F.lag(run_no).over(in_order)),
+        "_ends": ~run_no.eqNullSafe(following),
+        "_at_edge": (run_no == 1) | F.isnull(following),
+    }
+
+    def at_start(name: str) -> Column:
+        return F.last(F.when(F.col("_starts"), F.col(name)), ignorenulls=True).over(so_far)
+
+    length = F.col("_row_no") - at_start("_row_no") + 1
     return (
-        number_runs(sliced.withColumn("_is_last", is_last), stretch, time, compared, breaks)
-        .groupBy(*stretch, "run_no")
-        .agg(*ends, F.count("*").alias("rows"), at_edge.alias("_at_edge"))
+        number_runs(sliced, stretch, time, compared, breaks)
+        .withColumns(marks)
+        .withColumns({"first": at_start("last"), "rows": length})
+        .filter("_ends")
+        .select(*stretch, "run_no", "first", "last", "rows", "_at_edge")
     )
 
 

@@ -1,6 +1,7 @@
 """The properties of the physical plans that the jobs need in order to scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -8,8 +9,9 @@ from hazelake.catalog import QUERIES
 from hazelake.collectors.history import history_readings
 from hazelake.dashboard.scope import dashboard_scope, stored_scope
 from hazelake.lake.gold import gold_table
-from hazelake.lake.inputs import archive_gold, topic_bronze
+from hazelake.lake.inputs import archive_bronze, archive_gold, topic_bronze
 from hazelake.lake.silver import clean_readings
+from hazelake.quality.arrivals import stuck_runs
 from hazelake.sources.dataset import read_inputs
 from tests.builders import DAY, at, gold, spoil, values
 
@@ -34,6 +36,12 @@ def test_copies_of_a_reading_are_dropped_before_the_shuffle(spark, data_dir, pla
     assert "WindowGroupLimit" in below_first_shuffle
 
 
+def test_runs_are_found_without_a_group_in_memory_for_each(spark, data_dir, plan):
+    with mock.patch("hazelake.operators.runs.materialize", side_effect=lambda rows: rows) as store:
+        stuck_runs(archive_bronze(spark, data_dir))
+    assert "Aggregate" not in plan(store.call_args.args[0])
+
+
 def test_a_payload_is_parsed_once(spark, data_dir, plan):
     assert plan(clean_readings(topic_bronze(spark, data_dir))).count("from_json(") == 1
 
