@@ -11,6 +11,7 @@ from hazelake.dashboard.exports import inventory
 from hazelake.lake.inputs import gold_and_positions
 from hazelake.operators.batches import consecutive_parts
 from hazelake.operators.ordered import number_in_file_order
+from hazelake.operators.sizing import bounded_tasks
 from hazelake.plans import audits, runs
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving.queries import AS_OF
@@ -73,10 +74,12 @@ def api_to_dashboard_run(
     The backfill covers the year up to the end of the day `as_of`.
     """
     lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    latest = read_input(spark, data_dir, "latest_pages")
     history = read_inputs(spark, data_dir, "history_pages", "api_sensors", "api_locations")
     feeds = [
-        live_readings(read_input(spark, data_dir, "latest_pages")),
+        live_readings(latest),
         history_readings(*history, end=str(as_of + datetime.timedelta(days=1))),
     ]
-    stages = runs.run_platform(lake, FolderTopic(spark, lake.path("topic")), feeds, as_of)
+    with bounded_tasks(latest, *history):
+        stages = runs.run_platform(lake, FolderTopic(spark, lake.path("topic")), feeds, as_of)
     return inventory(stages, "stage")

@@ -19,6 +19,7 @@ from hazelake.functions.time import WINDOW_MINUTES
 from hazelake.lake.bronze import BRONZE, as_bronze
 from hazelake.lake.gold import build_gold, stored_window_minutes, update_gold
 from hazelake.lake.silver import build_silver, merge_into_silver
+from hazelake.operators.sizing import bounded_tasks
 from hazelake.plans.lakehouse import Lakehouse
 from hazelake.serving import incremental
 from hazelake.serving.views import Views, refresh_exceedances, refresh_views
@@ -37,8 +38,9 @@ class Published(NamedTuple):
 def rebuild_layers(lake: Lakehouse, archives: Sequence[str] = ()) -> None:
     """Rebuild silver from all of bronze and any further `archives`, then gold from silver."""
     bronze = [table.path for table in (lake.bronze, lake.streamed_bronze) if table.exists()]
-    silver = build_silver(lake.spark, [*archives, *bronze], lake.silver.path)
-    build_gold(silver.read(), lake.gold.path)
+    silver = build_silver(lake.spark, [*archives, *bronze], lake.silver.path).read()
+    with bounded_tasks(silver):
+        build_gold(silver, lake.gold.path)
 
 
 def run_batch(lake: Lakehouse, measurements: DataFrame) -> None:
@@ -57,11 +59,12 @@ def refresh_and_export(
 
 def run_serving(lake: Lakehouse, as_of: datetime.date | None = None) -> Published:
     """Load the serving table from gold, refresh the views from it and export the dashboard."""
-    gold = lake.gold.read()
-    load_serving_table(gold, lake.serving, lake.path("serving_rejects"))
-    refresh_views(lake.serving.read(), lake.path("views"), as_of, lake.buckets)
-    rebuild_positions(lake.positions, lake.silver.read())
-    return _export(lake)
+    gold, silver = lake.gold.read(), lake.silver.read()
+    with bounded_tasks(gold, silver):
+        load_serving_table(gold, lake.serving, lake.path("serving_rejects"))
+        refresh_views(lake.serving.read(), lake.path("views"), as_of, lake.buckets)
+        rebuild_positions(lake.positions, silver)
+        return _export(lake)
 
 
 def run_update(lake: Lakehouse, topic: Topic, as_of: datetime.date | None = None) -> Published:
