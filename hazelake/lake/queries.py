@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazelake.lake import bronze, gold, silver
 from hazelake.lake.inputs import archive_bronze, archive_silver, stored_silver, topic_bronze
 from hazelake.lake.retraction import retract_sensors
-from hazelake.operators.joins import join_on
+from hazelake.operators.joins import lookup_join
 from hazelake.sources.dataset import read_input
 from hazelake.sources.scratch import scratch_path
 
@@ -26,7 +26,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_silver(spark, data_dir)
     decided = silver.merge_into_silver(table, topic_bronze(spark, data_dir))
     outcomes = decided.select(*silver.READING_KEY, "outcome")
-    return join_on(table.read(), outcomes, silver.READING_KEY, "left").select(
+    return lookup_join(table.read(), outcomes, silver.READING_KEY).select(
         "location_id",
         "ts_ts",
         "message_id",
